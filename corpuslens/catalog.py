@@ -50,6 +50,7 @@ JOBS: dict[str, Job] = {
         language.detect_language_ngrams,
         language.filter_language,
         language.language_holdout,
+        language.language_agreement,
         language.language_confusion,
         sentiment.sentiment_polarity,
         sentiment.sentiment_labels,
@@ -72,6 +73,7 @@ JOBS: dict[str, Job] = {
         text.word_tokens,
         text.vocabulary,
         text.word_cloud_terms,
+        text.word_cloud_phrases,
         text.document_keywords,
         text.approx_top_terms,
         text.approx_vocabulary_size,
@@ -91,8 +93,10 @@ JOBS: dict[str, Job] = {
         word_topics.count_topics,
         word_topics.topic_count_search,
         word_topics.topic_explorer,
+        word_topics.best_topic_explorer,
         word_topics.term_saliency,
         word_topics.topic_map,
+        word_topics.topic_map_layout,
         classifiers.baseline_classifier,
         classifiers.classifier_predictions,
         classifiers.cross_validation_scores,

@@ -33,6 +33,8 @@ def frequent_terms(df: DataFrame, terms: ColumnOrName = "terms", support: float
             F.call_function("approx_top_k_accumulate", F.col("term"), counters).alias("sketch"),
             F.count("*").alias("total"),
         )
+        # With a constant key, no terms give no row, where combining no sketches would fail.
+        .groupBy(F.lit(True))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
             F.sum("total").alias("total"),

@@ -2,14 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuslens.execution import materialize
 from corpuslens.functions.columns import ColumnOrName, as_column
 from corpuslens.functions.text import count_terms
-from corpuslens.operators.frames import small_frame
 from corpuslens.operators.joins import join_by_frequency
 from corpuslens.operators.language import ENGLISH
 from corpuslens.operators.lookup import Finder, with_lookup
@@ -18,34 +16,8 @@ from corpuslens.operators.ordering import running_sums, top_rows
 VOCABULARY_SIZE = 262_144
 WORD_CLOUD_TERMS = 500
 KEYWORDS = 10
-
-# The languages for which Spark ships stop words, by ISO 639-1 code.
-_BUILT_IN_LANGUAGES = {
-    "da": "danish",
-    "de": "german",
-    "en": "english",
-    "es": "spanish",
-    "fi": "finnish",
-    "fr": "french",
-    "hu": "hungarian",
-    "it": "italian",
-    "nl": "dutch",
-    "no": "norwegian",
-    "pt": "portuguese",
-    "ru": "russian",
-    "sv": "swedish",
-    "tr": "turkish",
-}
-
-
-def built_in_stop_words(spark: SparkSession, languages: Sequence[str] | None = None) -> DataFrame:
-    """Spark's own stop words as a ``(word, lang)`` table, for collections that bring none."""
-    entries = [
-        (word, lang)
-        for lang in languages or _BUILT_IN_LANGUAGES
-        for word in sorted(set(StopWordsRemover.loadDefaultStopWords(_BUILT_IN_LANGUAGES[lang])))
-    ]
-    return small_frame(spark, entries, "word string, lang string")
+# Two terms are a phrase above this log-likelihood ratio; chance gets there once in 20 million.
+PHRASE_THRESHOLD = 30.0
 
 
 def remove_stopwords(
@@ -55,12 +27,27 @@ def remove_stopwords(
 
     Tokens are expected in lower case, as every tokenizer here makes them; the list need not be.
     """
-    listed = stop_words.where(F.col("lang") == lang).select(F.lower("word"), "lang")
 
     def unlisted(words: Column, find: Finder) -> Column:
         return F.filter(words, lambda word: find(word).isNull())
 
-    return with_lookup(df, "terms", as_column(tokens), [listed], unlisted)
+    return with_lookup(df, "terms", as_column(tokens), [_listed(stop_words, lang)], unlisted)
+
+
+def neighbouring_terms(
+    df: DataFrame, tokens: ColumnOrName, stop_words: DataFrame, lang: str = ENGLISH
+) -> DataFrame:
+    """Add ``pairs``: a ``(first, second)`` struct for each two terms with no token between them."""
+
+    def adjacent(words: Column, find: Finder) -> Column:
+        def pair(word: Column, index: Column) -> Column:
+            before = F.get(words, index - 1)
+            both_terms = before.isNotNull() & find(before).isNull() & find(word).isNull()
+            return F.when(both_terms, F.struct(before.alias("first"), word.alias("second")))
+
+        return F.array_compact(F.transform(words, pair))
+
+    return with_lookup(df, "pairs", as_column(tokens), [_listed(stop_words, lang)], adjacent)
 
 
 def term_counts(df: DataFrame, terms: ColumnOrName = "terms", by: Sequence[str] = ()) -> DataFrame:
@@ -76,6 +63,39 @@ def top_terms(counts: DataFrame, n: int = WORD_CLOUD_TERMS, by: Sequence[str] =
     return ranked.select(*by, "rank", "term", "n", size.alias("size"))
 
 
+def phrases(df: DataFrame, pairs: ColumnOrName, threshold: float = PHRASE_THRESHOLD) -> DataFrame:
+    """``(phrase, n, score)`` for the neighbouring terms that go together more than by chance.
+
+    ``pairs`` is an array of ``(first, second)`` structs. ``score`` is Dunning's log-likelihood
+    ratio over the table of pairs that do or do not have this first and this second term.
+    """
+    counts = materialize(
+        df.select(F.inline(pairs)).groupBy("first", "second").agg(F.count("*").alias("n"))
+    )
+    scored = counts.withColumn("total", counts.agg(F.sum("n").cast("double")).scalar())
+    # A common term has very many partners, so both joins allow for hot keys.
+    for side in ("first", "second"):
+        totals = counts.groupBy(side).agg(F.sum("n").alias(f"n_{side}"), F.count("*").alias("rows"))
+        scored = join_by_frequency(scored, materialize(totals), side, "rows").drop("rows")
+
+    n, first, second, total = map(F.col, ("n", "n_first", "n_second", "total"))
+    cells = [
+        (n, first, second),
+        (first - n, first, total - second),
+        (second - n, total - first, second),
+        (total - first - second + n, total - first, total - second),
+    ]
+    score = 2 * sum(
+        F.when(seen > 0, seen * F.log(seen / row * total / column)).otherwise(0.0)
+        for seen, row, column in cells
+    )
+    return (
+        scored.where(n / first > second / total)
+        .select(F.concat_ws(" ", "first", "second").alias("phrase"), "n", score.alias("score"))
+        .where(F.col("score") > threshold)
+    )
+
+
 def vocabulary(
     df: DataFrame, terms: ColumnOrName = "terms", size: int = VOCABULARY_SIZE, min_df: int = 1
 ) -> DataFrame:
@@ -111,3 +131,7 @@ def keywords(df: DataFrame, key: str, terms: ColumnOrName = "terms", n: int = KE
         .transform(top_rows, [F.desc("weight"), "term"], n, by=[key])
         .select(key, "rank", "term", "tf", "df", "weight")
     )
+
+
+def _listed(stop_words: DataFrame, lang: str) -> DataFrame:
+    return stop_words.where(F.col("lang") == lang).select(F.lower("word"), "lang")

@@ -18,23 +18,24 @@ from corpuslens.operators.terms import remove_stopwords
 from corpuslens.reporting import report
 from corpuslens.sources.snapshots import Snapshots
 from corpuslens.sources.tables import Tables
+from corpuslens.sources.word_lists import WordLists
 
 # The columns that say which sighting of which post a result row is about.
 SIGHTING = ("tweet_id", "collected_at")
 
 
-def english_posts(posts: DataFrame, tables: Tables) -> DataFrame:
+def english_posts(posts: DataFrame, words: WordLists) -> DataFrame:
     """The posts that have a value in every column and whose stop words are mostly English."""
-    return keep_language(with_language(drop_incomplete(posts), tables)).drop("lang", "votes")
+    return keep_language(with_language(drop_incomplete(posts), words)).drop("lang", "votes")
 
 
-def screened_posts(posts: DataFrame, tables: Tables) -> DataFrame:
+def screened_posts(posts: DataFrame, words: WordLists) -> DataFrame:
     """All posts, for counting what the filters drop: ``is_english`` marks the ``english_posts``.
 
     Incomplete posts lose their ``tweet``, so no work is spent on it.
     """
     texts = posts.withColumn("tweet", F.when(is_complete(posts), F.col("tweet")))
-    return with_language(texts, tables).withColumn("is_english", F.col("lang").eqNullSafe(ENGLISH))
+    return with_language(texts, words).withColumn("is_english", F.col("lang").eqNullSafe(ENGLISH))
 
 
 def corpus_posts(tables: Tables) -> DataFrame:
@@ -42,41 +43,41 @@ def corpus_posts(tables: Tables) -> DataFrame:
     return english_posts(tables.posts, tables)
 
 
-def with_language(posts: DataFrame, tables: Tables) -> DataFrame:
+def with_language(posts: DataFrame, words: WordLists) -> DataFrame:
     """Add the ``lang`` that the raw text's stop words vote for."""
-    return detect_by_stop_words(posts, "tweet", tables.stop_words)
+    return detect_by_stop_words(posts, "tweet", words.stop_words)
 
 
-def with_terms(posts: DataFrame, tables: Tables, text: ColumnOrName = "tweet") -> DataFrame:
+def with_terms(posts: DataFrame, words: WordLists, text: ColumnOrName = "tweet") -> DataFrame:
     """Add ``terms``: the cleaned tokens that are not English stop words."""
-    return remove_stopwords(posts, clean_tokens(text), tables.stop_words)
+    return remove_stopwords(posts, clean_tokens(text), words.stop_words)
 
 
-def with_sentiment(posts: DataFrame, tables: Tables) -> DataFrame:
+def with_sentiment(posts: DataFrame, words: WordLists) -> DataFrame:
     """Add the raw text's ``polarity``, three-way ``sentiment``, ``merged`` class and ``label``."""
     sentiment = sentiment_class("polarity")
     merged = merge_neutral(sentiment)
-    scored = sentiment_polarity(posts, "tweet", tables.lexicon, tables.modifiers)
+    scored = sentiment_polarity(posts, "tweet", words.lexicon, words.modifiers)
     return scored.withColumns(
         {"sentiment": sentiment, "merged": merged, "label": binary_label(merged)}
     )
 
 
-def labelled_posts(posts: DataFrame, tables: Tables) -> DataFrame:
+def labelled_posts(posts: DataFrame, words: WordLists) -> DataFrame:
     """The complete English posts with their sentiment columns and ``terms``."""
-    return with_terms(with_sentiment(english_posts(posts, tables), tables), tables)
+    return with_terms(with_sentiment(english_posts(posts, words), words), words)
 
 
-def write_labelled_corpus(posts: DataFrame, tables: Tables, output: str) -> DataFrame:
+def write_labelled_corpus(posts: DataFrame, words: WordLists, output: str) -> DataFrame:
     """Store the labelled corpus under ``output``, in place of an earlier one, and return it."""
-    corpus = labelled_posts(posts, tables).select(
+    corpus = labelled_posts(posts, words).select(
         *SIGHTING,
         F.col("merged").alias("sentiment"),
         "label",
         clean_text("tweet").alias("cleaned"),
         F.array_join("terms", " ").alias("terms"),
     )
-    stored = Snapshots(tables.spark, output)
+    stored = Snapshots(words.spark, output)
     stored.publish(rows=corpus)
     written = stored.read()
 

@@ -12,6 +12,7 @@ from corpuslens.sources.csv_records import good_rows, parse_records, read_csv
 from corpuslens.sources.exports import list_exports, read_exports
 from corpuslens.sources.snapshots import Snapshot, Snapshots
 from corpuslens.sources.tables import Tables
+from corpuslens.sources.word_lists import WordLists
 
 MAX_PENDING_MERGES = 16
 
@@ -30,14 +31,18 @@ class LatestPosts:
         lang string, sentiment int
     """
 
-    def __init__(self, tables: Tables, path: str):
-        self.tables = tables
-        self.stored = Snapshots(tables.spark, path)
+    def __init__(self, words: WordLists, path: str):
+        self.words = words
+        self.stored = Snapshots(words.spark, path)
+
+    @property
+    def exists(self) -> bool:
+        return self.stored.latest() is not None
 
     def merge(self, posts: DataFrame) -> None:
         """Insert new ids and update known ones. The first merge creates the table."""
         versions = drop_incomplete(posts).select("tweet_id", "collected_at", "likes", "tweet")
-        labelled = with_sentiment(with_language(_latest(versions), self.tables), self.tables)
+        labelled = with_sentiment(with_language(_latest(versions), self.words), self.words)
         rows = labelled.select(*versions.columns, "lang", "sentiment")
 
         base, pending = self._layers()
@@ -76,9 +81,9 @@ class DocumentFrequencies:
     Counts and files are published as one snapshot, so no stop or rerun can count a file twice.
     """
 
-    def __init__(self, tables: Tables, path: str):
-        self.tables = tables
-        self.stored = Snapshots(tables.spark, path)
+    def __init__(self, words: WordLists, path: str):
+        self.words = words
+        self.stored = Snapshots(words.spark, path)
 
     @property
     def exists(self) -> bool:
@@ -86,12 +91,12 @@ class DocumentFrequencies:
 
     def start(self, posts: DataFrame) -> None:
         """Begin with the counts of ``posts`` and no files."""
-        no_files = self.tables.spark.range(0).select(F.lit("").alias("file"))
+        no_files = self.words.spark.range(0).select(F.lit("").alias("file"))
         self.stored.publish(rows=self._count(posts), files=no_files)
 
     def add_exports(self, exports_path: str) -> None:
         """Add every good record of the files that have not been counted yet."""
-        spark, counted = self.tables.spark, self.stored.read("files")
+        spark, counted = self.words.spark, self.stored.read("files")
         name = F.col("file_id").cast("string")
         offered = list_exports(spark, exports_path).withColumn("file", name)
         # Fixing the list first leaves a file that arrives during this run for the next one.
@@ -112,7 +117,7 @@ class DocumentFrequencies:
         return with_idf(self.stored.read())
 
     def _count(self, posts: DataFrame) -> DataFrame:
-        return document_frequencies(hashed_tf(with_terms(posts, self.tables)))
+        return document_frequencies(hashed_tf(with_terms(posts, self.words)))
 
 
 def labelled_upsert(spark: SparkSession, folder: str) -> DataFrame:

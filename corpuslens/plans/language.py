@@ -59,6 +59,20 @@ def language_holdout(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts by the answers of both detectors, to show what the cheaper stop-word filter misses."""
+    tables = Tables(spark, folder)
+    voted = with_language(tables.posts, tables).withColumnRenamed("lang", "by_stop_words")
+    with_same_vote = Window.partitionBy("by_stop_words")
+    return (
+        language.detect_by_profiles(voted, "tweet", language_profiles(spark, folder))
+        .fillna(language.UNDETERMINED, ["by_stop_words", "lang"])
+        .groupBy("by_stop_words", F.col("lang").alias("by_profiles"))
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("share", F.col("n_rows") / F.sum("n_rows").over(with_same_vote))
+    )
+
+
 def language_confusion(spark: SparkSession, folder: str) -> DataFrame:
     """The stop-word detector's answers against the declared languages of the long documents."""
     tables = Tables(spark, folder)

@@ -18,6 +18,7 @@ from corpuslens.plans.ratings import lexicon_verdicts
 from corpuslens.sources.csv_records import read_csv
 from corpuslens.sources.snapshots import Snapshots
 from corpuslens.sources.tables import Tables
+from corpuslens.sources.word_lists import WordLists
 
 # A light elastic net: it silences the many rare terms, which an unpenalised fit memorises.
 SCORING_SETTING = Setting(penalty=0.02, l1_mix=0.5, max_iter=20)
@@ -55,9 +56,9 @@ class SentimentModel:
         return predict(self.classifier, weighted).drop("tf", "features")
 
 
-def train_model(posts: DataFrame, tables: Tables, model_path: str) -> None:
+def train_model(posts: DataFrame, words: WordLists, model_path: str) -> None:
     """Fit a model to the lexicon labels of raw posts and save it."""
-    SentimentModel.fit(labelled_posts(posts, tables)).save(tables.spark, model_path)
+    SentimentModel.fit(labelled_posts(posts, words)).save(words.spark, model_path)
 
 
 def score_exports(exports_path: str, tables: Tables, model_path: str, output: str) -> DataFrame:

@@ -35,7 +35,7 @@ def sentiment_polarity(spark: SparkSession, folder: str) -> DataFrame:
 def sentiment_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each text's three-way class, its class with neutral as negative, and its training label."""
     tables = Tables(spark, folder)
-    labelled = with_sentiment(tables.posts.dropna(subset="tweet"), tables)
+    labelled = with_sentiment(tables.posts.where("tweet IS NOT NULL"), tables)
     return labelled.select(*SIGHTING, "sentiment", "merged", "label")
 
 

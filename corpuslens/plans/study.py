@@ -14,7 +14,8 @@ from corpuslens.plans.corpus import screened_posts, with_sentiment, with_terms
 from corpuslens.plans.topics import name_topics
 from corpuslens.reporting import report
 from corpuslens.sources.csv_records import read_csv
-from corpuslens.sources.tables import Tables
+from corpuslens.sources.tables import POST_SCHEMA, Tables
+from corpuslens.sources.word_lists import WordLists
 
 STAGES = ("loaded", "complete", "english", TRAIN, TEST)
 
@@ -60,17 +61,22 @@ def count_classes(scored: DataFrame) -> DataFrame:
     return counts
 
 
-def report_sentiment(exports_path: str, tables: Tables) -> DataFrame:
+def report_sentiment(
+    exports_path: str, words: WordLists, schema: str | None = POST_SCHEMA
+) -> DataFrame:
     """The headline counts of the CSV exports at a path: stages ``complete`` and ``english``."""
-    counts = count_classes(_scored(read_csv(tables.spark, exports_path), tables))
+    counts = count_classes(_scored(_read_posts(words.spark, exports_path, schema), words))
     return counts.where(F.col("stage").isin("complete", "english"))
 
 
-def run_study(exports_path: str, tables: Tables) -> Study:
-    """Run the whole analysis on the CSV exports at a path, logging findings along the way."""
-    scored = _scored(read_csv(tables.spark, exports_path), tables)
+def run_study(exports_path: str, words: WordLists, schema: str | None = POST_SCHEMA) -> Study:
+    """Run the whole analysis on the CSV exports at a path, logging findings along the way.
+
+    With ``schema=None`` the columns are inferred, and only ``tweet`` is needed among them.
+    """
+    scored = _scored(_read_posts(words.spark, exports_path, schema), words)
     posts = materialize(
-        with_terms(scored, tables, F.when(F.col("is_english"), F.col("tweet"))).select(
+        with_terms(scored, words, F.when(F.col("is_english"), F.col("tweet"))).select(
             "tweet_id", "is_english", "sentiment", "merged", "label", "terms"
         )
     )
@@ -104,5 +110,15 @@ def sentiment_topic_study(spark: SparkSession, folder: str) -> DataFrame:
     return models.select("model", "n_rows", "n_features", *CONFUSION, *scores)
 
 
-def _scored(posts: DataFrame, tables: Tables) -> DataFrame:
-    return with_sentiment(screened_posts(posts, tables), tables)
+def _read_posts(spark: SparkSession, exports_path: str, schema: str | None) -> DataFrame:
+    """The exports' good records. Posts that come without an id are told apart by their text."""
+    posts = read_csv(spark, exports_path, schema)
+    if "tweet" not in posts.columns:
+        raise ValueError(f"the exports at {exports_path} have no column named tweet")
+    if "tweet_id" not in posts.columns:
+        return posts.withColumn("tweet_id", F.xxhash64("tweet"))
+    return posts
+
+
+def _scored(posts: DataFrame, words: WordLists) -> DataFrame:
+    return with_sentiment(screened_posts(posts, words), words)

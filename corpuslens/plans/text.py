@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from corpuslens.functions import text
 from corpuslens.functions.columns import utc_day
 from corpuslens.operators import sketches, terms
+from corpuslens.operators.ordering import top_rows
 from corpuslens.plans.corpus import SIGHTING, corpus_posts, with_terms
 from corpuslens.sources.tables import Tables
 
@@ -56,6 +57,16 @@ def word_cloud_terms(spark: SparkSession, folder: str) -> DataFrame:
     return terms.top_terms(terms.term_counts(with_terms(corpus_posts(tables), tables)))
 
 
+def word_cloud_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus's 500 commonest two-word phrases, which a word cloud should show as one entry."""
+    tables = Tables(spark, folder)
+    tokens = text.clean_tokens("tweet")
+    paired = terms.neighbouring_terms(corpus_posts(tables), tokens, tables.stop_words)
+    found = terms.phrases(paired, "pairs")
+    ranked = top_rows(found, [F.desc("n"), "phrase"], terms.WORD_CLOUD_TERMS)
+    return ranked.select("rank", "phrase", "n", "score")
+
+
 def document_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """The ten heaviest terms of each long document by TF-IDF over the exact vocabulary."""
     tables = Tables(spark, folder)
@@ -71,5 +82,5 @@ def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct terms per day and so far, to size the hash space and the vocabulary."""
     tables = Tables(spark, folder)
-    dated = tables.posts.dropna(subset="created_at").withColumn("day", utc_day("created_at"))
+    dated = tables.posts.where("created_at IS NOT NULL").withColumn("day", utc_day("created_at"))
     return sketches.vocabulary_growth(with_terms(dated, tables))

@@ -16,6 +16,7 @@ from corpuslens.functions.columns import ColumnOrName, as_column
 # Every repetition is possessive: Java then matches in linear time and without recursion.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED_FIELD = rf'(?s)"({_QUOTED_TEXT})"?(.*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 
 _INTEGER = r"[+-]?\d+"
@@ -50,9 +51,10 @@ def fields(record: ColumnOrName) -> Column:
     """The values of a record's fields, unquoted. An empty field, quoted or not, is null."""
 
     def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-        value = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-        return F.when(~field.isin("", '"', '""'), value.otherwise(field))
+        inner, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
+        unquoted = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)
+        value = F.when(field.startswith('"'), unquoted).otherwise(field)
+        return F.when(~field.isin("", '"', '""'), value)
 
     spelled = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
     return F.transform(spelled, unquote)

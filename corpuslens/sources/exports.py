@@ -107,6 +107,7 @@ def _cut_between_records(chunks: DataFrame) -> DataFrame:
         (csv_syntax.whole_records(text) != text).alias("opens"),
         (csv_syntax.whole_records(continued) != continued).alias("stays_open"),
         (record_end != "").alias("ends_record"),
+        csv_syntax.first_record(text).isNotNull().alias("has_text"),
     )
     placed = chunks.join(_place_chunks(flags), ["file_id", "chunk"])
 
@@ -138,6 +139,9 @@ def _place_chunks(flags: DataFrame) -> DataFrame:
     settled = F.when(opens == stays_open, opens.cast("int") + F.col("flips"))
     last_settled = F.coalesce(F.last(settled, ignorenulls=True).over(so_far), F.lit(0))
 
+    # The header has to be in piece 0, however many empty lines come before it.
+    after_header = F.count_if("has_text").over(so_far) > F.col("has_text").cast("int")
+
     # Every line was given a line feed. The file's size tells whether its last line had one,
     # allowing for the three bytes of a byte order mark, which the line reader drops.
     is_last = F.lead("chunk").over(in_order).isNull()
@@ -146,14 +150,14 @@ def _place_chunks(flags: DataFrame) -> DataFrame:
         flags.withColumn("flips", flips)
         .withColumn("ends_open", (last_settled + F.col("flips")) % 2 == 1)
         .withColumn("starts_open", F.lag("ends_open", 1, False).over(in_order))
-        .withColumn("starts_piece", ~F.col("starts_open") | F.col("ends_record"))
+        .withColumn("starts_piece", after_header & (~F.col("starts_open") | F.col("ends_record")))
         .select(
             "file_id",
             "chunk",
             "starts_open",
             "starts_piece",
             "ends_record",
-            (F.count_if("starts_piece").over(so_far) - 1).alias("piece"),
+            F.count_if("starts_piece").over(so_far).alias("piece"),
             (is_last & surplus.isin(1, -2)).alias("gained_line_end"),
         )
     )

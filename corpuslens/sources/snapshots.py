@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corpuslens.reporting import log
+
 ROWS = "rows"
 
 _MARKER = "_PUBLISHED"
@@ -75,6 +77,7 @@ class Snapshots:
         folder = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:12]}"
         yield folder
         self._files.create(self._as_path(f"{folder}/{_MARKER}"), False).close()
+        log.info("published %s", folder)
 
     def publish(self, version: int | None = None, **parts: DataFrame) -> None:
         """Write the given tables as one snapshot: readers see all of them or none."""

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from corpuslens.execution import spread
+from corpuslens.sources.word_lists import WordLists
 
 # One sighting of a post. Rows have no key: a post can be seen, and even stored, many times.
 POST_SCHEMA = """
@@ -26,11 +27,14 @@ SCHEMAS = {
 }
 
 
-class Tables:
-    """A folder that holds each table as ``<name>.parquet``. Only the tables used need exist."""
+class Tables(WordLists):
+    """A folder that holds each table as ``<name>.parquet``. Only the tables used need exist.
+
+    The folder's own word lists take the place of the built-in ones.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        super().__init__(spark)
         self.folder = str(folder).rstrip("/")
 
     def path(self, name: str) -> str:

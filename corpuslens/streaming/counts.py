@@ -14,6 +14,7 @@ from corpuslens.plans.scoring import SentimentModel, train_model
 from corpuslens.sources.csv_records import read_csv
 from corpuslens.sources.snapshots import Snapshots
 from corpuslens.sources.tables import Tables
+from corpuslens.sources.word_lists import WordLists
 from corpuslens.streaming.runner import post_stream, results, start
 
 _HOURLY_SCHEMA = "hour_start timestamp, sentiment int, n_rows bigint"
@@ -22,10 +23,10 @@ _AGREEMENT_SCHEMA = "day date, tp bigint, fp bigint, fn bigint, tn bigint"
 
 
 def start_hourly_sentiment(
-    posts: DataFrame, tables: Tables, output: str, interval: str | None = None
+    posts: DataFrame, words: WordLists, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the number of English posts per UTC hour and three-way sentiment."""
-    scored = with_sentiment(english_posts(posts, tables), tables)
+    scored = with_sentiment(english_posts(posts, words), words)
     hourly = scored.withColumn("hour_start", F.window("created_at", "1 hour")["start"])
     return _keep_totals(class_distribution(hourly, "sentiment", ["hour_start"]), output, interval)
 
@@ -37,7 +38,7 @@ def read_hourly_sentiment(spark: SparkSession, output: str) -> DataFrame:
 
 def start_daily_terms(
     posts: DataFrame,
-    tables: Tables,
+    words: WordLists,
     output: str,
     interval: str | None = None,
     n: int = WORD_CLOUD_TERMS,
@@ -47,8 +48,8 @@ def start_daily_terms(
     The state store holds every term's count, and each batch emits only those that changed.
     Counts never fall, so a day's new leaders are among its old leaders and the changed terms.
     """
-    dated = english_posts(posts, tables).withColumn("day", utc_day("created_at"))
-    stored = results(tables.spark, output)
+    dated = english_posts(posts, words).withColumn("day", utc_day("created_at"))
+    stored = results(words.spark, output)
 
     def publish(changed: DataFrame, number: int) -> None:
         leaders = stored.read_latest(_DAILY_TERMS_SCHEMA, before=number)
@@ -56,7 +57,7 @@ def start_daily_terms(
         counts = contenders.groupBy("day", "term").agg(F.max("n").alias("n"))
         stored.publish(number, rows=top_terms(counts, n, by=["day"]))
 
-    totals = term_counts(with_terms(dated, tables), by=["day"])
+    totals = term_counts(with_terms(dated, words), by=["day"])
     return start(totals, output, publish, interval, mode="update")
 
 
@@ -66,17 +67,17 @@ def read_daily_terms(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_classifier_monitor(
-    posts: DataFrame, tables: Tables, output: str, model_path: str, interval: str | None = None
+    posts: DataFrame, words: WordLists, output: str, model_path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the daily confusion counts of a saved model against the lexicon's labels.
 
     The first start copies the model into ``output``. Every restart uses that copy, so retraining
     cannot mix the verdicts of two models in one count.
     """
-    spark, own_copy = tables.spark, _model_copy(output)
+    spark, own_copy = words.spark, _model_copy(output)
     if Snapshots(spark, own_copy).latest() is None:
         SentimentModel.load(spark, model_path).save(spark, own_copy)
-    scored = SentimentModel.load(spark, own_copy).score(labelled_posts(posts, tables))
+    scored = SentimentModel.load(spark, own_copy).score(labelled_posts(posts, words))
     daily = confusion_counts(scored.withColumn("day", utc_day("created_at")), ["day"])
     return _keep_totals(daily, output, interval)
 

@@ -9,6 +9,7 @@ from corpuslens.plans.corpus import SIGHTING, labelled_posts
 from corpuslens.plans.ingest import QUARANTINE
 from corpuslens.sources.csv_records import bad_records, good_rows, parse_records
 from corpuslens.sources.tables import Tables
+from corpuslens.sources.word_lists import WordLists
 from corpuslens.streaming.runner import batch_pieces, export_stream, results, start
 
 _LABELLED_SCHEMA = """
@@ -19,17 +20,17 @@ _QUARANTINE_SCHEMA = "file_id string, record string, reason string, bad_column s
 
 
 def start_labelling(
-    exports: DataFrame, tables: Tables, output: str, interval: str | None = None
+    exports: DataFrame, words: WordLists, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each batch's labelled English posts, and its bad records, in one step."""
-    stored = results(tables.spark, output)
+    stored = results(words.spark, output)
 
     def publish(batch: DataFrame, number: int) -> None:
         pieces = batch_pieces(batch)
         if pieces is None or stored.has_reached(number):
             return
         with cached(parse_records(pieces)) as parsed:
-            labelled = labelled_posts(good_rows(parsed), tables).select(
+            labelled = labelled_posts(good_rows(parsed), words).select(
                 *SIGHTING,
                 "created_at",
                 "polarity",

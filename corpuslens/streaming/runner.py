@@ -1,8 +1,11 @@
 """Stream sources, and starting a query whose batches are published as snapshots."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from corpuslens.sources.exports import archive_pieces, file_pieces, is_archive, literal_path
@@ -12,6 +15,8 @@ from corpuslens.sources.tables import POST_SCHEMA, SCHEMAS
 FILES_PER_BATCH = 1000
 
 _FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# A file source reads all of a batch once more for each path in it that has one of * ? [ ] { } \.
+_GLOB_IN_URI = ("*", "%3F", "%5B", "%5D", "%7B", "%7D", "%5C")
 
 
 def post_stream(
@@ -35,11 +40,11 @@ def batch_pieces(batch: DataFrame) -> DataFrame | None:
     """The text of one batch of ``export_stream``, or None if it has no files.
 
     A folder's stream carries only the paths, at most ``files_per_batch`` of them, so that large
-    files can be read in parallel here.
+    files can be read in parallel here. Spark can list a file twice; see ``_GLOB_IN_URI``.
     """
     if "content" in batch.columns:
         return archive_pieces(batch)
-    paths = [literal_path(file.path) for file in batch.collect()]
+    paths = sorted({literal_path(file.path) for file in batch.collect()})
     return file_pieces(batch.sparkSession, paths) if paths else None
 
 
@@ -68,6 +73,11 @@ def start(
 
 def _parquet_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
     # A file source takes a folder or a glob, so the path becomes a glob with one alternative.
-    parent, _, name = literal_path(str(path).rstrip("/")).rpartition("/")
+    parent, slash, name = literal_path(str(path).rstrip("/")).rpartition("/")
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{parent or '.'}/{{{name}}}")
+    stream = reader.parquet(f"{parent if slash else '.'}/{{{name}}}")
+
+    uri = F.col("_metadata.file_path")
+    has_glob = reduce(or_, map(uri.contains, _GLOB_IN_URI))
+    refusal = F.concat(F.lit("cannot stream a file with a glob character in its path: "), uri)
+    return stream.where(F.when(has_glob, F.raise_error(refusal)).otherwise(True))

@@ -24,6 +24,7 @@ from corpuslens.operators.topics import FEATURES_PER_TOPIC, ITERATIONS, TOPICS
 from corpuslens.plans.corpus import english_posts, with_terms
 from corpuslens.reporting import report
 from corpuslens.sources.tables import Tables
+from corpuslens.sources.word_lists import WordLists
 from corpuslens.streaming.runner import post_stream, results, start
 
 # Passes over a batch once there are topics to start from; finding the first ones takes longer.
@@ -81,24 +82,24 @@ class TopicState:
 
 def start_topic_updates(
     posts: DataFrame,
-    tables: Tables,
+    words: WordLists,
     output: str,
     interval: str | None = None,
     retention: float = 1.0,
 ) -> StreamingQuery:
     """Update and save the model after each batch. A ``retention`` below 1 lets old batches fade."""
-    stored = results(tables.spark, output)
+    stored = results(words.spark, output)
 
     def publish(batch: DataFrame, number: int) -> None:
         if stored.has_reached(number):
             return
-        corpus = with_terms(english_posts(spread(batch), tables), tables).select("terms")
+        corpus = with_terms(english_posts(spread(batch), words), words).select("terms")
         with cached(hashed_tf(corpus)) as hashed:
             if hashed.count() == 0:
                 return
             state = TopicState.from_frame(stored.read_latest(_MODEL_SCHEMA))
             state = state.updated(hashed, retention)
-            stored.publish(number, rows=state.to_frame(tables.spark), terms=term_counts(hashed))
+            stored.publish(number, rows=state.to_frame(words.spark), terms=term_counts(hashed))
         report("topic model", {"batches": state.n_batches, "rows": state.n_rows})
 
     return start(posts, output, publish, interval)
