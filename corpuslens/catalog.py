@@ -104,6 +104,7 @@ JOBS: dict[str, Job] = {
         classifiers.tuned_roc_curve,
         classifiers.topic_enhanced_classifier,
         classifiers.tuned_topic_classifier,
+        classifiers.compare_models,
         classifiers.classifier_weights,
         scoring.score_new_exports,
         scoring.rated_sentiment_classifier,

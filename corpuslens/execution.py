@@ -69,7 +69,10 @@ def evaluate_once(df: DataFrame, name: str, value: Column) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits; leave larger scans alone."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() <= cores else df
+    # One split per core proves nothing for a few files: each may be a single row group.
+    if df.rdd.getNumPartitions() > cores or len(df.inputFiles()) >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def training_partitions(n_rows: int, rows_per_merge: int) -> int:

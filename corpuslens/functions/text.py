@@ -1,7 +1,7 @@
 """Cleaning and tokenizing text.
 
 Features and topics are built from *cleaned* text, which has only ASCII letters. Language and
-sentiment are judged on the *raw* text, where accents and apostrophes still carry meaning.
+sentiment are decided on the *raw* text, where accents and apostrophes still carry meaning.
 """
 
 import string

@@ -30,7 +30,8 @@ from corpuslens.operators.features import blank_vectors, vector_width
 from corpuslens.operators.frames import small_frame
 from corpuslens.operators.splits import FOLDS
 
-_ROWS_PER_MERGE = 5_000
+# Merging one task's gradient takes about as long as computing it over this many rows.
+_ROWS_PER_MERGE = 10_000
 
 
 class Setting(NamedTuple):

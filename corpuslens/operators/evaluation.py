@@ -50,11 +50,13 @@ def with_metrics(counts: DataFrame) -> DataFrame:
 
 def label_metrics(predicted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Confusion counts, precision, recall and F1 with each ``label`` in turn as the target."""
-    views = [
-        F.struct(F.lit(label).alias("label"), *(F.col(a).alias(b) for a, b in zip(cells, CONFUSION)))
-        for label, cells in ((0, CONFUSION[::-1]), (1, CONFUSION))
-    ]
-    per_label = confusion_counts(predicted, by).select(*by, F.inline(F.array(*views)))
+
+    def with_target(label: int, cells: Sequence[str]) -> Column:
+        renamed = (F.col(cell).alias(name) for cell, name in zip(cells, CONFUSION))
+        return F.struct(F.lit(label).alias("label"), *renamed)
+
+    views = F.array(with_target(0, ("tn", "fn", "fp", "tp")), with_target(1, CONFUSION))
+    per_label = confusion_counts(predicted, by).select(*by, F.inline(views))
     return with_metrics(per_label).drop("accuracy", "weighted_f1")
 
 
@@ -97,7 +99,7 @@ def roc_curve(scored: DataFrame, score: str = "score") -> DataFrame:
 
 
 def roc_auc(scored: DataFrame, score: str = "score", by: Sequence[str] = ()) -> DataFrame:
-    """``(n_label1, n_label0, auc)`` for each group: the exact ROC area, null without both labels."""
+    """``(n_label1, n_label0, auc)`` per group: the exact ROC area, null without both labels."""
     return _area(_label_counts(scored, score, by), score, by, ["n_label1", "n_label0"])
 
 

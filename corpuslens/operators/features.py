@@ -103,6 +103,6 @@ def vector_width(df: DataFrame, column: str) -> int:
 
 
 def blank_vectors(spark: SparkSession, name: str, width: int, rows: int = 1) -> DataFrame:
-    """All-zero vectors with an ``id``. MLlib can fit a neutral model to them, but none to no rows."""
+    """All-zero vectors with an ``id``, to fit a neutral model to where there are no rows."""
     empty = spark.range(rows, numPartitions=1).withColumn("terms", F.array().cast("array<string>"))
     return hashed_tf(empty, buckets=width).select("id", sized("tf", name, width))

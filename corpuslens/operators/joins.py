@@ -1,9 +1,15 @@
-"""Joins that stay balanced when a few keys hold most of the rows."""
+"""Joins that broadcast only what is known to be small, and stay balanced under hot keys."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark a stored table of numeric keys for broadcast if it is short; else it is shuffled."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
 def join_by_frequency(

@@ -16,7 +16,9 @@ _QUANTILE_ACCURACY = 10_000
 _MERGE_GROUPS = 256
 
 
-def frequent_terms(df: DataFrame, terms: ColumnOrName = "terms", support: float = 1e-3) -> DataFrame:
+def frequent_terms(
+    df: DataFrame, terms: ColumnOrName = "terms", support: float = 0.001
+) -> DataFrame:
     """``(term, estimate, total)`` for the terms that make up at least ``support`` of all.
 
     No such term is missed, none below half the support is reported, and every estimate is within

@@ -97,16 +97,20 @@ def phrases(df: DataFrame, pairs: ColumnOrName, threshold: float = PHRASE_THRESH
 
 
 def vocabulary(
-    df: DataFrame, terms: ColumnOrName = "terms", size: int = VOCABULARY_SIZE, min_df: int = 1
+    df: DataFrame, terms: str = "terms", size: int = VOCABULARY_SIZE, min_df: int = 1
 ) -> DataFrame:
     """``(term_id, term, n, df)`` for the ``size`` most frequent terms.
 
     Ids run from 0 by falling count, ties alphabetically, so they are the same on every run.
     """
+    # A row's terms are followed by its distinct terms, so one aggregate gives both counts.
+    twice = F.posexplode(F.concat(terms, F.array_distinct(terms))).alias("index", "term")
+    is_occurrence = F.col("index") < F.col("length")
     return (
-        df.select(F.inline(count_terms(terms)))
+        df.withColumn("length", F.size(terms))
+        .select("length", twice)
         .groupBy("term")
-        .agg(F.sum("tf").alias("n"), F.count("*").alias("df"))
+        .agg(F.count_if(is_occurrence).alias("n"), F.count_if(~is_occurrence).alias("df"))
         .where(F.col("df") >= min_df)
         .transform(running_sums, {"place": F.lit(1)}, [F.desc("n"), "term"])
         .where(F.col("place") <= size)
@@ -119,7 +123,9 @@ def inverse_document_frequency(df: ColumnOrName, n_docs: ColumnOrName) -> Column
     return F.log((as_column(n_docs) + 1) / (as_column(df) + 1))
 
 
-def keywords(df: DataFrame, key: str, terms: ColumnOrName = "terms", n: int = KEYWORDS) -> DataFrame:
+def keywords(
+    df: DataFrame, key: str, terms: ColumnOrName = "terms", n: int = KEYWORDS
+) -> DataFrame:
     """Each document's ``n`` heaviest terms by TF-IDF: ``(key, rank, term, tf, df, weight)``."""
     documents = materialize(df.select(key, count_terms(terms).alias("counts")))
     uses = documents.select(key, F.inline("counts"))

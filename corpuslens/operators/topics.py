@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from corpuslens.execution import evaluate_once, materialize, stable_layout, training_partitions
 from corpuslens.functions.columns import ColumnOrName
 from corpuslens.functions.vectors import vector_values
-from corpuslens.operators.features import blank_vectors, vector_width
+from corpuslens.operators.features import BUCKETS, blank_vectors, vector_width
 from corpuslens.operators.ordering import top_rows
 from corpuslens.operators.splits import SEED
 
@@ -26,7 +26,8 @@ LEARNING_OFFSET = 1.0
 LEARNING_DECAY = 0.51
 MIN_BATCH_DOCUMENTS = 5_000
 
-_DOCUMENTS_PER_MERGE = 400
+# Merging this many features of a task's result costs about as much as one document.
+_FEATURES_PER_DOCUMENT = 50
 
 
 @dataclass(frozen=True)
@@ -39,10 +40,11 @@ class TopicCorpus:
     @classmethod
     def of(cls, df: DataFrame, features: str = "features") -> "TopicCorpus":
         rows = df.where(has_weight(features)).select(F.col(features).alias("features"))
-        n_rows = rows.count()
+        n_rows, width = rows.count(), vector_width(df, features)
         if n_rows == 0:
-            return cls(blank_vectors(df.sparkSession, "features", vector_width(df, features)), 0)
-        return cls(stable_layout(rows, training_partitions(n_rows, _DOCUMENTS_PER_MERGE)), n_rows)
+            return cls(blank_vectors(df.sparkSession, "features", width), 0)
+        merge_cost = max(width, BUCKETS) // _FEATURES_PER_DOCUMENT
+        return cls(stable_layout(rows, training_partitions(n_rows, merge_cost)), n_rows)
 
 
 def has_weight(vector: ColumnOrName) -> Column:

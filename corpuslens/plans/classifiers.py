@@ -52,16 +52,20 @@ _GAINS = ("accuracy_gain", "f1_gain")
 
 
 class Experiment:
-    """A labelled corpus, weighted and split, on which any of the four models can be tried."""
+    """A labelled corpus, weighted and split, on which any of the four models can be tried.
 
-    def __init__(self, labelled: DataFrame, keep: Sequence[str] = ()):
-        divided = train_test_split(labelled, "tweet_id")
-        self.corpus = WeightedPosts.of(divided, [*keep, "label", "side", "fold"])
+    With ``train_only``, not even the texts of the test side shape the weighting or the topics.
+    """
+
+    def __init__(self, labelled: DataFrame, keep: Sequence[str] = (), train_only: bool = False):
         self.spark = labelled.sparkSession
+        self._fit_on = F.col("side") == TRAIN if train_only else F.lit(True)
+        divided = train_test_split(labelled, "tweet_id")
+        self.corpus = WeightedPosts.of(divided, [*keep, "label", "side", "fold"], self._fit_on)
 
     @cached_property
     def topic_model(self) -> LDAModel:
-        return fit_topic_model(self.corpus)
+        return fit_topic_model(self.corpus.rows.where(self._fit_on))
 
     def rows(self, with_topics: bool = False) -> DataFrame:
         """The corpus, with TF-IDF or with TF-IDF and topic mix as its ``features``."""
@@ -149,6 +153,12 @@ def tuned_topic_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return result.select("model", "n_rows", "n_features", *_TUNED_METRICS, *_GAINS)
 
 
+def compare_models(spark: SparkSession, folder: str) -> DataFrame:
+    """All four classifiers of the collected posts side by side, with settings and every metric."""
+    columns = (*_TUNING, *_UNTUNED_METRICS, "weighted_f1", *_GAINS)
+    return _experiment(spark, folder).compare().select("model", "n_rows", "n_features", *columns)
+
+
 def classifier_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Each used bucket's weight in a penalised classifier, with the term behind it.
 

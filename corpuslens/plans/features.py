@@ -25,11 +25,16 @@ class WeightedPosts:
     n_rows: int
 
     @classmethod
-    def of(cls, posts: DataFrame, keep: Sequence[ColumnOrName] = ()) -> "WeightedPosts":
-        """Hash and weight the ``terms`` of posts. The text work is done once, here."""
+    def of(
+        cls, posts: DataFrame, keep: Sequence[ColumnOrName] = (), fit_on: Column | None = None
+    ) -> "WeightedPosts":
+        """Hash the ``terms`` of posts, and weight them over all posts or those in ``fit_on``.
+
+        The text work is done once, here. Only the columns in ``keep`` stay beside the vectors.
+        """
         hashed = materialize(features.hashed_tf(posts).select(*keep, "tf"))
-        idf = features.fit_idf(hashed)
-        return cls(idf.transform(hashed), idf, 0 if hashed.isEmpty() else idf.numDocs)
+        idf = features.fit_idf(hashed if fit_on is None else hashed.where(fit_on))
+        return cls(idf.transform(hashed), idf, hashed.count())
 
     @property
     def size(self) -> Column:

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from corpuslens.execution import materialize, scratch_path
 from corpuslens.operators.features import document_frequencies, hashed_tf, with_idf
+from corpuslens.operators.joins import broadcast_if_few
 from corpuslens.operators.ordering import top_rows
 from corpuslens.operators.profiling import drop_incomplete
 from corpuslens.plans.corpus import with_language, with_sentiment, with_terms
 from corpuslens.sources.csv_records import good_rows, parse_records, read_csv
-from corpuslens.sources.exports import list_exports, read_exports
+from corpuslens.sources.exports import list_exports, read_chosen_exports
 from corpuslens.sources.snapshots import Snapshot, Snapshots
 from corpuslens.sources.tables import Tables
 from corpuslens.sources.word_lists import WordLists
@@ -63,7 +64,10 @@ class LatestPosts:
         rows = self.stored.read_from(base, self.SCHEMA, "base")
         if not pending:
             return rows
-        return _latest(rows.unionByName(self.stored.read_from(pending, self.SCHEMA, "changes")))
+        changes = self.stored.read_from(pending, self.SCHEMA, "changes")
+        changed = broadcast_if_few(changes.select("tweet_id"))
+        contested = rows.join(changed, "tweet_id", "left_semi").unionByName(changes)
+        return rows.join(changed, "tweet_id", "left_anti").unionByName(_latest(contested))
 
     def _layers(self) -> tuple[list[Snapshot], list[Snapshot]]:
         """The newest base, if there is one, and the merges since."""
@@ -103,7 +107,7 @@ class DocumentFrequencies:
         fresh = materialize(offered.join(counted, "file", "left_anti"))
         if fresh.isEmpty():
             return
-        pieces = read_exports(spark, exports_path).join(fresh, "file_id", "left_semi")
+        pieces = read_chosen_exports(spark, exports_path, fresh)
         merged = (
             self.stored.read()
             .unionByName(self._count(good_rows(parse_records(pieces))))

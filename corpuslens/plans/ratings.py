@@ -18,7 +18,7 @@ def rated_posts(tables: Tables) -> DataFrame:
     return rated.withColumn("label", (F.col("rating") != POSITIVE).cast("double"))
 
 
-def lexicon_verdicts(tables: Tables) -> DataFrame:
+def lexicon_predictions(tables: Tables) -> DataFrame:
     """The rated posts with the lexicon's ``prediction`` and its ``score`` for label 1."""
     scored = sentiment_polarity(rated_posts(tables), "tweet", tables.lexicon, tables.modifiers)
     # Subtracting from zero, unlike negating, never gives a negative zero.
@@ -27,42 +27,42 @@ def lexicon_verdicts(tables: Tables) -> DataFrame:
 
 def label_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion counts, precision, recall and F1 of the lexicon for each label."""
-    return evaluation.label_metrics(lexicon_verdicts(Tables(spark, folder)))
+    return evaluation.label_metrics(lexicon_predictions(Tables(spark, folder)))
 
 
 def overall_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy, label-1 F1 and weighted F1 of the lexicon for each detected language."""
     tables = Tables(spark, folder)
-    verdicts = with_language(lexicon_verdicts(tables), tables).fillna(UNDETERMINED, ["lang"])
-    return evaluation.overall_metrics(verdicts, by=["lang"])
+    answers = with_language(lexicon_predictions(tables), tables).fillna(UNDETERMINED, ["lang"])
+    return evaluation.overall_metrics(answers, by=["lang"])
 
 
 def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
     """The exact ROC curve of lexicon polarity, with a point for every distinct score."""
-    return evaluation.roc_curve(lexicon_verdicts(Tables(spark, folder)))
+    return evaluation.roc_curve(lexicon_predictions(Tables(spark, folder)))
 
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """The exact area under the ROC curve of lexicon polarity."""
-    return evaluation.roc_auc(lexicon_verdicts(Tables(spark, folder)))
+    return evaluation.roc_auc(lexicon_predictions(Tables(spark, folder)))
 
 
 def approx_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """The area under the ROC curve of lexicon polarity, from about a thousand score ranges."""
-    return evaluation.approx_roc_auc(lexicon_verdicts(Tables(spark, folder)))
+    return evaluation.approx_roc_auc(lexicon_predictions(Tables(spark, folder)))
 
 
 def compare_scorers(spark: SparkSession, folder: str) -> DataFrame:
     """What negators and intensifiers add to the plain lexicon, on raw and on cleaned text."""
     tables = Tables(spark, folder)
     texts = F.create_map(F.lit(""), F.col("tweet"), F.lit("_cleaned"), clean_text("tweet"))
-    verdicts = rated_posts(tables).select("label", F.explode(texts).alias("variant", "text"))
+    answers = rated_posts(tables).select("label", F.explode(texts).alias("variant", "text"))
     scorers = {"modified": tables.modifiers, "plain": None}
     for scorer, modifiers in scorers.items():
-        scored = sentiment_polarity(verdicts, "text", tables.lexicon, modifiers)
-        verdicts = scored.withColumn(scorer, _lexicon_label())
+        scored = sentiment_polarity(answers, "text", tables.lexicon, modifiers)
+        answers = scored.withColumn(scorer, _lexicon_label())
 
-    predicted = verdicts.unpivot(["label", "variant"], list(scorers), "scorer", "prediction")
+    predicted = answers.unpivot(["label", "variant"], list(scorers), "scorer", "prediction")
     predicted = predicted.withColumn("model", F.concat("scorer", "variant"))
     baselines = {"modified": "plain", "modified_cleaned": "plain_cleaned"}
     return evaluation.with_gains(evaluation.overall_metrics(predicted, by=["model"]), baselines)

@@ -14,15 +14,12 @@ from corpuslens.operators.joins import join_by_frequency
 from corpuslens.operators.splits import TRAIN, on_side, train_test_split
 from corpuslens.plans.corpus import SIGHTING, labelled_posts, with_terms
 from corpuslens.plans.features import WeightedPosts
-from corpuslens.plans.ratings import lexicon_verdicts
+from corpuslens.plans.ratings import lexicon_predictions
 from corpuslens.sources.csv_records import read_csv
 from corpuslens.sources.snapshots import Snapshots
 from corpuslens.sources.tables import Tables
 from corpuslens.sources.word_lists import WordLists
 
-# A light elastic net: it silences the many rare terms, which an unpenalised fit memorises.
-SCORING_SETTING = Setting(penalty=0.02, l1_mix=0.5, max_iter=20)
-
 
 @dataclass(frozen=True)
 class SentimentModel:
@@ -32,9 +29,14 @@ class SentimentModel:
     classifier: LogisticRegressionModel
 
     @classmethod
-    def fit(cls, labelled: DataFrame, setting: Setting = SCORING_SETTING) -> "SentimentModel":
-        """Learn from the ``terms`` and ``label`` of posts; nothing else shapes the model."""
+    def fit(cls, labelled: DataFrame, setting: Setting | None = None) -> "SentimentModel":
+        """Learn from the ``terms`` and ``label`` of posts; nothing else shapes the model.
+
+        The default is an elastic net that silences the many rare terms, which an unpenalised fit
+        memorises. Like the noise in a term's correlation, it shrinks with the root of the rows.
+        """
         corpus = WeightedPosts.of(labelled, ["label"])
+        setting = setting or Setting(max(corpus.n_rows, 1) ** -0.5, l1_mix=0.5, max_iter=20)
         return cls(corpus.idf, fit_classifier(TrainingSet.of(corpus.rows), setting))
 
     @classmethod
@@ -89,12 +91,12 @@ def score_new_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rated_sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """A classifier trained on human ratings, beside the lexicon's verdict on each rated post.
+    """A classifier trained on human ratings, beside the lexicon's answer on each rated post.
 
     Both the weighting and the classifier see only the train side.
     """
     tables = Tables(spark, folder)
-    rated = with_terms(lexicon_verdicts(tables), tables)
+    rated = with_terms(lexicon_predictions(tables), tables)
     columns = ("tweet_id", "label", "lexicon_label", "side")
     divided = train_test_split(rated.withColumnRenamed("prediction", "lexicon_label"), "tweet_id")
     posts = materialize(divided.select(*columns, "terms"))

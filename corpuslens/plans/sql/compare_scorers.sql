@@ -20,4 +20,5 @@ predicted AS (
 SELECT own.grp AS model, own.n_rows, own.accuracy, own.f1, own.weighted_f1,
        100 * (own.accuracy - plain.accuracy) AS accuracy_gain, own.f1 - plain.f1 AS f1_gain
 FROM metrics own
-LEFT JOIN metrics plain ON plain.grp = replace(own.grp, 'modified', 'plain') AND plain.grp <> own.grp
+LEFT JOIN metrics plain
+    ON plain.grp = replace(own.grp, 'modified', 'plain') AND plain.grp <> own.grp

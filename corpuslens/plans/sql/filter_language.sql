@@ -4,4 +4,4 @@ texts AS (SELECT tweet AS text FROM tweets),
 SELECT *
 FROM tweets
 WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)
-  AND tweet IN (SELECT text FROM profile_verdicts WHERE lang = 'en')
+  AND tweet IN (SELECT text FROM profile_answers WHERE lang = 'en')

@@ -6,7 +6,7 @@ WITH posts AS (FROM rated_tweets),
            count(*) FILTER (label = 0 AND prediction = 1) AS fp,
            count(*) FILTER (label = 1 AND prediction = 0) AS fn,
            count(*) FILTER (label = 0 AND prediction = 0) AS tn
-    FROM verdicts
+    FROM answers
 )
 SELECT *,
        coalesce(tp / nullif(tp + fp, 0), 0) AS "precision",

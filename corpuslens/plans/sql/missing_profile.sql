@@ -1,5 +1,6 @@
 WITH blanked AS (
-    SELECT * REPLACE (if(isnan(lat), NULL, lat) AS lat, if(isnan(lon), NULL, lon) AS lon) FROM tweets
+    SELECT * REPLACE (if(isnan(lat), NULL, lat) AS lat, if(isnan(lon), NULL, lon) AS lon)
+    FROM tweets
 ),
 gaps AS (
     UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM blanked)

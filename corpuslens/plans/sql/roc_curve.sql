@@ -7,6 +7,6 @@ SELECT row_number() OVER falling AS rank,
        (sum(sum(1 - label)) OVER falling)::BIGINT AS fp,
        tp / nullif(sum(sum(label)) OVER (), 0) AS tpr,
        fp / nullif(sum(sum(1 - label)) OVER (), 0) AS fpr
-FROM verdicts
+FROM answers
 GROUP BY score
 WINDOW falling AS (ORDER BY score DESC)

@@ -22,7 +22,8 @@ split_records AS (
 checked_values AS (
     SELECT file_id, place, position, value,
            regexp_full_match(value, '[+-]?\d+') AND try_cast(value AS INT) IS NOT NULL AS is_int,
-           regexp_full_match(value, '[+-]?\d+') AND try_cast(value AS BIGINT) IS NOT NULL AS is_bigint,
+           regexp_full_match(value, '[+-]?\d+')
+               AND try_cast(value AS BIGINT) IS NOT NULL AS is_bigint,
            regexp_full_match(value, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN') AS is_double,
            regexp_full_match(value, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
                AND try_cast(value AS TIMESTAMP) IS NOT NULL AS is_timestamp

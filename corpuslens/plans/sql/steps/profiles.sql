@@ -1,6 +1,7 @@
--- Profiles learned from `samples` (lang, text), and their verdict on `texts` (text).
+-- Profiles learned from `samples` (lang, text), and their answer on `texts` (text).
 padded_words AS (
-    SELECT lang, NULL AS text, ' ' || unnest(regexp_extract_all(lower(s.text), '\p{L}+')) || ' ' AS word
+    SELECT lang, NULL AS text,
+           ' ' || unnest(regexp_extract_all(lower(s.text), '\p{L}+')) || ' ' AS word
     FROM samples s
     WHERE lang IS NOT NULL
     UNION ALL
@@ -28,7 +29,10 @@ profiles AS (
     SELECT lang, gram, n, ln((n + 1) / sum(n + 1) OVER (PARTITION BY lang)) AS weight
     FROM (
         SELECT lang, gram, coalesce(n, 0) AS n
-        FROM (SELECT gram, unnest((SELECT list(DISTINCT lang) FROM gram_counts)) AS lang FROM chosen_grams)
+        FROM (
+            SELECT gram, unnest((SELECT list(DISTINCT lang) FROM gram_counts)) AS lang
+            FROM chosen_grams
+        )
         LEFT JOIN gram_counts USING (lang, gram)
     )
 ),
@@ -37,7 +41,7 @@ word_scores AS (
     FROM word_grams JOIN profiles USING (gram)
     GROUP BY word, lang
 ),
-profile_verdicts AS (
+profile_answers AS (
     SELECT text, s.lang, sum(score)::BIGINT AS score, sum(n_grams)::BIGINT AS n_grams
     FROM padded_words JOIN word_scores s USING (word)
     WHERE text IS NOT NULL

@@ -23,9 +23,9 @@ from corpuslens.sources.tables import Tables
 NO_TOPIC = -1
 
 
-def fit_topic_model(corpus: WeightedPosts) -> LDAModel:
-    """The ten-topic model of a weighted corpus."""
-    return topics.fit_topics(topics.TopicCorpus.of(corpus.rows))
+def fit_topic_model(weighted: DataFrame) -> LDAModel:
+    """The ten-topic model of posts with TF-IDF ``features``."""
+    return topics.fit_topics(topics.TopicCorpus.of(weighted))
 
 
 def name_topics(model: LDAModel, posts: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def with_topic_features(model: LDAModel, rows: DataFrame) -> DataFrame:
 def topic_discovery(spark: SparkSession, folder: str) -> DataFrame:
     """Ten topics, each described by its ten heaviest buckets and the terms behind them."""
     corpus = weighted_corpus(Tables(spark, folder), ["terms"])
-    described = name_topics(fit_topic_model(corpus), corpus.rows).select("*", corpus.size)
+    described = name_topics(fit_topic_model(corpus.rows), corpus.rows).select("*", corpus.size)
     return described.limit(0) if corpus.rows.where(F.size("terms") > 0).isEmpty() else described
 
 
@@ -78,7 +78,7 @@ def topic_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Posts by dominant topic and three-way sentiment. Topic -1 holds posts that have none."""
     tables = Tables(spark, folder)
     corpus = WeightedPosts.of(labelled_posts(tables.posts, tables), ["sentiment"])
-    mixes = topics.topic_distribution(fit_topic_model(corpus), corpus.rows)
+    mixes = topics.topic_distribution(fit_topic_model(corpus.rows), corpus.rows)
     assigned = topics.dominant_topic(mixes).fillna(NO_TOPIC, ["topic"])
 
     keys = ["topic", "sentiment"]
@@ -95,7 +95,7 @@ def topic_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """The 40,010-wide vectors of TF-IDF and topic mix, as a row per used bucket and per topic."""
     corpus = weighted_corpus(Tables(spark, folder), SIGHTING)
-    rows = with_topic_features(fit_topic_model(corpus), corpus.rows)
+    rows = with_topic_features(fit_topic_model(corpus.rows), corpus.rows)
 
     def topic_entry(share: Column, topic: Column) -> Column:
         return F.struct((features.BUCKETS + topic).alias("index"), share.alias("value"))
@@ -109,4 +109,4 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def _corpus_mixes(spark: SparkSession, folder: str, keep: Sequence[ColumnOrName]) -> DataFrame:
     corpus = weighted_corpus(Tables(spark, folder), keep)
-    return topics.topic_distribution(fit_topic_model(corpus), corpus.rows)
+    return topics.topic_distribution(fit_topic_model(corpus.rows), corpus.rows)

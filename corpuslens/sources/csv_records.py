@@ -51,7 +51,7 @@ def parse_records(pieces: DataFrame, schema: str | StructType = POST_SCHEMA) ->
             for i, c in enumerate(columns)
         ]
 
-        def verdict(row: Column) -> Column:
+        def outcome(row: Column) -> Column:
             right_width = F.size(values) == len(columns)
             misfits = (
                 F.when(F.get(values, i).isNotNull() & row[name].isNull(), name)
@@ -60,7 +60,7 @@ def parse_records(pieces: DataFrame, schema: str | StructType = POST_SCHEMA) ->
             bad_column = F.when(right_width, F.coalesce(*misfits))
             return F.struct(row.alias("row"), right_width.alias("fits"), bad_column.alias("bad"))
 
-        return bind(F.struct(*typed), verdict)
+        return bind(F.struct(*typed), outcome)
 
     body = split_records(pieces).where(~F.col("is_header"))
     checked = evaluate_once(body, "checked", bind(csv_syntax.fields("record"), check))

@@ -15,7 +15,8 @@ from corpuslens.functions.columns import ColumnOrName, as_column
 
 # Every repetition is possessive: Java then matches in linear time and without recursion.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED_START = rf'(?:"{_QUOTED_TEXT}"?)?+'
+_FIELD = rf"{_QUOTED_START}(?:[^,\r\n]++|\r(?!\n))*+"
 _QUOTED_FIELD = rf'(?s)"({_QUOTED_TEXT})"?(.*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 
@@ -56,8 +57,8 @@ def fields(record: ColumnOrName) -> Column:
         value = F.when(field.startswith('"'), unquoted).otherwise(field)
         return F.when(~field.isin("", '"', '""'), value)
 
-    spelled = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
-    return F.transform(spelled, unquote)
+    after_comma = F.lit(f",({_QUOTED_START}[^,]*+)")
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), after_comma), unquote)
 
 
 def parse_value(value: ColumnOrName, data_type: str) -> Column:

@@ -7,12 +7,14 @@ to read or hold all of it.
 
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpuslens.execution import materialize
+from corpuslens.operators.joins import broadcast_if_few
 from corpuslens.sources import csv_syntax
 from corpuslens.sources.tables import SCHEMAS
 
@@ -43,6 +45,16 @@ def list_exports(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(pa.table({"uri": uris})).select(_file_id("uri"))
 
 
+def read_chosen_exports(spark: SparkSession, path: str, chosen: DataFrame) -> DataFrame:
+    """The pieces of one or more rows of ``list_exports``, skipping the other files' text."""
+    ids = chosen.select("file_id")
+    if not is_archive(path):
+        return file_pieces(spark, [literal_path(unquote(file.file_id)) for file in ids.collect()])
+    in_range = F.col("file_id").between(*ids.agg(F.min("file_id"), F.max("file_id")).first())
+    pieces = read_exports(spark, path).where(in_range)
+    return pieces.join(broadcast_if_few(ids), "file_id", "left_semi")
+
+
 def archive_pieces(archive: DataFrame) -> DataFrame:
     """The pieces of a ``(file_id, content)`` table."""
     return archive.select("file_id", F.lit(0).cast("bigint").alias("piece"), "content")
@@ -65,7 +77,7 @@ def file_pieces(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         size.alias("size"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
-        F.concat("value", F.lit("\n")).alias("text"),
+        F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("text"),
     )
     return pieces.unionByName(_cut_between_records(_gather_chunks(numbered)))
 

@@ -72,7 +72,7 @@ def start_classifier_monitor(
     """Keep the daily confusion counts of a saved model against the lexicon's labels.
 
     The first start copies the model into ``output``. Every restart uses that copy, so retraining
-    cannot mix the verdicts of two models in one count.
+    cannot mix the answers of two models in one count.
     """
     spark, own_copy = words.spark, _model_copy(output)
     if Snapshots(spark, own_copy).latest() is None:

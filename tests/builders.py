@@ -46,11 +46,11 @@ ODD_TEXTS = [
     "It is not very good… and pretty pretty superb",
     "I don’t bad; don't not good 'good' good's o'clock'good",
     "the Well-made café is naïve meh",
-    "the no break\x0bvertical\x0cfeed line",
+    "the no\u00a0break\x0bvertical\x0cfeed\u2028line",
     'the "quoted", back\\slash\r\nand a line\rbreak',
     "der Hund und die Katze the",
     "in a",
-    "Привет мир さかな the 𝐧𝐞𝐰𝐬 é",
+    "Привет мир さかな the 𝐧𝐞𝐰𝐬 e\u0301",
     "the #Tag #tag ##double #under_score9 # #é a#b",
     "the x incomprehensibilities see https://example.test/p1",
     "the " + " ".join(f"good{chr(97 + n % 23)}{chr(97 + n % 7)} bad the" for n in range(150)),

@@ -19,6 +19,8 @@ from corpuslens.catalog import JOBS
 from corpuslens.functions.vectors import class_score
 from corpuslens.operators import classify
 from corpuslens.operators.classify import Setting, TrainingSet
+from corpuslens.operators.splits import train_test_split
+from corpuslens.plans.classifiers import MODELS, Experiment
 from corpuslens.plans.corpus import labelled_posts
 from corpuslens.plans.features import WeightedPosts
 from corpuslens.plans.scoring import SentimentModel
@@ -160,6 +162,27 @@ def test_enhanced_models_are_compared_on_their_baselines_test_rows(spark, medium
     assert enhanced.auc > 0.7
 
 
+@pytest.mark.parametrize("collection", ["odd", "empty"])
+def test_all_four_models_are_compared_however_few_the_rows(spark, request, collection):
+    folder = request.getfixturevalue(collection)
+    models = JOBS["compare_models"](spark, folder).collect()
+    n_test = sum(row.n_test for row in JOBS["split_class_balance"](spark, folder).collect())
+    assert sorted(row.model for row in models) == sorted(MODELS)
+    assert {sum(row[cell] for cell in CELLS) for row in models} == {n_test}
+    assert {row.n_rows for row in models} == {len(plain.corpus(folder))}
+
+
+def test_features_can_be_kept_blind_to_the_test_side(spark, planted):
+    tables = Tables(spark, planted)
+    posts = train_test_split(labelled_posts(tables.posts, tables), "tweet_id")
+    other_terms = F.when(F.col("side") == "test", F.lit(["tram"])).otherwise(F.col("terms"))
+    before, after = (
+        Experiment(df, train_only=True).topic_model.topicsMatrix().toArray()
+        for df in (posts, posts.withColumn("terms", other_terms))
+    )
+    assert np.allclose(before, after)
+
+
 def test_the_listed_weights_minimise_the_penalised_loss(spark, planted):
     weights = sorted(JOBS["classifier_weights"](spark, planted).collect())
     tables = Tables(spark, planted)

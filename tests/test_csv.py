@@ -36,7 +36,7 @@ def expected_records(contents):
     return Counter(
         (file, index == 0, tuple(fields))
         for file, content in enumerate(contents)
-        for index, fields in enumerate(plain.csv_records(content.removeprefix("﻿")))
+        for index, fields in enumerate(plain.csv_records(content.removeprefix("\ufeff")))
     )
 
 
@@ -54,7 +54,8 @@ def tiny_pieces(spark, monkeypatch):
 
 def test_any_text_splits_as_a_character_by_character_reader_would(spark, tmp_path):
     contents = random_files(3000, 25)
-    path = builders.write_table(tmp_path / "a.parquet", "tweet_exports", builders.exports(*contents))
+    archive = builders.exports(*contents)
+    path = builders.write_table(tmp_path / "archive.parquet", "tweet_exports", archive)
     assert records_of(exports.read_exports(spark, path)) == expected_records(contents)
 
 
@@ -62,8 +63,8 @@ def test_any_text_splits_as_a_character_by_character_reader_would(spark, tmp_pat
 def test_large_files_are_cut_between_records(spark, tmp_path):
     contents = [
         *random_files(30, 900),
-        "﻿" + "a,b\n" * 40 + '"open',
-        "﻿" + "a,b\n" * 40 + '"open\n',
+        "\ufeff" + "a,b\n" * 40 + '"open',
+        "\ufeff" + "a,b\n" * 40 + '"open\n',
         "\n\r\n" * 40 + "late,header\n1,2\r",
         "h\n" + '"two\nlines"\n' * 100,
         'h\n"' + "never closed\n" * 100,
@@ -75,9 +76,18 @@ def test_large_files_are_cut_between_records(spark, tmp_path):
     assert two_line_records.agg(F.max(F.length("content"))).first()[0] < 40
 
 
+@pytest.mark.usefixtures("tiny_pieces")
+def test_a_byte_that_is_not_utf8_spoils_only_itself(spark, tmp_path):
+    content = b"h\ncaf\xe9\n" + b'"two\nlines"\n' * 30
+    (tmp_path / "0.csv").write_bytes(content)
+    expected = expected_records([content.decode(errors="replace")])
+    assert records_of(exports.read_exports(spark, str(tmp_path))) == expected
+
+
 def test_very_long_fields_do_not_exhaust_the_stack(spark, tmp_path):
     text = 'a "" , \r \n' * 100_000
-    folder = write_files(tmp_path, [builders.as_csv([builders.post(1, text)]), "h\n" + "," * 100_000])
+    long_field, many_fields = builders.as_csv([builders.post(1, text)]), "h\n" + "," * 100_000
+    folder = write_files(tmp_path, [long_field, many_fields])
     assert [row.tweet for row in csv_records.read_csv(spark, folder).collect()] == [text]
 
 

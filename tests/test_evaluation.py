@@ -43,7 +43,8 @@ def test_metrics_match_mllib(spark):
     ours = evaluation.with_metrics(evaluation.evaluate(df, "score")).first()
     area = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
     assert ours.auc == pytest.approx(area.evaluate(df))
-    for name, theirs in {"accuracy": "accuracy", "weighted_f1": "f1", "f1": "fMeasureByLabel"}.items():
+    their_names = {"accuracy": "accuracy", "weighted_f1": "f1", "f1": "fMeasureByLabel"}
+    for name, theirs in their_names.items():
         evaluator = MulticlassClassificationEvaluator(metricName=theirs, metricLabel=1.0)
         assert ours[name] == pytest.approx(evaluator.evaluate(df))
 

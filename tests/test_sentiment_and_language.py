@@ -50,7 +50,7 @@ def test_a_word_listed_twice_votes_once_and_ties_go_to_the_lowest_code(spark):
     assert {row.tweet: (row.lang, row.votes) for row in detected} == cases
 
 
-def test_the_built_in_lists_judge_ordinary_sentences(spark):
+def test_the_built_in_lists_handle_ordinary_sentences(spark):
     cases = {
         "What a wonderful speech that was": ("en", 1),
         "This is not a very honest answer and it was awful": ("en", 2),

@@ -72,7 +72,7 @@ def test_merges_can_stop_repeat_and_come_in_any_order(spark, odd, tmp_path, monk
 
 
 def test_each_file_is_counted_once_however_often_it_is_offered(spark, odd, tmp_path):
-    tables, folder = Tables(spark, odd), tmp_path / "csv"
+    tables, folder = Tables(spark, odd), tmp_path / "100% of the files"
     frequencies = incremental.DocumentFrequencies(tables, str(tmp_path / "frequencies"))
     frequencies.start(tables.posts)
     for number, _ in enumerate(deliveries(odd, folder)):

@@ -95,7 +95,9 @@ def test_the_monitor_keeps_its_model_and_equals_batch_scoring(spark, planted, tm
     model_path = str(tmp_path / "model")
     train_model(tables.posts, tables, model_path)
     scored = SentimentModel.load(spark, model_path).score(labelled_posts(tables.posts, tables))
-    cells = Counter((r["created_at"].date(), r["label"], r["prediction"]) for r in plain.rows(scored))
+    cells = Counter(
+        (row["created_at"].date(), row["label"], row["prediction"]) for row in plain.rows(scored)
+    )
 
     for number, (posts, moment) in enumerate(zip(shuffled_thirds(planted), MOMENTS)):
         deliver(inbox, number, posts)
@@ -120,11 +122,13 @@ def test_a_model_of_the_exports_beats_guessing_on_the_stream(spark, medium):
 
 def test_topics_resume_from_the_saved_model_and_take_up_a_new_theme(spark, empty, tmp_path):
     posts, tables, found = builders.planted_posts(300), Tables(spark, empty), {}
-    arrivals = [[p for p in posts if p["tweet_id"] % 3], [p for p in posts if not p["tweet_id"] % 3]]
+    two_themes = [post for post in posts if post["tweet_id"] % 3 != 0]
+    new_theme = [post for post in posts if post["tweet_id"] % 3 == 0]
+    arrivals = [two_themes, new_theme, [builders.post(1, None)]]
     for name, moments in {"steady": [None] * 3, "stopped": MOMENTS}.items():
         inbox, output = tmp_path / name / "inbox", str(tmp_path / name / "out")
         for number, moment in enumerate(moments):
-            deliver(inbox, number, [*arrivals, [builders.post(1, None)]][number])
+            deliver(inbox, number, arrivals[number])
             stream = post_stream(spark, str(inbox), 1)
             run(lambda: topics.start_topic_updates(stream, tables, output), moment)
         found[name] = plain.rows(topics.read_topics(spark, output))

@@ -27,8 +27,8 @@ def test_cleaning_leaves_no_gaps_and_trims_nothing(spark):
         " 42 cats ": " cats ",
         "I don't agree": "i dont agree",
         "well-made café": "wellmade caf",
-        "a b\x0b\x0c\r\nc": "ab c",
-        "Kelvin İstanbul": "elvin stanbul",
+        "a\u00a0b\x0b\x0c\r\nc": "ab c",
+        "\u212aelvin İstanbul": "elvin stanbul",
         "12345": "",
         "!! ??": " ",
         None: None,
@@ -37,7 +37,7 @@ def test_cleaning_leaves_no_gaps_and_trims_nothing(spark):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.text(st.sampled_from("aZ \t\n\x0b'’é1𝐧  ")), min_size=20))
+@given(st.lists(st.text(st.sampled_from("aZ \t\n\x0b'’é1𝐧\u00a0\u2028")), min_size=20))
 def test_cleaning_is_idempotent_and_tokens_follow_from_it(spark, texts):
     def views(column):
         cleaned = text.clean_text(column)

@@ -70,7 +70,8 @@ def test_word_topics_are_distributions_that_explain_the_corpus(spark, planted):
     documents = [post["words"] for post in plain.corpus(planted)]
     counts = Counter(word for words in documents for word in words)
     found = JOBS["count_topics"](spark, planted).collect()
-    assert sorted(row[:3] for row in found) == sorted((t, *e) for t in range(5) for e in counts.items())
+    expected = [(topic, word, n) for topic in range(5) for word, n in counts.items()]
+    assert sorted(row[:3] for row in found) == sorted(expected)
 
     topics = [{row.word: row.probability for row in found if row.topic == t} for t in range(5)]
     assert [sum(topic.values()) for topic in topics] == pytest.approx([1] * 5)
