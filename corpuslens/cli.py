@@ -27,6 +27,7 @@ SHOWN_ROWS = 100
 SESSION_DEFAULTS = {
     "spark.app.name": "corpuslens",
     "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (

@@ -10,16 +10,14 @@ from collections.abc import Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslens.execution import materialize
 from corpuslens.operators.joins import broadcast_if_few
-from corpuslens.sources import csv_syntax
+from corpuslens.sources.large_files import pieces_from_lines
 from corpuslens.sources.tables import SCHEMAS
 
 MAX_WHOLE_FILE_BYTES = 32 << 20
-LINES_PER_PIECE = 4096
 
 
 def is_archive(path: str) -> bool:
@@ -63,23 +61,13 @@ def archive_pieces(archive: DataFrame) -> DataFrame:
 def file_pieces(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The pieces of the CSV files that the given paths or globs name."""
     file_id = _file_id("_metadata.file_path")
-    size = F.col("_metadata.file_size")
-    is_large = size > MAX_WHOLE_FILE_BYTES
+    is_large = F.col("_metadata.file_size") > MAX_WHOLE_FILE_BYTES
 
     whole = spark.read.text(list(paths), wholetext=True)
     pieces = archive_pieces(whole.where(~is_large).select(file_id, F.col("value").alias("content")))
 
     lines = spark.read.text(list(paths), lineSep="\n").where(is_large)
-    if lines.isEmpty():
-        return pieces
-    numbered = lines.select(
-        file_id,
-        size.alias("size"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("text"),
-    )
-    return pieces.unionByName(_cut_between_records(_gather_chunks(numbered)))
+    return pieces if lines.isEmpty() else pieces.unionByName(pieces_from_lines(lines, file_id))
 
 
 def literal_path(path: str) -> str:
@@ -90,86 +78,3 @@ def literal_path(path: str) -> str:
 def _file_id(uri: str) -> Column:
     """One spelling for ``file:/a`` and ``file:///a``, both of which Spark uses."""
     return F.regexp_replace(uri, r"^(\w+):///", "$1:/").alias("file_id")
-
-
-def _concatenated(order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "")
-
-
-def _gather_chunks(lines: DataFrame) -> DataFrame:
-    """Join neighbouring lines into chunks, which can still start or end inside a quoted field."""
-    chunk = F.struct("block", F.expr(f"line div {LINES_PER_PIECE}").alias("part"))
-    grouped = lines.groupBy("file_id", "size", chunk.alias("chunk"))
-    return materialize(grouped.agg(_concatenated("line").alias("text")))
-
-
-def _cut_between_records(chunks: DataFrame) -> DataFrame:
-    """Hand the lines that finish an earlier chunk's record back to the piece where it began."""
-    text = F.col("text")
-    continued = F.concat(F.lit('"'), text)
-    record_end = csv_syntax.whole_records(continued, first_only=True)
-
-    # Every chunk is read both ways, as starting outside and inside quotes, without waiting for
-    # its neighbours. Only these few flags per chunk then pass through a window over the file.
-    flags = chunks.select(
-        "file_id",
-        "chunk",
-        "size",
-        F.octet_length(text).alias("bytes"),
-        (csv_syntax.whole_records(text) != text).alias("opens"),
-        (csv_syntax.whole_records(continued) != continued).alias("stays_open"),
-        (record_end != "").alias("ends_record"),
-        csv_syntax.first_record(text).isNotNull().alias("has_text"),
-    )
-    placed = chunks.join(_place_chunks(flags), ["file_id", "chunk"])
-
-    owed = F.when(~F.col("starts_open"), 0).when(F.col("ends_record"), F.length(record_end) - 1)
-    kept = F.left(text, F.length(text) - F.col("gained_line_end").cast("int"))
-    owed_to = F.col("piece") - F.col("starts_piece").cast("int")
-    fragments = F.array(
-        F.struct(owed_to.alias("piece"), F.left(text, "owed").alias("text")),
-        F.struct("piece", F.substr(text, F.col("owed") + 1).alias("text")),
-    )
-    return (
-        placed.withColumns({"owed": owed.otherwise(F.length(text)), "text": kept})
-        .select("file_id", "chunk", F.inline(fragments))
-        .where(text != "")
-        .groupBy("file_id", "piece")
-        .agg(_concatenated("chunk").alias("content"))
-    )
-
-
-def _place_chunks(flags: DataFrame) -> DataFrame:
-    """Work out which chunks start inside quotes, and which piece each one starts or continues."""
-    in_order = Window.partitionBy("file_id").orderBy("chunk")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-
-    # A chunk keeps the state it starts in, flips it, or ends in the same state either way. The
-    # state after a chunk is that of the last such settling chunk, changed by the flips since.
-    opens, stays_open = F.col("opens"), F.col("stays_open")
-    flips = F.count_if(opens & ~stays_open).over(so_far)
-    settled = F.when(opens == stays_open, opens.cast("int") + F.col("flips"))
-    last_settled = F.coalesce(F.last(settled, ignorenulls=True).over(so_far), F.lit(0))
-
-    # The header has to be in piece 0, however many empty lines come before it.
-    after_header = F.count_if("has_text").over(so_far) > F.col("has_text").cast("int")
-
-    # Every line was given a line feed. The file's size tells whether its last line had one,
-    # allowing for the three bytes of a byte order mark, which the line reader drops.
-    is_last = F.lead("chunk").over(in_order).isNull()
-    surplus = F.sum("bytes").over(so_far) - F.col("size")
-    return (
-        flags.withColumn("flips", flips)
-        .withColumn("ends_open", (last_settled + F.col("flips")) % 2 == 1)
-        .withColumn("starts_open", F.lag("ends_open", 1, False).over(in_order))
-        .withColumn("starts_piece", after_header & (~F.col("starts_open") | F.col("ends_record")))
-        .select(
-            "file_id",
-            "chunk",
-            "starts_open",
-            "starts_piece",
-            "ends_record",
-            F.count_if("starts_piece").over(so_far).alias("piece"),
-            (is_last & surplus.isin(1, -2)).alias("gained_line_end"),
-        )
-    )

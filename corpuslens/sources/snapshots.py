@@ -48,10 +48,18 @@ class Snapshots:
                 listed = snapshot.version
                 yield snapshot
 
+    def get(self, version: int) -> Snapshot | None:
+        """One version, found without going through the very many that a stream leaves."""
+        markers = self._files.globStatus(self._as_path(f"{self._prefix(version)}*/{_MARKER}"))
+        names = [marker.getPath().getParent().getName() for marker in markers or []]
+        return Snapshot(version, f"{self.path}/{max(names)}") if names else None
+
     def latest(self, before: int | None = None) -> Snapshot | None:
         """The newest snapshot, or the newest one older than version ``before``."""
-        eligible = (s for s in self.newest_first() if before is None or s.version < before)
-        return next(eligible, None)
+        if before is None:
+            return next(self.newest_first(), None)
+        older = (snapshot for snapshot in self.newest_first() if snapshot.version < before)
+        return self.get(before - 1) or next(older, None)
 
     def current(self) -> Snapshot:
         """The newest snapshot, which must exist."""
@@ -60,11 +68,6 @@ class Snapshots:
             raise FileNotFoundError(f"nothing has been published under {self.path}")
         return snapshot
 
-    def has_reached(self, version: int) -> bool:
-        """Whether this version or a later one has been published."""
-        newest = self.latest()
-        return newest is not None and newest.version >= version
-
     def holds(self, snapshot: Snapshot, part: str) -> bool:
         return self._files.exists(self._as_path(f"{snapshot.folder}/{part}"))
 
@@ -74,7 +77,7 @@ class Snapshots:
         if version is None:
             previous = self.latest()
             version = 0 if previous is None else previous.version + 1
-        folder = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+        folder = self._prefix(version) + uuid.uuid4().hex[:12]
         yield folder
         self._files.create(self._as_path(f"{folder}/{_MARKER}"), False).close()
         log.info("published %s", folder)
@@ -103,3 +106,6 @@ class Snapshots:
         if not snapshots:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*(f"{s.folder}/{part}" for s in snapshots))
+
+    def _prefix(self, version: int) -> str:
+        return f"{self.path}/v{version:08d}-"

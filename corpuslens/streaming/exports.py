@@ -27,7 +27,7 @@ def start_labelling(
 
     def publish(batch: DataFrame, number: int) -> None:
         pieces = batch_pieces(batch)
-        if pieces is None or stored.has_reached(number):
+        if pieces is None or stored.get(number):
             return
         with cached(parse_records(pieces)) as parsed:
             labelled = labelled_posts(good_rows(parsed), words).select(

@@ -5,6 +5,7 @@ prior for the next, so old posts are never read again. Hashed features keep the
 while new words appear, and the TF-IDF weights follow the document counts so far.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from corpuslens.execution import cached, scratch_path, spread
 from corpuslens.operators.features import BUCKETS, fit_idf, hashed_tf, name_buckets
 from corpuslens.operators.ordering import top_rows
+from corpuslens.operators.splits import SEED
 from corpuslens.operators.terms import term_counts
 from corpuslens.operators.topic_updates import expected_counts, random_topics, sparse_documents
 from corpuslens.operators.topics import FEATURES_PER_TOPIC, ITERATIONS, TOPICS
@@ -27,8 +29,8 @@ from corpuslens.sources.tables import Tables
 from corpuslens.sources.word_lists import WordLists
 from corpuslens.streaming.runner import post_stream, results, start
 
-# Passes over a batch once there are topics to start from; finding the first ones takes longer.
-UPDATE_PASSES = 3
+# A batch gets passes in proportion to its share of all posts so far, but at least this many.
+MIN_PASSES = 3
 
 _MODEL_SCHEMA = "bucket int, df bigint, counts array<double>, n_rows bigint, n_batches int"
 _TERMS_SCHEMA = "term string, n bigint"
@@ -71,11 +73,12 @@ class TopicState:
         idf = Vectors.dense(np.log((n_rows + 1) / (df + 1)))
         weighting = ElementwiseProduct(scalingVec=idf, inputCol="tf", outputCol="features")
 
-        known, is_first = retention * self.counts, not self.counts.any()
-        topics = random_topics(TOPICS, BUCKETS) if is_first else _PRIOR + self.counts
+        # Noise in the starting point lets topics that have seen little so far find their own theme.
+        topics = self.counts + random_topics(TOPICS, BUCKETS, SEED + self.n_batches)
+        passes = max(MIN_PASSES, math.ceil(ITERATIONS * frequencies.numDocs / n_rows))
         with cached(sparse_documents(weighting.transform(hashed))) as documents:
-            for _ in range(ITERATIONS if is_first else UPDATE_PASSES):
-                counts = known + expected_counts(documents, topics)
+            for _ in range(passes):
+                counts = retention * self.counts + expected_counts(documents, topics)
                 topics = _PRIOR + counts
         return TopicState(counts, df, n_rows, self.n_batches + 1)
 
@@ -91,13 +94,13 @@ def start_topic_updates(
     stored = results(words.spark, output)
 
     def publish(batch: DataFrame, number: int) -> None:
-        if stored.has_reached(number):
+        if stored.get(number):
             return
         corpus = with_terms(english_posts(spread(batch), words), words).select("terms")
         with cached(hashed_tf(corpus)) as hashed:
             if hashed.count() == 0:
                 return
-            state = TopicState.from_frame(stored.read_latest(_MODEL_SCHEMA))
+            state = TopicState.from_frame(stored.read_latest(_MODEL_SCHEMA, before=number))
             state = state.updated(hashed, retention)
             stored.publish(number, rows=state.to_frame(words.spark), terms=term_counts(hashed))
         report("topic model", {"batches": state.n_batches, "rows": state.n_rows})

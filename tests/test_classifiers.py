@@ -123,21 +123,22 @@ def test_the_baseline_metrics_are_those_of_its_predictions(spark, request, colle
             assert side.accuracy > max(side.tp + side.fn, side.fp + side.tn) / len(own)
 
 
-def test_the_tuned_model_is_the_best_setting_and_its_curve_has_its_area(spark, medium):
-    by_setting = defaultdict(list)
-    for row in JOBS["cross_validation_scores"](spark, medium).collect():
+@pytest.mark.parametrize("collection", ["medium", "planted"])
+def test_the_tuned_model_is_the_best_setting_and_its_curve_has_its_area(spark, request, collection):
+    folder, by_setting = request.getfixturevalue(collection), defaultdict(list)
+    for row in JOBS["cross_validation_scores"](spark, folder).collect():
         by_setting[row[:3]].append(row.accuracy)
     assert {setting: len(found) for setting, found in by_setting.items()} == dict.fromkeys(
         classify.GRID, 10
     )
 
-    tuned = JOBS["tuned_classifier"](spark, medium).first()
+    tuned = JOBS["tuned_classifier"](spark, folder).first()
     best = max(sorted(by_setting), key=lambda setting: mean(by_setting[setting]))
     assert (tuned.penalty, tuned.l1_mix, tuned.max_iter) == best
     assert tuned.cv_accuracy == pytest.approx(mean(by_setting[best]))
     assert tuned.auc > 0.75
 
-    curve = sorted(JOBS["tuned_roc_curve"](spark, medium).collect())
+    curve = sorted(JOBS["tuned_roc_curve"](spark, folder).collect())
     area = np.trapezoid([0, *(p.tpr for p in curve)], [0, *(p.fpr for p in curve)])
     assert area == pytest.approx(tuned.auc)
     assert (curve[-1].tp, curve[-1].fp) == (tuned.tp + tuned.fn, tuned.fp + tuned.tn)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from corpuslens.catalog import JOBS
 from corpuslens.plans import ingest
-from corpuslens.sources import csv_records, csv_syntax, exports
+from corpuslens.sources import csv_records, csv_syntax, exports, large_files
 from tests import builders, plain
 
 
@@ -44,7 +44,7 @@ def expected_records(contents):
 def tiny_pieces(spark, monkeypatch):
     """Treat files of over 100 bytes as large, and read them in splits and pieces of a few lines."""
     monkeypatch.setattr(exports, "MAX_WHOLE_FILE_BYTES", 100)
-    monkeypatch.setattr(exports, "LINES_PER_PIECE", 3)
+    monkeypatch.setattr(large_files, "LINES_PER_PIECE", 3)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
     spark.conf.set("spark.sql.files.openCostInBytes", "0")
     yield

@@ -121,11 +121,12 @@ def test_a_model_of_the_exports_beats_guessing_on_the_stream(spark, medium):
 
 
 def test_topics_resume_from_the_saved_model_and_take_up_a_new_theme(spark, empty, tmp_path):
-    posts, tables, found = builders.planted_posts(300), Tables(spark, empty), {}
+    # Each theme has to outweigh a topic's prior, which is spread over 40,000 buckets.
+    posts, tables, found = builders.planted_posts(3000), Tables(spark, empty), {}
     two_themes = [post for post in posts if post["tweet_id"] % 3 != 0]
     new_theme = [post for post in posts if post["tweet_id"] % 3 == 0]
-    arrivals = [two_themes, new_theme, [builders.post(1, None)]]
-    for name, moments in {"steady": [None] * 3, "stopped": MOMENTS}.items():
+    arrivals = [two_themes[:2], two_themes[2:], [builders.post(1, None)], new_theme]
+    for name, moments in {"steady": [None] * 4, "stopped": [*MOMENTS, None]}.items():
         inbox, output = tmp_path / name / "inbox", str(tmp_path / name / "out")
         for number, moment in enumerate(moments):
             deliver(inbox, number, arrivals[number])
@@ -134,9 +135,10 @@ def test_topics_resume_from_the_saved_model_and_take_up_a_new_theme(spark, empty
         found[name] = plain.rows(topics.read_topics(spark, output))
 
     plain.assert_same_rows(found["stopped"], found["steady"], tolerance=1e-6)
-    assert {(row["n_rows"], row["n_batches"]) for row in found["steady"]} == {(300, 2)}
+    assert {(row["n_rows"], row["n_batches"]) for row in found["steady"]} == {(3000, 3)}
+    leaders = defaultdict(set)
+    for row in found["steady"]:
+        if row["rank"] <= 8:
+            leaders[row["topic"]].add(row["term"])
     for theme in builders.THEMES:
-        held = defaultdict(float)
-        for row in found["steady"]:
-            held[row["topic"]] += row["weight"] * (row["term"] in theme)
-        assert max(held.values()) > 0.01
+        assert set(theme) in leaders.values()
