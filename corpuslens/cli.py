@@ -153,7 +153,7 @@ def _columns(spark: SparkSession, arguments: Arguments) -> None:
 def _corpus(spark: SparkSession, arguments: Arguments) -> None:
     """Store the labelled and cleaned English corpus of a collection."""
     tables = Tables(spark, arguments.tables)
-    corpus.write_labelled_corpus(tables.posts, tables, arguments.output)
+    corpus.write_labelled_corpus(tables.read("tweets"), tables, arguments.output)
 
 
 @_command("train", "tables model")

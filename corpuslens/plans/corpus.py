@@ -7,7 +7,7 @@ not with people. Neutral joins negative: label 1 means "not positive".
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslens.execution import scratch_path
+from corpuslens.execution import scratch_path, spread
 from corpuslens.functions.columns import ColumnOrName
 from corpuslens.functions.labels import binary_label, merge_neutral, sentiment_class
 from corpuslens.functions.text import clean_text, clean_tokens
@@ -69,8 +69,8 @@ def labelled_posts(posts: DataFrame, words: WordLists) -> DataFrame:
 
 
 def write_labelled_corpus(posts: DataFrame, words: WordLists, output: str) -> DataFrame:
-    """Store the labelled corpus under ``output``, in place of an earlier one, and return it."""
-    corpus = labelled_posts(posts, words).select(
+    """Store the corpus of a table of posts under ``output``, replacing any earlier one."""
+    corpus = labelled_posts(spread(posts), words).select(
         *SIGHTING,
         F.col("merged").alias("sentiment"),
         "label",
@@ -89,4 +89,5 @@ def write_labelled_corpus(posts: DataFrame, words: WordLists, output: str) -> Da
 def labelled_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the raw posts into the stored English corpus, with labels, cleaned text and terms."""
     tables = Tables(spark, folder)
-    return write_labelled_corpus(tables.posts, tables, scratch_path(spark, "labelled-corpus"))
+    output = scratch_path(spark, "labelled-corpus")
+    return write_labelled_corpus(tables.read("tweets"), tables, output)

@@ -6,7 +6,7 @@ from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from corpuslens.sources.exports import archive_pieces, file_pieces, is_archive, literal_path
 from corpuslens.sources.snapshots import Snapshots
@@ -32,8 +32,8 @@ def export_stream(
     """The CSV files that arrive in a folder or an archive table; see ``batch_pieces``."""
     if is_archive(path):
         return _parquet_stream(spark, path, SCHEMAS["tweet_exports"], files_per_batch)
-    listing = spark.readStream.format("binaryFile").schema(_FILE_LISTING_SCHEMA)
-    return listing.option("maxFilesPerTrigger", files_per_batch).load(str(path)).select("path")
+    reader = _file_reader(spark, _FILE_LISTING_SCHEMA, files_per_batch)
+    return reader.format("binaryFile").load(str(path)).select("path")
 
 
 def batch_pieces(batch: DataFrame) -> DataFrame | None:
@@ -71,10 +71,16 @@ def start(
     )
 
 
+def _file_reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    # By default Spark skips a file that was written over a week before the newest one it has seen.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options)
+
+
 def _parquet_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
     # A file source takes a folder or a glob, so the path becomes a glob with one alternative.
     parent, slash, name = literal_path(str(path).rstrip("/")).rpartition("/")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = _file_reader(spark, schema, files_per_batch)
     stream = reader.parquet(f"{parent if slash else '.'}/{{{name}}}")
 
     uri = F.col("_metadata.file_path")

@@ -1,6 +1,8 @@
 """Streams give the batch result, whatever the order of arrival and wherever they are stopped."""
 
+import os
 import random
+import time
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -82,6 +84,18 @@ def test_arriving_csv_files_are_labelled_exactly_once(spark, odd, tmp_path):
     assert len(exports.read_quarantine(spark, output).collect()) == 9
 
 
+def test_a_file_that_was_written_long_ago_still_counts_when_it_arrives(spark, empty, tmp_path):
+    inbox, output, tables = tmp_path / "inbox", str(tmp_path / "out"), Tables(spark, empty)
+    inbox.mkdir()
+    for age_in_days in (0, 400):
+        path = inbox / f"{age_in_days}.csv"
+        path.write_text(builders.as_csv([builders.post(age_in_days, "the good")]))
+        written = time.time() - age_in_days * 86_400
+        os.utime(path, (written, written))
+        run(lambda: exports.start_labelling(export_stream(spark, str(inbox)), tables, output))
+    assert exports.read_labelled(spark, output).count() == 2
+
+
 def test_parquet_files_that_spark_would_read_twice_are_refused(spark, empty, tmp_path):
     for name in ("[1]", "[2]"):
         deliver(tmp_path / "inbox", name, [builders.post(1, "the good")])
