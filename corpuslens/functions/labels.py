@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from corpuslens.functions.columns import ColumnOrName, as_column
 
+# The sentiment class codes.
 NEUTRAL = 0
 POSITIVE = 1
 NEGATIVE = 2

@@ -13,8 +13,8 @@ from corpuslens.functions.columns import ColumnOrName, as_column, bind
 
 LONGEST_GRAM = 3
 
-# The letters are spelled out because Java then tests a bit set. With ranges such as a-z the same
-# pattern ran thirty times slower once several task threads used it together.
+# What cleaning deletes: [^a-zA-Z\s], all but ASCII letters and white space. Written with ranges it
+# ran thirty times slower on several task threads; spelled out, Java tests a bit set.
 _NOT_LETTER_OR_SPACE = rf"[^{string.ascii_letters} \t\n\x0B\f\r]+"
 
 

@@ -11,6 +11,7 @@ from corpuslens.functions.columns import ColumnOrName
 from corpuslens.functions.vectors import sized, vector_indices
 from corpuslens.operators.terms import inverse_document_frequency, term_counts
 
+# The width of hashed vectors.
 BUCKETS = 40_000
 MAX_DICTIONARY_TERMS = 1 << 21
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The standard division: seed 42, 70% for training, ten validation folds.
 SEED = 42
 TRAIN_SHARE = 0.7
 FOLDS = 10

@@ -13,6 +13,7 @@ from corpuslens.operators.language import ENGLISH
 from corpuslens.operators.lookup import Finder, with_lookup
 from corpuslens.operators.ordering import running_sums, top_rows
 
+# How many terms a dictionary, a word cloud and a document's keywords hold.
 VOCABULARY_SIZE = 262_144
 WORD_CLOUD_TERMS = 500
 KEYWORDS = 10

@@ -15,6 +15,7 @@ from corpuslens.operators.features import BUCKETS, blank_vectors, vector_width
 from corpuslens.operators.ordering import top_rows
 from corpuslens.operators.splits import SEED
 
+# The standard topic model, and how much of each topic is shown.
 TOPICS = 10
 ITERATIONS = 10
 FEATURES_PER_TOPIC = 10

@@ -47,6 +47,7 @@ def read_chosen_exports(spark: SparkSession, path: str, chosen: DataFrame) -> Da
     """The pieces of one or more rows of ``list_exports``, skipping the other files' text."""
     ids = chosen.select("file_id")
     if not is_archive(path):
+        # These are only names, and fewer than Spark holds locally to plan any scan of the folder.
         return file_pieces(spark, [literal_path(unquote(file.file_id)) for file in ids.collect()])
     in_range = F.col("file_id").between(*ids.agg(F.min("file_id"), F.max("file_id")).first())
     pieces = read_exports(spark, path).where(in_range)

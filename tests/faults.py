@@ -1,8 +1,10 @@
-"""Stopping a job at the worst moments, to see that it recovers."""
+"""Failures to inject into a job, to see that it recovers."""
 
 from contextlib import contextmanager
 from unittest import mock
 
+from pyspark.sql import SparkSession
+
 from corpuslens.sources.snapshots import Snapshots
 
 
@@ -27,3 +29,12 @@ def stopping(moment: str, path_ending: str = ""):
 
     with mock.patch.object(Snapshots, "publishing", interrupted):
         yield
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks, as the loss of every executor would."""
+    context = spark.sparkContext
+    environment = context._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(context._jsc.getPersistentRDDs().keySet()):
+        environment.blockManager().removeRdd(rdd_id)
