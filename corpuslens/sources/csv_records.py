@@ -114,11 +114,15 @@ def infer_columns(pieces: DataFrame) -> DataFrame:
 
 
 def inferred_schema(pieces: DataFrame) -> StructType:
-    """``infer_columns`` as a schema for ``parse_records``. Unnamed columns are numbered."""
-    schema = StructType()
-    for column in infer_columns(pieces).orderBy("position").collect():
-        name = column.column_name or f"column_{column.position}"
-        schema.add(name, StructType.fromDDL(column.data_type))
+    """``infer_columns`` as a schema. Columns with no name, or a repeated one, are numbered."""
+    schema, taken = StructType(), {""}
+    for position, name, data_type, _ in infer_columns(pieces).orderBy("position").collect():
+        if (name or "").lower() in taken:
+            name = f"{name or 'column'}_{position}"
+        taken.add(name.lower())
+        schema.add(name, StructType.fromDDL(data_type))
+    if not schema:
+        raise ValueError("cannot infer a schema: no file has a header")
     return schema
 
 

@@ -5,7 +5,6 @@ Both come out as *pieces*, ``(file_id, piece, content)``: stretches of whole rec
 to read or hold all of it.
 """
 
-import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -14,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslens.operators.joins import broadcast_if_few
+from corpuslens.sources.files import literal_path
 from corpuslens.sources.large_files import pieces_from_lines
 from corpuslens.sources.tables import SCHEMAS
 
@@ -71,11 +71,6 @@ def file_pieces(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return pieces if lines.isEmpty() else pieces.unionByName(pieces_from_lines(lines, file_id))
 
 
-def literal_path(path: str) -> str:
-    """Escape the characters that Spark's readers would take for a glob."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 def _file_id(uri: str) -> Column:
     """One spelling for ``file:/a`` and ``file:///a``, both of which Spark uses."""
     return F.regexp_replace(uri, r"^(\w+):///", "$1:/").alias("file_id")

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from corpuslens.reporting import log
+from corpuslens.sources.files import FileSystem
 
 ROWS = "rows"
 
@@ -32,27 +33,15 @@ class Snapshots:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        context = spark.sparkContext
-        self._as_path = context._jvm.org.apache.hadoop.fs.Path
-        self._files = self._as_path(self.path).getFileSystem(context._jsc.hadoopConfiguration())
+        self._files = FileSystem(spark, self.path)
 
     def newest_first(self) -> Iterator[Snapshot]:
         """The published snapshots. A version that was published twice is listed once."""
-        root = self._as_path(self.path)
-        entries = self._files.listStatus(root) if self._files.exists(root) else []
-        names = filter(None, (_FOLDER_NAME.fullmatch(e.getPath().getName()) for e in entries))
-        attempts = [Snapshot(int(name[1]), f"{self.path}/{name[0]}") for name in names]
-        listed = None
-        for snapshot in sorted(attempts, reverse=True):
-            if snapshot.version != listed and self.holds(snapshot, _MARKER):
-                listed = snapshot.version
-                yield snapshot
+        return self._published("v")
 
     def get(self, version: int) -> Snapshot | None:
         """One version, found without going through the very many that a stream leaves."""
-        markers = self._files.globStatus(self._as_path(f"{self._prefix(version)}*/{_MARKER}"))
-        names = [marker.getPath().getParent().getName() for marker in markers or []]
-        return Snapshot(version, f"{self.path}/{max(names)}") if names else None
+        return next(self._published(_prefix(version)), None)
 
     def latest(self, before: int | None = None) -> Snapshot | None:
         """The newest snapshot, or the newest one older than version ``before``."""
@@ -69,7 +58,7 @@ class Snapshots:
         return snapshot
 
     def holds(self, snapshot: Snapshot, part: str) -> bool:
-        return self._files.exists(self._as_path(f"{snapshot.folder}/{part}"))
+        return self._files.exists(f"{snapshot.folder}/{part}")
 
     @contextmanager
     def publishing(self, version: int | None = None) -> Iterator[str]:
@@ -77,9 +66,9 @@ class Snapshots:
         if version is None:
             previous = self.latest()
             version = 0 if previous is None else previous.version + 1
-        folder = self._prefix(version) + uuid.uuid4().hex[:12]
+        folder = f"{self.path}/{_prefix(version)}{uuid.uuid4().hex[:12]}"
         yield folder
-        self._files.create(self._as_path(f"{folder}/{_MARKER}"), False).close()
+        self._files.create(f"{folder}/{_MARKER}")
         log.info("published %s", folder)
 
     def publish(self, version: int | None = None, **parts: DataFrame) -> None:
@@ -107,5 +96,15 @@ class Snapshots:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*(f"{s.folder}/{part}" for s in snapshots))
 
-    def _prefix(self, version: int) -> str:
-        return f"{self.path}/v{version:08d}-"
+    def _published(self, prefix: str) -> Iterator[Snapshot]:
+        names = filter(None, map(_FOLDER_NAME.fullmatch, self._files.names(self.path, prefix)))
+        attempts = [Snapshot(int(name[1]), f"{self.path}/{name[0]}") for name in names]
+        listed = None
+        for snapshot in sorted(attempts, reverse=True):
+            if snapshot.version != listed and self.holds(snapshot, _MARKER):
+                listed = snapshot.version
+                yield snapshot
+
+
+def _prefix(version: int) -> str:
+    return f"v{version:08d}-"

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from corpuslens.sources.exports import archive_pieces, file_pieces, is_archive, literal_path
+from corpuslens.sources.exports import archive_pieces, file_pieces, is_archive
+from corpuslens.sources.files import FileSystem, literal_path
 from corpuslens.sources.snapshots import Snapshots
 from corpuslens.sources.tables import POST_SCHEMA, SCHEMAS
 
@@ -78,10 +79,12 @@ def _file_reader(spark: SparkSession, schema: str, files_per_batch: int) -> Data
 
 
 def _parquet_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
-    # A file source takes a folder or a glob, so the path becomes a glob with one alternative.
-    parent, slash, name = literal_path(str(path).rstrip("/")).rpartition("/")
-    reader = _file_reader(spark, schema, files_per_batch)
-    stream = reader.parquet(f"{parent if slash else '.'}/{{{name}}}")
+    source = str(path)
+    if FileSystem(spark, source).is_file(source):
+        # A file source takes a folder or a glob, so a file becomes a glob with one alternative.
+        parent, slash, name = literal_path(source).rpartition("/")
+        source = f"{parent}{slash}{{{name}}}"
+    stream = _file_reader(spark, schema, files_per_batch).parquet(source)
 
     uri = F.col("_metadata.file_path")
     has_glob = reduce(or_, map(uri.contains, _GLOB_IN_URI))

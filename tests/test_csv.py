@@ -158,3 +158,10 @@ def test_files_without_a_schema_get_the_narrowest_types(spark, tmp_path):
         ("never", "string"),
     ]
     assert sorted(row["body.text"] for row in loaded.collect()) == ["7", "one\ntwo"]
+
+
+def test_inference_numbers_repeated_names_and_needs_a_header(spark, tmp_path):
+    loaded = csv_records.read_csv(spark, write_files(tmp_path / "a", ["n,N\n1,x"]), None)
+    assert plain.rows(loaded) == [{"n": 1, "N_2": "x"}]
+    with pytest.raises(ValueError, match="header"):
+        csv_records.read_csv(spark, write_files(tmp_path / "b", ["\n"]), None)

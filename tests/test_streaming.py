@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from corpuslens.plans.corpus import labelled_posts
 from corpuslens.plans.scoring import SentimentModel, train_model
@@ -96,6 +96,26 @@ def test_a_file_that_was_written_long_ago_still_counts_when_it_arrives(spark, em
     assert exports.read_labelled(spark, output).count() == 2
 
 
+def test_with_an_interval_a_query_keeps_watching(spark, empty, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "out")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        post_stream(spark, str(inbox))
+
+    inbox.mkdir()
+    stream = post_stream(spark, str(inbox))
+    query = counts.start_hourly_sentiment(stream, Tables(spark, empty), output, "100 milliseconds")
+    try:
+        for number in (1, 2):
+            deliver(tmp_path, number, [builders.post(0, "the good")])
+            (tmp_path / f"{number}.parquet").rename(inbox / f"{number}.parquet")
+            # The first wait can end on a look at the folder that began before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert counts.read_hourly_sentiment(spark, output).first().n_rows == number
+    finally:
+        query.stop()
+
+
 def test_parquet_files_that_spark_would_read_twice_are_refused(spark, empty, tmp_path):
     for name in ("[1]", "[2]"):
         deliver(tmp_path / "inbox", name, [builders.post(1, "the good")])
