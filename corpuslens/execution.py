@@ -95,13 +95,14 @@ def stable_layout(df: DataFrame, partitions: int) -> DataFrame:
     columns = df.columns
     last_copy = F.col("_copies") - 1
     hands = F.sequence(F.lit(0), F.least(last_copy, F.lit(partitions - 1)))
+    first_partition = F.pmod("_hash", F.lit(partitions))
     return materialize(
         df.groupBy(*columns)
         .agg(F.count("*").alias("_copies"))
+        .withColumn("_hash", F.xxhash64(*columns))
         .withColumn("_hand", F.explode(hands))
-        .withColumn("_place", F.xxhash64(*columns, "_hand"))
-        .repartition(partitions, "_place")
-        .sortWithinPartitions("_place", *columns)
+        .repartitionById(partitions, (first_partition + F.col("_hand")).cast("int"))
+        .sortWithinPartitions("_hash", *columns)
         .withColumn("_copy", F.explode(F.sequence("_hand", last_copy, F.lit(partitions))))
         .select(*columns)
     )
