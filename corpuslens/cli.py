@@ -130,6 +130,12 @@ def _study(spark: SparkSession, arguments: Arguments) -> None:
     )
 
 
+@_command("init", "csv output", "tables")
+def _init(spark: SparkSession, arguments: Arguments) -> None:
+    """Start a new collection from CSV exports, to run jobs on."""
+    ingest.create_collection(arguments.csv, _words(spark, arguments), arguments.output)
+
+
 @_command("ingest", "csv output")
 def _ingest(spark: SparkSession, arguments: Arguments) -> None:
     """Load CSV exports into a typed table and put bad records in quarantine."""

@@ -17,6 +17,7 @@ from corpuslens.sources.csv_records import (
 from corpuslens.sources.exports import list_exports, read_exports
 from corpuslens.sources.snapshots import Snapshots
 from corpuslens.sources.tables import Tables
+from corpuslens.sources.word_lists import WordLists
 
 QUARANTINE = "quarantine"
 
@@ -30,6 +31,22 @@ def ingest_exports(spark: SparkSession, exports_path: str, output: str) -> Snaps
     return stored
 
 
+def create_collection(exports_path: str, words: WordLists, folder: str) -> Tables:
+    """Start a collection in a new ``folder``: the exports as ``tweets``, beside the word lists."""
+    parsed = materialize(parse_records(read_exports(words.spark, exports_path)))
+    contents = {
+        "tweets": good_rows(parsed),
+        QUARANTINE: bad_records(parsed),
+        "sentiment_lexicon": words.lexicon,
+        "sentiment_modifiers": words.modifiers,
+        "stop_words": words.stop_words,
+    }
+    collection = Tables(words.spark, folder)
+    for name, rows in contents.items():
+        rows.write.parquet(collection.path(name))
+    return collection
+
+
 def audit_exports(spark: SparkSession, exports_path: str) -> DataFrame:
     """Per file: its records, those that fail and why, those that load and the complete ones."""
     parsed = parse_records(read_exports(spark, exports_path)).select("file_id", "reason", "row.*")

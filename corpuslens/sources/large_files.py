@@ -24,7 +24,8 @@ def pieces_from_lines(lines: DataFrame, file_id: Column) -> DataFrame:
         F.monotonically_increasing_id().alias("line"),
         F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("text"),
     )
-    return _cut_between_records(_gather_chunks(numbered))
+    # Pieces are looked at several times, to size tasks and infer types, but are cut only once.
+    return materialize(_cut_between_records(_gather_chunks(numbered)))
 
 
 def _gather_chunks(lines: DataFrame) -> DataFrame:

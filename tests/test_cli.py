@@ -1,6 +1,7 @@
 """The command line, end to end."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from corpuslens.catalog import JOBS
 from corpuslens.cli import main
@@ -63,6 +64,13 @@ def test_a_study_needs_nothing_but_a_csv_with_a_tweet_column(spark, tmp_path):
     assert stored.read("topics").count() == 100
 
 
+def test_a_new_collection_can_be_analysed_but_not_overwritten(spark, command):
+    collection = command("init", "csv output")
+    assert JOBS["labelled_corpus"](spark, collection).count() == 30
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        command("init", "csv output")
+
+
 def test_storing_commands_publish_their_tables(spark, planted, command):
     assert Snapshots(spark, command("ingest", "csv output")).read().count() == 30
     corpus = Snapshots(spark, command("corpus", "tables output")).read()
