@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from corpuslens.execution import materialize
 from corpuslens.functions.columns import ColumnOrName
+from corpuslens.functions.text import count_terms
 from corpuslens.functions.vectors import vector_entries, vector_indices, vector_values
 from corpuslens.operators import features
+from corpuslens.operators.joins import join_by_frequency
 from corpuslens.operators.terms import term_counts, vocabulary
 from corpuslens.plans.corpus import SIGHTING, corpus_posts, with_terms
 from corpuslens.sources.tables import Tables
@@ -50,14 +52,19 @@ def weighted_corpus(tables: Tables, keep: Sequence[ColumnOrName] = ()) -> Weight
 def hashed_tf(spark: SparkSession, folder: str) -> DataFrame:
     """Each post's term counts in 40,000 hash buckets, which needs no vocabulary."""
     tables = Tables(spark, folder)
-    return _count_rows(features.hashed_tf(with_terms(tables.posts, tables)), "bucket")
+    hashed = features.hashed_tf(with_terms(tables.posts, tables))
+    flat = hashed.select(*SIGHTING, F.inline(vector_entries("tf")).alias("bucket", "tf"))
+    return flat.withColumn("tf", F.col("tf").cast("int"))
 
 
 def count_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each post as a bag of words over the numbered vocabulary."""
     tables = Tables(spark, folder)
     posts = materialize(with_terms(tables.posts, tables).select(*SIGHTING, "terms"))
-    return _count_rows(features.count_vectors(posts, vocabulary(posts)), "term_id")
+    # Terms have no length limit here, so the vocabulary is joined instead of collected.
+    uses = posts.select(*SIGHTING, F.inline(count_terms("terms")))
+    numbered = join_by_frequency(uses, materialize(vocabulary(posts)), "term", "df")
+    return numbered.select(*SIGHTING, "term_id", "tf")
 
 
 def idf_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,8 +86,3 @@ def tfidf_features(spark: SparkSession, folder: str) -> DataFrame:
     entries = F.arrays_zip(vector_indices("tf"), vector_values("tf"), vector_values("features"))
     flat = corpus.rows.select(*SIGHTING, F.inline(entries).alias("bucket", "tf", "weight"))
     return flat.withColumn("tf", F.col("tf").cast("int"))
-
-
-def _count_rows(counted: DataFrame, index: str) -> DataFrame:
-    flat = counted.select(*SIGHTING, F.inline(vector_entries("tf")).alias(index, "tf"))
-    return flat.withColumn("tf", F.col("tf").cast("int"))

@@ -4,6 +4,7 @@ import logging
 
 import pytest
 
+from corpuslens.operators import joins
 from corpuslens.plans import incremental
 from corpuslens.plans.corpus import write_labelled_corpus
 from corpuslens.sources.csv_records import read_csv
@@ -71,6 +72,14 @@ def test_merges_can_stop_repeat_and_come_in_any_order(spark, odd, tmp_path, monk
     assert latest.read().where("tweet_id = 6").first().tweet == "the edited text is good"
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("job", [incremental.labelled_upsert, incremental.idf_refresh])
+def test_deliveries_too_large_to_broadcast_give_the_same_tables(spark, odd, monkeypatch, job):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    expected = plain.run_sql(statements()[job.__name__], odd).to_pylist()
+    plain.assert_same_rows(plain.rows(job(spark, odd)), expected)
+
+
 def test_each_file_is_counted_once_however_often_it_is_offered(spark, odd, tmp_path):
     tables, folder = Tables(spark, odd), tmp_path / "100% of the files"
     frequencies = incremental.DocumentFrequencies(tables, str(tmp_path / "frequencies"))

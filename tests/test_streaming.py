@@ -6,9 +6,11 @@ import time
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+import numpy as np
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
+from corpuslens.operators.features import hashed_tf
 from corpuslens.plans.corpus import labelled_posts
 from corpuslens.plans.scoring import SentimentModel, train_model
 from corpuslens.sources.tables import Tables
@@ -176,3 +178,12 @@ def test_topics_resume_from_the_saved_model_and_take_up_a_new_theme(spark, empty
             leaders[row["topic"]].add(row["term"])
     for theme in builders.THEMES:
         assert set(theme) in leaders.values()
+
+
+def test_retention_lets_the_weight_of_old_batches_fade(spark):
+    old = topics.TopicState(np.full((10, 40_000), 2.0), np.zeros(40_000, int), 99, 5)
+    batch = hashed_tf(spark.createDataFrame([(["good", "good"],)], "terms array<string>"))
+    new = old.updated(batch, retention=0.25)
+
+    assert (new.n_rows, new.n_batches, new.df.sum()) == (100, 6, 1)
+    assert (new.counts - 0.5).sum() == pytest.approx(2 * np.log(101 / 2))
