@@ -60,6 +60,13 @@ def test_coherence_equals_counting_every_window(spark, monkeypatch, window):
     assert coherences(spark, documents, word_lists, window) == pytest.approx(expected)
 
 
+def test_a_word_in_every_window_is_associated_only_with_its_like(spark):
+    documents = [list("abc"), list("ab"), list("abd"), list("abcd")]
+    # The vectors are (1, 1, 0) twice and (0, 0, 1), and their sum is (2, 2, 1).
+    expected = (2 * 4 / (2**0.5 * 3) + 1 / 3) / 3
+    assert coherences(spark, documents, [list("abc")], window=110) == pytest.approx([expected])
+
+
 def test_the_smallest_topic_count_wins_a_tie(spark):
     rows = [(4, 0.1), (4, 0.2), (4, 0.3), (3, 0.2), (2, 0.1)]
     marked = coherence.best_topic_count(spark.createDataFrame(rows, "k int, coherence double"))
