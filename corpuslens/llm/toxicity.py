@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from corpuslens.execution import materialize
 from corpuslens.llm.columns import named, sliced_udf, text_or_empty, with_fields
 from corpuslens.llm.sampling import bounded_sample
-from corpuslens.llm.toxicity_grammar import DEFAULT_WEIGHTS, WORD, Grammar, Lexicon, folded
+from corpuslens.llm.toxicity_grammar import (
+    DEFAULT_WEIGHTS,
+    ENGLISH_WORDS,
+    WORD,
+    Grammar,
+    Lexicon,
+    folded,
+)
 from corpuslens.reporting import report
 
 THRESHOLD = 0.5
@@ -78,7 +85,10 @@ def fit_grammar(
     if examples.select("toxic").distinct().count() < 2:
         return Grammar()
 
-    words = dict.fromkeys(_needed_insults(examples, _candidate_insults(examples)), "insult")
+    # A known epithet needs no more than the evidence that made it a candidate.
+    candidates = _candidate_insults(examples)
+    epithets = [word for word in ENGLISH_WORDS["epithet"].split() if word in candidates]
+    words = dict.fromkeys([*epithets, *_needed_insults(examples, candidates)], "insult")
     summary = sliced_udf(
         partial(_summaries, Grammar(words)), "struct<n_clauses: int, matches: array<array<string>>>"
     )
