@@ -1,16 +1,17 @@
 """Scoring documents with the grammar of abusive clauses, and adapting it to labelled ones.
 
 The built-in grammar knows a little English. ``fit_grammar`` learns two things from labels: further
-insults, in any language that separates its words, and the weights on the grammar's arcs.
+insults and epithets, in any language that separates its words, and the grammar's weights.
 """
 
-import math
-from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from fnmatch import fnmatchcase
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from corpuslens.llm.toxicity_grammar import (
     WORD,
     Grammar,
     Lexicon,
+    Reading,
     folded,
 )
 from corpuslens.reporting import report
@@ -31,11 +33,13 @@ THRESHOLD = 0.5
 MAX_TRAINING_ROWS = 50_000
 MAX_CANDIDATES = 5_000
 _SHORTEST_STEM, _LONGEST_STEM, _LONGEST_WORD = 4, 10, 64
-_MIN_PRECISION = 0.75
+# The share of its uses that must be in toxic documents for a word to be an epithet, or an insult.
+_EPITHET_PRECISION, _INSULT_PRECISION = 0.7, 0.97
+# One insult, or two epithets, explain why a document is toxic.
+_EXPLAINS = {"insult": 1.0, "epithet": 0.5}
 _MIN_LOG_LIKELIHOOD_RATIO = 10.0
-# Repetition is held close to its default, so that one abusive clause stays enough to be toxic.
-_PRIOR_VARIANCES = dict.fromkeys(DEFAULT_WEIGHTS, 9.0) | {"repeated": 0.1}
-_NEWTON_STEPS = 50
+_PRIOR_VARIANCE = 4.0
+_NEWTON_STEPS = 25
 
 _VERDICT = """struct<
     score: double, clauses: array<struct<start: int, end: int, pattern: string, weight: double>>
@@ -44,6 +48,10 @@ _ARROW_CLAUSE = pa.struct(
     {"start": pa.int32(), "end": pa.int32(), "pattern": pa.string(), "weight": pa.float64()}
 )
 _ARROW_VERDICT = pa.struct({"score": pa.float64(), "clauses": pa.list_(_ARROW_CLAUSE)})
+_READING = "struct<patterns: array<array<string>>, n_direct: int, length: int>"
+_ARROW_READING = pa.struct(
+    {"patterns": pa.list_(pa.list_(pa.string())), "n_direct": pa.int32(), "length": pa.int32()}
+)
 
 
 def score_toxicity(docs: DataFrame, grammar: Grammar, text: str = "text") -> DataFrame:
@@ -85,40 +93,30 @@ def fit_grammar(
     if examples.select("toxic").distinct().count() < 2:
         return Grammar()
 
-    # A known epithet needs no more than the evidence that made it a candidate.
-    candidates = _candidate_insults(examples)
-    epithets = [word for word in ENGLISH_WORDS["epithet"].split() if word in candidates]
-    words = dict.fromkeys([*epithets, *_needed_insults(examples, candidates)], "insult")
-    summary = sliced_udf(
-        partial(_summaries, Grammar(words)), "struct<n_clauses: int, matches: array<array<string>>>"
-    )
+    words = _needed_words(examples, _candidates(examples))
+    reading = sliced_udf(partial(_readings, Grammar(words)), _READING)
     cases = (
-        with_fields(examples, summary("text"))
-        .groupBy("toxic", "n_clauses", "matches")
+        examples.withColumn("reading", reading("text"))
+        .groupBy("toxic", "reading")
         .agg(F.count_distinct("id").alias("n"))
     )
     grammar = Grammar(words, _fitted_weights(sorted(cases.collect())))
-    report("toxicity grammar", {"learned_insults": len(words)} | grammar.weights)
+    report("toxicity grammar", {"learned_words": len(words)} | grammar.weights)
     return grammar
 
 
 def _verdicts(grammar: Grammar, texts: pa.Array) -> pa.Array:
     verdicts = []
-    for clauses in grammar.clauses(texts):
+    for clauses, length in zip(grammar.clauses(texts), pc.utf8_length(texts).to_pylist()):
         heaviest = ((start, end, max(found, key=grammar.weight)) for start, end, found in clauses)
         spans = [(start, end, "+".join(m), grammar.weight(m)) for start, end, m in heaviest]
-        verdicts.append((grammar.score(clauses), spans))
+        verdicts.append((grammar.score(Reading.of(clauses, length)), spans))
     return pa.array(verdicts, _ARROW_VERDICT)
 
 
-def _summaries(grammar: Grammar, texts: pa.Array) -> pa.Array:
-    """All that a score depends on: how many clauses matched, and with which sets of labels."""
-    summaries = [
-        (len(clauses), sorted({labels for clause in clauses for labels in clause.matches}))
-        for clauses in grammar.clauses(texts)
-    ]
-    kind = pa.struct({"n_clauses": pa.int32(), "matches": pa.list_(pa.list_(pa.string()))})
-    return pa.array(summaries, kind)
+def _readings(grammar: Grammar, texts: pa.Array) -> pa.Array:
+    readings = map(Reading.of, grammar.clauses(texts), pc.utf8_length(texts).to_pylist())
+    return pa.array(list(readings), _ARROW_READING)
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
@@ -126,8 +124,8 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
     return pa.array(words, pa.list_(pa.string()))
 
 
-def _candidate_insults(examples: DataFrame) -> list[str]:
-    """The words and stems that toxic documents use far more than chance allows, likeliest first."""
+def _candidates(examples: DataFrame) -> dict[str, str]:
+    """The symbols of the words and stems that toxic documents use beyond chance, surest first."""
     words = materialize(
         examples.select(
             "toxic", F.explode(sliced_udf(_distinct_words, "array<string>")("text")).alias("word")
@@ -151,48 +149,49 @@ def _candidate_insults(examples: DataFrame) -> list[str]:
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses"))
         .withColumn("evidence", evidence)
-        .where((share >= _MIN_PRECISION) & (share > expected))
+        .where((share >= _EPITHET_PRECISION) & (share > expected))
         .where(F.col("evidence") >= _MIN_LOG_LIKELIHOOD_RATIO)
         .orderBy(F.desc("evidence"), F.col("term").endswith("*"), F.length("term").desc(), "term")
     )
-    return [row.term for row in candidates.take(MAX_CANDIDATES)]
+    symbol = F.when(share >= _INSULT_PRECISION, "insult").otherwise("epithet")
+    return dict(candidates.select("term", symbol).take(MAX_CANDIDATES))
 
 
-def _needed_insults(examples: DataFrame, candidates: Sequence[str]) -> list[str]:
-    """Choose, most precise first, the candidates that explain further toxic documents.
+def _needed_words(examples: DataFrame, candidates: Mapping[str, str]) -> dict[str, str]:
+    """Keep, surest first, the candidates found in toxic documents that are not yet explained.
 
-    Every rare word of a much-copied toxic document is a candidate. The real insult in it explains
-    those copies and other documents too, so it is taken first and the rare words never are.
+    Every rare word of a much-copied toxic document is a candidate. The real insults in it occur in
+    other documents too, so they are taken first, explain the copies, and the rare words never are.
+    A built-in epithet needs no more than the evidence that made it a candidate.
     """
     lexicon = Lexicon({term: i for i, term in enumerate(candidates)})
-    groups = (
-        examples.withColumn("terms", sliced_udf(partial(_terms, lexicon), "array<int>")("text"))
-        .groupBy("toxic", "terms")
-        .agg(F.count_distinct("id").alias("n"))
-        .collect()
-    )
-    groups_with = defaultdict(set)
-    clean, toxic = Counter(), Counter()
-    for g, group in enumerate(groups):
-        for term in group.terms:
-            groups_with[term].add(g)
-            (toxic if group.toxic else clean)[term] += group.n
-
-    chosen, explained = [], set()
-    while useful := [term for term, n in toxic.items() if n > clean[term]]:
-        best = max(useful, key=lambda t: ((toxic[t] + 1) / (toxic[t] + clean[t] + 2), -t))
-        chosen.append(candidates[best])
-        for group in (groups[g] for g in groups_with[best] - explained if groups[g].toxic):
-            toxic.subtract(dict.fromkeys(group.terms, group.n))
-        explained |= groups_with[best]
+    terms = sliced_udf(partial(_terms, lexicon), "array<int>")
+    uses = examples.where("toxic = 1").select(terms("text")).distinct().collect()
+    documents_with = defaultdict(list)
+    for document, (used,) in enumerate(uses):
+        for term in used:
+            documents_with[term].append(document)
+
+    chosen, explained = {}, np.zeros(len(uses))
+    for i, (term, symbol) in enumerate(candidates.items()):
+        if any(_overlap(term, other) for other in chosen if chosen[other] in (symbol, "insult")):
+            continue
+        is_built_in = term in ENGLISH_WORDS["epithet"].split()
+        if is_built_in or (explained[documents_with[i]] < 1).any():
+            chosen[term] = symbol
+            np.add.at(explained, documents_with[i], _EXPLAINS[symbol])
     return chosen
 
 
+def _overlap(one: str, other: str) -> bool:
+    return fnmatchcase(one, other) or fnmatchcase(other, one)
+
+
 def _terms(lexicon: Lexicon, texts: pa.Array) -> pa.Array:
-    """The entries of the lexicon that each text uses."""
+    """The entries of the lexicon that each text uses, a stem once for each of its words."""
     words = [set(WORD.findall(text)) for text in folded(texts).to_pylist()]
     hits = {word: terms for word in set().union(*words) if (terms := lexicon.values(word))}
-    found = [sorted({term for word in own & hits.keys() for term in hits[word]}) for own in words]
+    found = [sorted(term for word in own & hits.keys() for term in hits[word]) for own in words]
     return pa.array(found, pa.list_(pa.int32()))
 
 
@@ -201,21 +200,18 @@ def _fitted_weights(cases: Sequence[Row]) -> dict[str, float]:
 
     Labels that the examples never show, such as negation, keep their default weight.
     """
-    names = list(DEFAULT_WEIGHTS)
-    prior, variance = np.array([(DEFAULT_WEIGHTS[n], _PRIOR_VARIANCES[n]) for n in names]).T
-
-    def features(case: Row, labels: Sequence[str]) -> list[float]:
-        shared = {"base": 1.0, "repeated": math.log(max(case.n_clauses, 1))}
-        return [shared.get(name, name in labels) for name in names]
-
-    options = [np.array([features(case, m) for m in case.matches or [()]]) for case in cases]
+    names, prior = list(DEFAULT_WEIGHTS), np.array(list(DEFAULT_WEIGHTS.values()))
+    options = [
+        np.array([[f.get(name, 0) for name in names] for f in Reading(*case.reading).features()])
+        for case in cases
+    ]
     toxic, n = np.array([(case.toxic, case.n) for case in cases], float).T
     weights = prior.copy()
     for _ in range(_NEWTON_STEPS):
         x = np.array([own[np.argmax(own @ weights)] for own in options])
         p = (1 + np.tanh(x @ weights / 2)) / 2
-        gradient = x.T @ (n * (p - toxic)) + (weights - prior) / variance
-        curvature = (x.T * (n * p * (1 - p))) @ x + np.diag(1 / variance)
+        gradient = x.T @ (n * (p - toxic)) + (weights - prior) / _PRIOR_VARIANCE
+        curvature = (x.T * (n * p * (1 - p))) @ x + np.eye(len(names)) / _PRIOR_VARIANCE
         step = np.linalg.solve(curvature, gradient)
         weights -= step / max(1.0, np.abs(step).max())
     return dict(zip(names, weights.round(6).tolist()))

@@ -38,22 +38,27 @@ ENGLISH_WORDS = {
     "stop": ". ! ? ;",
 }
 
-# Log-odds. "base" applies to every text, and "repeated" to the logarithm of its matched clauses.
+# Log-odds of the labels. "unmatched" is for a text without any match, "repeated" counts by the
+# logarithm of a text's direct matches, and "diluted" by that of its length if the match is an
+# epithet, since long texts use ambiguous words by chance.
 DEFAULT_WEIGHTS = {
-    "base": -4.0,
-    "repeated": 0.3,
-    "insult": 5.0,
-    "epithet": 2.0,
-    "threat": 2.5,
+    "insult": 1.5,
+    "epithet": -2.0,
+    "threat": -1.5,
     "aimed": 3.5,
-    "negated": -6.0,
-    "reported": -5.5,
+    "negated": -6.5,
+    "reported": -6.0,
+    "unmatched": -4.0,
+    "repeated": 0.5,
+    "diluted": 0.0,
 }
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 _TOKEN = re.compile(rf'{WORD.pattern}|["“”«»,:.!?;\n]|\Z')
 _ABUSE = ("insult", "epithet", "threat")
+_EXCUSES = {"negated", "reported"}
 _REACH = 5
+_SHORT_TEXT = 2000
 
 Step = tuple[Hashable, str, str | None]
 Transducer = Callable[[Hashable, str], Step]
@@ -145,6 +150,30 @@ class Clause(NamedTuple):
     matches: list[tuple[str, ...]]
 
 
+class Reading(NamedTuple):
+    """All that a text's score depends on."""
+
+    patterns: list[tuple[str, ...]]
+    n_direct: int
+    length: int
+
+    @classmethod
+    def of(cls, clauses: list[Clause], length: int) -> "Reading":
+        matches = [labels for clause in clauses for labels in clause.matches]
+        n_direct = sum(map(_EXCUSES.isdisjoint, matches))
+        return cls(sorted(set(matches)), n_direct, length if matches else 0)
+
+    def features(self) -> list[dict[str, float]]:
+        """For each pattern, the factor of each weight if the text is judged by that pattern."""
+        repeated = math.log(max(self.n_direct, 1))
+        diluted = math.log1p(self.length / _SHORT_TEXT)
+        return [
+            dict.fromkeys(labels, 1.0)
+            | {"repeated": repeated, "diluted": diluted * ("epithet" in labels)}
+            for labels in self.patterns
+        ] or [{"unmatched": 1.0}]
+
+
 class Lexicon:
     """Words and stems, each with a value."""
 
@@ -190,12 +219,12 @@ class Grammar:
     def weight(self, labels: Sequence[str]) -> float:
         return sum(self.weights[label] for label in labels)
 
-    def score(self, clauses: list[Clause]) -> float:
-        """The probability that a text with these clauses is toxic."""
-        odds = self.weights["base"]
-        if clauses:
-            odds += max(self.weight(labels) for clause in clauses for labels in clause.matches)
-            odds += self.weights["repeated"] * math.log(len(clauses))
+    def score(self, reading: Reading) -> float:
+        """The probability that a text is toxic."""
+        odds = max(
+            sum(self.weights[name] * factor for name, factor in features.items())
+            for features in reading.features()
+        )
         return (1 + math.tanh(odds / 2)) / 2
 
     def _run(self, text: str, symbols: dict[str, str]) -> Iterator[Clause]:

@@ -9,14 +9,14 @@ import pytest
 
 from corpuslens.llm import jobs
 from corpuslens.llm.toxicity import drop_toxic, fit_grammar, score_toxicity
-from corpuslens.llm.toxicity_grammar import Grammar
+from corpuslens.llm.toxicity_grammar import Grammar, Reading
 from tests.llm import corpus
 
 INVENTED_INSULTS = ["zorkel", "zorkum", "zorkia", "zorkod", "plizz", "quonk"]
 
 
 def is_toxic(grammar: Grammar, text: str) -> bool:
-    return grammar.score(next(grammar.clauses(pa.array([text])))) >= 0.5
+    return grammar.score(Reading.of(next(grammar.clauses(pa.array([text]))), len(text))) >= 0.5
 
 
 def insulting(seed: int) -> str:
@@ -71,7 +71,7 @@ def test_clauses_explain_the_score_wherever_they_stand(spark):
     toxic, blank = score_toxicity(docs, Grammar()).select("score", "clauses").collect()
     [clause] = toxic.clauses
     assert text[clause.start : clause.end] == "You are not a clown, you moron!"
-    assert (clause.pattern, clause.weight) == ("insult+aimed", 8.5)
+    assert (clause.pattern, clause.weight) == ("insult+aimed", 1.5 + 3.5)
     assert toxic.score > 0.9 and blank.score < 0.1 and blank.clauses == []
 
 
@@ -101,7 +101,7 @@ def test_held_out_labels_are_never_used(spark, tmp_path):
     labels = [(i, int(i % 4 == 0)) for i in range(600) if zlib.crc32(str(i).encode()) % 5 == 0]
     folder = corpus.write(tmp_path, documents=docs, labels=labels)
     scores = jobs.toxicity_scores(spark, folder).collect()
-    assert {row.score for row in scores} == {Grammar().score([])}
+    assert {row.score for row in scores} == {Grammar().score(Reading.of([], 0))}
     assert {row.doc_id for row in scores if row.held_out} == {i for i, _ in labels}
 
 
