@@ -9,7 +9,7 @@ from corpuslens.operators.joins import broadcast_if_few
 from corpuslens.operators.ordering import top_rows
 from corpuslens.operators.profiling import drop_incomplete
 from corpuslens.plans.corpus import with_language, with_sentiment, with_terms
-from corpuslens.sources.csv_records import good_rows, parse_records, read_csv
+from corpuslens.sources.csv_records import checked, good_rows, parse_records, read_csv
 from corpuslens.sources.exports import list_exports, read_chosen_exports
 from corpuslens.sources.snapshots import Snapshot, Snapshots
 from corpuslens.sources.tables import Tables
@@ -110,7 +110,7 @@ class DocumentFrequencies:
         pieces = read_chosen_exports(spark, exports_path, fresh)
         merged = (
             self.stored.read()
-            .unionByName(self._count(good_rows(parse_records(pieces))))
+            .unionByName(self._count(good_rows(checked(parse_records(pieces)))))
             .groupBy("bucket")
             .agg(F.sum("df").alias("df"), F.sum("n_docs").alias("n_docs"))
         )

@@ -3,39 +3,57 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslens.execution import materialize, scratch_path
+from corpuslens.execution import scratch_path
 from corpuslens.operators.profiling import is_complete
-from corpuslens.reporting import report
 from corpuslens.sources.csv_records import (
     BAD_VALUE,
+    TOO_LONG,
+    WRONG_HEADER,
     WRONG_WIDTH,
     bad_records,
+    checked,
     good_rows,
     infer_columns,
-    parse_records,
+    parse_exports,
 )
 from corpuslens.sources.exports import list_exports, read_exports
 from corpuslens.sources.snapshots import Snapshots
-from corpuslens.sources.tables import Tables
+from corpuslens.sources.tables import POST_SCHEMA, Tables
 from corpuslens.sources.word_lists import WordLists
 
 QUARANTINE = "quarantine"
 
 
-def ingest_exports(spark: SparkSession, exports_path: str, output: str) -> Snapshots:
+def ingest_exports(
+    spark: SparkSession, exports_path: str, output: str, schema: str | None = POST_SCHEMA
+) -> Snapshots:
     """Store the good records as a typed table and the bad ones, with a reason, in quarantine."""
-    parsed = materialize(parse_records(read_exports(spark, exports_path)))
+    parsed = checked(parse_exports(spark, exports_path, schema))
     stored = Snapshots(spark, output)
     stored.publish(rows=good_rows(parsed), quarantine=bad_records(parsed))
-    report("records", {"good": stored.read().count(), "bad": stored.read(QUARANTINE).count()})
     return stored
 
 
-def create_collection(exports_path: str, words: WordLists, folder: str) -> Tables:
-    """Start a collection in a new ``folder``: the exports as ``tweets``, beside the word lists."""
-    parsed = materialize(parse_records(read_exports(words.spark, exports_path)))
+def as_posts(rows: DataFrame) -> DataFrame:
+    """Rows with a ``tweet`` as posts. Those without an id are told apart by their text."""
+    if "tweet" not in rows.columns:
+        raise ValueError("the exports have no column named tweet")
+    return rows if "tweet_id" in rows.columns else rows.withColumn("tweet_id", F.xxhash64("tweet"))
+
+
+def create_collection(
+    exports_path: str, words: WordLists, folder: str, schema: str | None = POST_SCHEMA
+) -> Tables:
+    """Start a collection in a new ``folder``: the exports as ``tweets``, beside the word lists.
+
+    With ``schema=None`` the columns are inferred. Posts without ``collected_at`` are collected now.
+    """
+    parsed = checked(parse_exports(words.spark, exports_path, schema))
+    posts = as_posts(good_rows(parsed))
+    if "collected_at" not in posts.columns:
+        posts = posts.withColumn("collected_at", F.current_timestamp())
     contents = {
-        "tweets": good_rows(parsed),
+        "tweets": posts,
         QUARANTINE: bad_records(parsed),
         "sentiment_lexicon": words.lexicon,
         "sentiment_modifiers": words.modifiers,
@@ -49,11 +67,12 @@ def create_collection(exports_path: str, words: WordLists, folder: str) -> Table
 
 def audit_exports(spark: SparkSession, exports_path: str) -> DataFrame:
     """Per file: its records, those that fail and why, those that load and the complete ones."""
-    parsed = parse_records(read_exports(spark, exports_path)).select("file_id", "reason", "row.*")
+    parsed = parse_exports(spark, exports_path).select("file_id", "reason", "row.*")
+    parsed = parsed.where(~F.col("reason").eqNullSafe(WRONG_HEADER))
     is_good = F.col("reason").isNull()
     findings = parsed.groupBy("file_id").agg(
         F.count("*").alias("n_records"),
-        F.count_if(F.col("reason") == WRONG_WIDTH).alias("n_wrong_width"),
+        F.count_if(F.col("reason").isin(WRONG_WIDTH, TOO_LONG)).alias("n_wrong_width"),
         F.count_if(F.col("reason") == BAD_VALUE).alias("n_bad_value"),
         F.count_if(is_good).alias("n_good"),
         F.count_if(is_good & is_complete(parsed.drop("reason"))).alias("n_complete"),
@@ -69,7 +88,7 @@ def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The records that cannot be loaded, with their text, the reason and the column at fault."""
-    return bad_records(parse_records(read_exports(spark, Tables(spark, folder).exports_path)))
+    return bad_records(parse_exports(spark, Tables(spark, folder).exports_path))
 
 
 def csv_file_audit(spark: SparkSession, folder: str) -> DataFrame:

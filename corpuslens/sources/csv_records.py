@@ -4,36 +4,44 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from corpuslens.execution import evaluate_once
+from corpuslens.execution import evaluate_once, materialize, spread
 from corpuslens.functions.columns import bind, constant
+from corpuslens.reporting import log, report
 from corpuslens.sources import csv_syntax
 from corpuslens.sources.exports import read_exports
 from corpuslens.sources.tables import POST_SCHEMA
 
+# Why a record is rejected.
 WRONG_WIDTH = "wrong_width"
 BAD_VALUE = "bad_value"
+TOO_LONG = "too_long"
+# A header that names other columns than expected. Its file is still read by position.
+WRONG_HEADER = "wrong_header"
 
 _BYTE_ORDER_MARK = "\ufeff"
+_FILES_NAMED = 20
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = POST_SCHEMA) -> DataFrame:
-    """The good records of the exports at ``path``. With ``schema=None`` the types are inferred."""
+    """The good records of the exports at ``path``, parsed once; the others are logged."""
+    return good_rows(checked(parse_exports(spark, path, schema)))
+
+
+def parse_exports(spark: SparkSession, path: str, schema: str | None = POST_SCHEMA) -> DataFrame:
+    """``parse_records`` of the exports at ``path``. With ``schema=None`` the types are inferred."""
     pieces = read_exports(spark, path)
-    return good_rows(parse_records(pieces, schema or inferred_schema(pieces)))
+    return parse_records(pieces, schema or inferred_schema(pieces))
 
 
 def split_records(pieces: DataFrame) -> DataFrame:
-    """``(file_id, is_header, record)``, evenly spread however unequal the files are."""
-    spark = pieces.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, pieces.rdd.getNumPartitions())
-    is_first = F.col("piece") == 0
+    """``(file_id, is_header, is_too_long, record)``, shuffled only if the scan has few splits."""
+    has_header, is_too_long = F.col("has_header"), F.col("is_too_long")
     unmarked = F.ltrim("content", F.lit(_BYTE_ORDER_MARK))
-    records = csv_syntax.records(F.when(is_first, unmarked).otherwise(F.col("content")))
-    return (
-        pieces.select("file_id", "piece", F.posexplode(records).alias("index", "record"))
-        .repartition(tasks, "file_id", "piece", "index")
-        .select("file_id", (is_first & (F.col("index") == 0)).alias("is_header"), "record")
-    )
+    records = csv_syntax.records(F.when(has_header, unmarked).otherwise(F.col("content")))
+    records = F.when(is_too_long, F.array("content")).otherwise(records)
+    is_header = has_header & ~is_too_long & (F.col("index") == 0)
+    split = pieces.select("*", F.posexplode(records).alias("index", "record"))
+    return spread(split.select("file_id", is_header.alias("is_header"), is_too_long, "record"))
 
 
 def parse_records(pieces: DataFrame, schema: str | StructType = POST_SCHEMA) -> DataFrame:
@@ -41,9 +49,10 @@ def parse_records(pieces: DataFrame, schema: str | StructType = POST_SCHEMA) ->
 
     A good record has its typed values in ``row`` and no ``reason``. A bad one keeps its text in
     ``record``. It has the wrong number of fields, or values that do not fit their types, of which
-    the first is named.
+    the first is named. A header is there only if it differs from the schema's names.
     """
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    header = [column.metadata.get("header", column.name) or None for column in columns]
 
     def check(values: Column) -> Column:
         typed = [
@@ -51,28 +60,66 @@ def parse_records(pieces: DataFrame, schema: str | StructType = POST_SCHEMA) ->
             for i, c in enumerate(columns)
         ]
 
-        def outcome(row: Column) -> Column:
+        def findings(row: Column) -> Column:
             right_width = F.size(values) == len(columns)
             misfits = (
                 F.when(F.get(values, i).isNotNull() & row[name].isNull(), name)
                 for i, name in enumerate(columns.names)
             )
-            bad_column = F.when(right_width, F.coalesce(*misfits))
-            return F.struct(row.alias("row"), right_width.alias("fits"), bad_column.alias("bad"))
-
-        return bind(F.struct(*typed), outcome)
-
-    body = split_records(pieces).where(~F.col("is_header"))
-    checked = evaluate_once(body, "checked", bind(csv_syntax.fields("record"), check))
-    bad_column = F.col("checked.bad")
-    reason = F.when(~F.col("checked.fits"), WRONG_WIDTH).when(bad_column.isNotNull(), BAD_VALUE)
-    return checked.select(
-        "file_id",
-        F.when(reason.isNotNull(), F.col("record")).alias("record"),
-        "checked.row",
-        reason.alias("reason"),
-        bad_column.alias("bad_column"),
+            return F.struct(
+                row.alias("row"),
+                right_width.alias("fits"),
+                F.when(right_width, F.coalesce(*misfits)).alias("bad"),
+                (values == constant(header, "array<string>")).alias("names_columns"),
+            )
+
+        return bind(F.struct(*typed), findings)
+
+    records = split_records(pieces)
+    bad_column = F.when(~F.col("is_header") & ~F.col("is_too_long"), F.col("checked.bad"))
+    reason = (
+        F.when(F.col("is_header"), WRONG_HEADER)
+        .when(F.col("is_too_long"), TOO_LONG)
+        .when(~F.col("checked.fits"), WRONG_WIDTH)
+        .when(bad_column.isNotNull() | F.col("checked.names_columns"), BAD_VALUE)
     )
+    return (
+        evaluate_once(records, "checked", bind(csv_syntax.fields("record"), check))
+        .where(~(F.col("is_header") & F.col("checked.names_columns")))
+        .select(
+            "file_id",
+            F.when(reason.isNotNull(), F.col("record")).alias("record"),
+            "checked.row",
+            reason.alias("reason"),
+            bad_column.alias("bad_column"),
+        )
+    )
+
+
+def checked(parsed: DataFrame) -> DataFrame:
+    """Store parsed records for several uses, and ``report_outcomes`` of them."""
+    parsed = materialize(parsed)
+    report_outcomes(parsed.groupBy(outcome()).count())
+    return parsed
+
+
+def outcome() -> Column:
+    """What became of a parsed record: its ``reason``, and the ``file`` of a wrong header."""
+    file = F.when(F.col("reason") == WRONG_HEADER, F.col("file_id").cast("string"))
+    return F.struct("reason", file.alias("file")).alias("_outcome")
+
+
+def report_outcomes(counts: DataFrame) -> None:
+    """Log the records by reason from a ``count`` per ``outcome``, and warn of likely mistakes."""
+    by_reason = dict(counts.groupBy("_outcome.reason").sum("count").collect())
+    n_good, n_files = by_reason.pop(None, 0), by_reason.pop(WRONG_HEADER, 0)
+    report("records", {"good": n_good, "bad": sum(by_reason.values())} | by_reason)
+    if n_files:
+        files = counts.select("_outcome.file").dropna().orderBy("file").take(_FILES_NAMED)
+        names = ", ".join(row.file for row in files)
+        log.warning("%d files have a header that differs from the schema: %s", n_files, names)
+    if by_reason and not n_good:
+        log.warning("every record was rejected; for other columns, use --infer-schema")
 
 
 def good_rows(parsed: DataFrame, *keep: str) -> DataFrame:
@@ -82,7 +129,7 @@ def good_rows(parsed: DataFrame, *keep: str) -> DataFrame:
 
 def bad_records(parsed: DataFrame) -> DataFrame:
     """``(file_id, record, reason, bad_column)`` for the records that could not be loaded."""
-    return parsed.where(F.col("reason").isNotNull()).drop("row")
+    return parsed.where(F.col("reason") != WRONG_HEADER).drop("row")
 
 
 def infer_columns(pieces: DataFrame) -> DataFrame:
@@ -93,7 +140,8 @@ def infer_columns(pieces: DataFrame) -> DataFrame:
     """
     header = _commonest_header(pieces)
     names = constant(header, "array<string>")
-    records = evaluate_once(split_records(pieces), "values", csv_syntax.fields("record"))
+    whole = split_records(pieces.where(~F.col("is_too_long")))
+    records = evaluate_once(whole, "values", csv_syntax.fields("record"))
     usable = ~F.col("is_header") & (F.size("values") == len(header)) & (F.col("values") != names)
     fitting = (
         records.where(usable)
@@ -117,10 +165,11 @@ def inferred_schema(pieces: DataFrame) -> StructType:
     """``infer_columns`` as a schema. Columns with no name, or a repeated one, are numbered."""
     schema, taken = StructType(), {""}
     for position, name, data_type, _ in infer_columns(pieces).orderBy("position").collect():
+        as_written = {"header": name or ""}
         if (name or "").lower() in taken:
             name = f"{name or 'column'}_{position}"
         taken.add(name.lower())
-        schema.add(name, StructType.fromDDL(data_type))
+        schema.add(name, StructType.fromDDL(data_type), metadata=as_written)
     if not schema:
         raise ValueError("cannot infer a schema: no file has a header")
     return schema
@@ -130,7 +179,7 @@ def _commonest_header(pieces: DataFrame) -> list[str | None]:
     start = F.ltrim("content", F.lit(_BYTE_ORDER_MARK))
     header = csv_syntax.fields(csv_syntax.first_record(start))
     commonest = (
-        pieces.where(F.col("piece") == 0)
+        pieces.where("has_header AND NOT is_too_long")
         .groupBy(header.alias("names"))
         .count()
         .dropna()

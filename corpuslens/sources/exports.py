@@ -1,8 +1,8 @@
 """Finding the text of CSV exports, in files or in an archive table.
 
-Both come out as *pieces*, ``(file_id, piece, content)``: stretches of whole records, numbered from
-0 within their file. A small file is one piece. A large one is cut into many, so that no task has
-to read or hold all of it.
+Both come out as *pieces*, ``(file_id, has_header, is_too_long, content)``: stretches of whole
+records, or else part of a single record that is too long to hold. A small file is one piece. A
+large one is cut into many, so that no task has to read or hold all of it.
 """
 
 from collections.abc import Sequence
@@ -56,7 +56,8 @@ def read_chosen_exports(spark: SparkSession, path: str, chosen: DataFrame) -> Da
 
 def archive_pieces(archive: DataFrame) -> DataFrame:
     """The pieces of a ``(file_id, content)`` table."""
-    return archive.select("file_id", F.lit(0).cast("bigint").alias("piece"), "content")
+    flags = (F.lit(True).alias("has_header"), F.lit(False).alias("is_too_long"))
+    return archive.select("file_id", *flags, "content")
 
 
 def file_pieces(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

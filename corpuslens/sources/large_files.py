@@ -1,81 +1,85 @@
 """Reading one large CSV file with many tasks, although its records can span lines.
 
 A line break ends a record only outside quotes, and whether a line starts inside quotes depends on
-everything before it. So the file is gathered into *chunks* of lines, each chunk says what it would
-do in either case, and a running window over those answers settles where every chunk really starts.
+everything before it. So each task gathers its own lines into *chunks*, each chunk says what it
+would do in either case, and a running window over those answers settles where every chunk really
+starts. The file is then read again, and only the records that straddle two chunks are moved.
 """
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpuslens.execution import materialize
+from corpuslens.execution import evaluate_once, materialize
+from corpuslens.operators.joins import broadcast_if_few
 from corpuslens.sources import csv_syntax
 
 LINES_PER_PIECE = 4096
+MAX_RECORD_BYTES = 32 << 20
+MAX_BROADCAST_CHUNKS = 200_000
+
+_CHUNK_SCHEMA = "file_id string, size bigint, block bigint, part bigint, text string"
 
 
 def pieces_from_lines(lines: DataFrame, file_id: Column) -> DataFrame:
-    """``(file_id, piece, content)`` from a text scan that splits files at line feeds."""
-    # Straight after a file scan these ids follow the order of the lines, also when a task reruns.
-    numbered = lines.select(
-        file_id.alias("file_id"),
-        F.col("_metadata.file_size").alias("size"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("text"),
+    """The pieces of the files of a text scan that splits them at line feeds."""
+    scanned = lines.select(
+        file_id, "_metadata.file_size", "_metadata.file_block_start", F.make_valid_utf8("value")
+    )
+    chunks = scanned.mapInArrow(partial(_gather_chunks, LINES_PER_PIECE), _CHUNK_SCHEMA).select(
+        "file_id", "size", F.struct("block", "part").alias("chunk"), "text"
     )
-    # Pieces are looked at several times, to size tasks and infer types, but are cut only once.
-    return materialize(_cut_between_records(_gather_chunks(numbered)))
+    places = materialize(_place_chunks(_quote_flags(chunks)))
+    if places.count() <= MAX_BROADCAST_CHUNKS:
+        placed = chunks.join(F.broadcast(places), ["file_id", "chunk"], "left")
+    else:
+        placed = materialize(chunks.join(places, ["file_id", "chunk"], "left"))
 
+    cut = _cut_between_records(placed.fillna(False))
+    whole = cut.select("file_id", "has_header", F.lit(False).alias("is_too_long"), "content")
+    return whole.unionByName(_straddling_records(cut))
 
-def _gather_chunks(lines: DataFrame) -> DataFrame:
-    """Join neighbouring lines into chunks, which can still start or end inside a quoted field."""
-    chunk = F.struct("block", F.expr(f"line div {LINES_PER_PIECE}").alias("part"))
-    grouped = lines.groupBy("file_id", "size", chunk.alias("chunk"))
-    return materialize(grouped.agg(_concatenated("line").alias("text")))
 
+def _gather_chunks(n_lines: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join neighbouring lines of a split. Every scan of the file gives the same chunks."""
+    names = ["file_id", "size", "block", "part", "text"]
+    rows = (row for batch in batches for row in zip(*(c.to_numpy(False) for c in batch.columns)))
+    for split, own in groupby(rows, key=lambda row: row[:3]):
+        part = 0
+        while lines := [row[3] for row in islice(own, n_lines)]:
+            yield pa.record_batch([[v] for v in (*split, part, "\n".join(lines) + "\n")], names)
+            part += 1
 
-def _cut_between_records(chunks: DataFrame) -> DataFrame:
-    """Hand the lines that finish an earlier chunk's record back to the piece where it began."""
-    text = F.col("text")
-    continued = F.concat(F.lit('"'), text)
-    record_end = csv_syntax.whole_records(continued, first_only=True)
 
-    # Every chunk is read both ways, as starting outside and inside quotes, without waiting for
-    # its neighbours. Only these few flags per chunk then pass through a window over the file.
-    flags = chunks.select(
+def _continued(text: str) -> Column:
+    """A chunk as it reads when it starts inside quotes."""
+    return F.concat(F.lit('"'), text)
+
+
+def _quote_flags(chunks: DataFrame) -> DataFrame:
+    """Read every chunk both ways, as starting outside and inside quotes."""
+    text, continued = F.col("text"), _continued("text")
+    return chunks.select(
         "file_id",
         "chunk",
         "size",
         F.octet_length(text).alias("bytes"),
         (csv_syntax.whole_records(text) != text).alias("opens"),
         (csv_syntax.whole_records(continued) != continued).alias("stays_open"),
-        (record_end != "").alias("ends_record"),
+        (csv_syntax.whole_records(continued, first_only=True) != "").alias("ends_record"),
         csv_syntax.first_record(text).isNotNull().alias("has_text"),
     )
-    placed = chunks.join(_place_chunks(flags), ["file_id", "chunk"])
-
-    # The characters owed to an earlier piece: none, those up to the first record's end, or all.
-    owed = F.when(~F.col("starts_open"), 0).when(F.col("ends_record"), F.length(record_end) - 1)
-    kept = F.left(text, F.length(text) - F.col("gained_line_end").cast("int"))
-    owed_to = F.col("piece") - F.col("starts_piece").cast("int")
-    fragments = F.array(
-        F.struct(owed_to.alias("piece"), F.left(text, "owed").alias("text")),
-        F.struct("piece", F.substr(text, F.col("owed") + 1).alias("text")),
-    )
-    return (
-        placed.withColumns({"owed": owed.otherwise(F.length(text)), "text": kept})
-        .select("file_id", "chunk", F.inline(fragments))
-        .where(text != "")
-        .groupBy("file_id", "piece")
-        .agg(_concatenated("chunk").alias("content"))
-    )
 
 
 def _place_chunks(flags: DataFrame) -> DataFrame:
-    """Work out which chunks start inside quotes, and which piece each one starts or continues."""
+    """The chunks that start inside quotes, hold the first text or lack the last line end."""
     in_order = Window.partitionBy("file_id").orderBy("chunk")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
 
     # A chunk keeps the state it starts in, flips it, or ends in the same state either way. The
     # state after a chunk is that of the last such settling chunk, changed by the flips since.
@@ -83,9 +87,7 @@ def _place_chunks(flags: DataFrame) -> DataFrame:
     flips = F.count_if(opens & ~stays_open).over(so_far)
     settled = F.when(opens == stays_open, opens.cast("int") + F.col("flips"))
     last_settled = F.coalesce(F.last(settled, ignorenulls=True).over(so_far), F.lit(0))
-
-    # The header has to be in piece 0, however many empty lines come before it.
-    after_header = F.count_if("has_text").over(so_far) > F.col("has_text").cast("int")
+    starts_record = ~F.col("starts_open") | F.col("ends_record")
 
     # Every line was given a line feed. The file's size tells whether its last line had one,
     # allowing for the three bytes of a byte order mark, which the line reader drops.
@@ -95,18 +97,63 @@ def _place_chunks(flags: DataFrame) -> DataFrame:
         flags.withColumn("flips", flips)
         .withColumn("ends_open", (last_settled + F.col("flips")) % 2 == 1)
         .withColumn("starts_open", F.lag("ends_open", 1, False).over(in_order))
-        .withColumn("starts_piece", after_header & (~F.col("starts_open") | F.col("ends_record")))
         .select(
             "file_id",
             "chunk",
             "starts_open",
-            "starts_piece",
             "ends_record",
-            F.count_if("starts_piece").over(so_far).alias("piece"),
+            F.max(F.when(starts_record, F.col("chunk"))).over(before).alias("continues"),
+            (F.col("has_text") & (F.count_if("has_text").over(so_far) == 1)).alias("is_first"),
             (is_last & surplus.isin(1, -2)).alias("gained_line_end"),
         )
+        .where("starts_open OR is_first OR gained_line_end")
     )
 
 
-def _concatenated(order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "")
+def _cut_between_records(placed: DataFrame) -> DataFrame:
+    """Cut a chunk into a ``head`` that ends a record, whole ``content`` and an open ``tail``."""
+    record_end = csv_syntax.whole_records(_continued("text"), first_only=True)
+    owed = F.when(~F.col("starts_open"), 0).when(F.col("ends_record"), F.length(record_end) - 1)
+    text = F.left("text", F.length("text") - F.col("gained_line_end").cast("int"))
+    rest = F.substr(text, F.col("owed") + 1)
+    return (
+        placed.transform(evaluate_once, "owed", owed.otherwise(F.length("text")))
+        .transform(evaluate_once, "content", csv_syntax.whole_records(rest))
+        .withColumns(
+            {
+                "head": F.left(text, "owed"),
+                "tail": F.substr(rest, F.length("content") + 1),
+                "has_header": F.col("is_first") & csv_syntax.first_record("content").isNotNull(),
+            }
+        )
+    )
+
+
+def _straddling_records(cut: DataFrame) -> DataFrame:
+    """Put each tail together with the heads that continue it.
+
+    After a quote that is never closed, such a record is all the rest of the file. One of over
+    ``MAX_RECORD_BYTES`` therefore stays in its fragments, marked as too long.
+    """
+
+    def fragment(began: str, has_header: Column, text: str) -> Column:
+        fields = {"began": F.col(began), "has_header": has_header, "content": F.col(text)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    ends = F.array(
+        fragment("continues", F.lit(False), "head"),
+        fragment("chunk", F.col("is_first") & ~F.col("has_header"), "tail"),
+    )
+    fragments = materialize(cut.select("file_id", "chunk", F.inline(ends)).where("content != ''"))
+
+    record = ["file_id", "began"]
+    is_too_long = (F.sum(F.octet_length("content")) > MAX_RECORD_BYTES).alias("is_too_long")
+    too_long = materialize(fragments.groupBy(*record).agg(is_too_long).where("is_too_long"))
+    in_order = F.sort_array(F.collect_list(F.struct("chunk", "content")))["content"]
+    return materialize(
+        fragments.join(broadcast_if_few(too_long), record, "left")
+        .fillna(False)
+        .groupBy(*record, "is_too_long", F.when(F.col("is_too_long"), F.col("chunk")))
+        .agg(F.max("has_header").alias("has_header"), F.array_join(in_order, "").alias("content"))
+        .select("file_id", "has_header", "is_too_long", "content")
+    )

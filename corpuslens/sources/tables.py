@@ -41,7 +41,12 @@ class Tables(WordLists):
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        """A table with its usual columns. Posts that have other columns keep their own."""
+        usual = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        if name != "tweets":
+            return usual
+        stored = self.spark.read.parquet(self.path(name))
+        return usual if set(usual.columns) <= set(stored.columns) else stored
 
     def read_texts(self, name: str) -> DataFrame:
         """Read a table whose texts are to be analysed, which is worth keeping all cores busy."""

@@ -7,7 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from corpuslens.execution import cached, scratch_path
 from corpuslens.plans.corpus import SIGHTING, labelled_posts
 from corpuslens.plans.ingest import QUARANTINE
-from corpuslens.sources.csv_records import bad_records, good_rows, parse_records
+from corpuslens.sources.csv_records import (
+    bad_records,
+    good_rows,
+    outcome,
+    parse_records,
+    report_outcomes,
+)
 from corpuslens.sources.tables import Tables
 from corpuslens.sources.word_lists import WordLists
 from corpuslens.streaming.runner import batch_pieces, export_stream, results, start
@@ -30,6 +36,7 @@ def start_labelling(
         if pieces is None or stored.get(number):
             return
         with cached(parse_records(pieces)) as parsed:
+            report_outcomes(parsed.groupBy(outcome()).count())
             labelled = labelled_posts(good_rows(parsed), words).select(
                 *SIGHTING,
                 "created_at",
