@@ -10,7 +10,8 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self._as_path = context._jvm.org.apache.hadoop.fs.Path
+        self._apache = context._jvm.org.apache
+        self._as_path = self._apache.hadoop.fs.Path
         self._hadoop = self._as_path(path).getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -22,7 +23,13 @@ class FileSystem:
     def names(self, folder: str, prefix: str) -> list[str]:
         """The entries of a folder that start with ``prefix``; a missing folder has none."""
         entries = self._hadoop.globStatus(self._as_path(literal_path(f"{folder}/{prefix}") + "*"))
-        return [entry.getPath().getName() for entry in entries or []]
+        if not entries:
+            return []
+        # They come from the JVM as one "{path,path}" string; each would take calls of its own.
+        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listed = self._apache.commons.lang3.ArrayUtils.toString(paths)
+        parent = paths[0].getParent().toString().rstrip("/")
+        return f",{listed[1:-1]}".split(f",{parent}/")[1:]
 
     def create(self, path: str) -> None:
         """Make an empty file, which must not exist yet."""

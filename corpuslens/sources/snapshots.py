@@ -13,8 +13,8 @@ from corpuslens.sources.files import FileSystem
 
 ROWS = "rows"
 
-_MARKER = "_PUBLISHED"
-_FOLDER_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
+_MARKER = ".published"
+_MARKER_NAME = re.compile(rf"(v(\d+)-[0-9a-f]+){re.escape(_MARKER)}")
 
 
 class Snapshot(NamedTuple):
@@ -25,8 +25,9 @@ class Snapshot(NamedTuple):
 class Snapshots:
     """Numbered folders under one path, written by one job at a time.
 
-    Every write goes to a new folder and counts only once a marker file says that it is whole. A
-    job that stops midway leaves readers on the previous version and can simply be run again.
+    Every write goes to a new folder and counts only once a marker file beside it says that it is
+    whole, so one listing finds all versions. A job that stops midway leaves readers on the
+    previous version and can simply be run again.
     Nothing is renamed or deleted, which suits object stores and readers still at work.
     """
 
@@ -68,7 +69,7 @@ class Snapshots:
             version = 0 if previous is None else previous.version + 1
         folder = f"{self.path}/{_prefix(version)}{uuid.uuid4().hex[:12]}"
         yield folder
-        self._files.create(f"{folder}/{_MARKER}")
+        self._files.create(folder + _MARKER)
         log.info("published %s", folder)
 
     def publish(self, version: int | None = None, **parts: DataFrame) -> None:
@@ -81,10 +82,10 @@ class Snapshots:
         """One table of the newest snapshot."""
         return self.spark.read.parquet(f"{self.current().folder}/{part}")
 
-    def read_latest(self, schema: str, before: int | None = None) -> DataFrame:
-        """The rows of ``latest``; no rows if there is no such snapshot."""
+    def read_latest(self, schema: str, before: int | None = None, part: str = ROWS) -> DataFrame:
+        """One table of ``latest``; no rows if there is no such snapshot."""
         newest = self.latest(before)
-        return self.read_from([] if newest is None else [newest], schema)
+        return self.read_from([] if newest is None else [newest], schema, part)
 
     def read_all(self, schema: str, part: str = ROWS) -> DataFrame:
         """One table of every snapshot, for results to which each version appends."""
@@ -97,13 +98,9 @@ class Snapshots:
         return self.spark.read.schema(schema).parquet(*(f"{s.folder}/{part}" for s in snapshots))
 
     def _published(self, prefix: str) -> Iterator[Snapshot]:
-        names = filter(None, map(_FOLDER_NAME.fullmatch, self._files.names(self.path, prefix)))
-        attempts = [Snapshot(int(name[1]), f"{self.path}/{name[0]}") for name in names]
-        listed = None
-        for snapshot in sorted(attempts, reverse=True):
-            if snapshot.version != listed and self.holds(snapshot, _MARKER):
-                listed = snapshot.version
-                yield snapshot
+        markers = filter(None, map(_MARKER_NAME.fullmatch, self._files.names(self.path, prefix)))
+        published = sorted(Snapshot(int(name[2]), f"{self.path}/{name[1]}") for name in markers)
+        return reversed({snapshot.version: snapshot for snapshot in published}.values())
 
 
 def _prefix(version: int) -> str:

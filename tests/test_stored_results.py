@@ -41,6 +41,18 @@ def test_only_whole_snapshots_are_read(spark, tmp_path):
     assert (stored.read().count(), stored.read_all("id bigint").count()) == (3, 4)
 
 
+def test_listing_snapshots_makes_no_call_for_each(spark, tmp_path, monkeypatch):
+    stored = Snapshots(spark, str(tmp_path))
+    for version in range(200):
+        stored.publish(version)
+
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda call: calls.append(call) or send(call))
+    assert [snapshot.version for snapshot in stored.newest_first()] == list(range(199, -1, -1))
+    assert sum(call.startswith("c\n") for call in calls) < 10
+
+
 def test_a_rerun_replaces_the_corpus_and_touches_nothing_else(spark, odd, tmp_path, caplog):
     (tmp_path / "notes.txt").write_text("someone else's file")
     tables, size = Tables(spark, odd), len(plain.corpus(odd))
