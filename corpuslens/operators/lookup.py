@@ -1,8 +1,8 @@
 """Looking a text's tokens up in word lists.
 
 Exploding tokens, joining and regrouping would shuffle the whole corpus and need a row key. A list
-that passes a size check is instead sent with the tasks, so the lookup is a plain projection that
-also works on streams. A larger list is joined, with the same result.
+that passes a size check is instead sent with the tasks, so the lookup is a plain projection.
+A larger list is joined, with the same result. Streaming jobs do either inside ``foreachBatch``.
 """
 
 from collections.abc import Callable, Sequence

@@ -20,6 +20,9 @@ from corpuslens.sources.snapshots import Snapshots
 from corpuslens.sources.tables import Tables
 from corpuslens.sources.word_lists import WordLists
 
+# An elastic net that silences the many rare terms, which an unpenalised fit memorises.
+DEFAULT_SETTING = Setting(penalty=0.01, l1_mix=0.5, max_iter=20)
+
 
 @dataclass(frozen=True)
 class SentimentModel:
@@ -29,14 +32,9 @@ class SentimentModel:
     classifier: LogisticRegressionModel
 
     @classmethod
-    def fit(cls, labelled: DataFrame, setting: Setting | None = None) -> "SentimentModel":
-        """Learn from the ``terms`` and ``label`` of posts; nothing else shapes the model.
-
-        The default is an elastic net that silences the many rare terms, which an unpenalised fit
-        memorises. Like the noise in a term's correlation, it shrinks with the root of the rows.
-        """
+    def fit(cls, labelled: DataFrame, setting: Setting = DEFAULT_SETTING) -> "SentimentModel":
+        """Learn from the ``terms`` and ``label`` of posts; nothing else shapes the model."""
         corpus = WeightedPosts.of(labelled, ["label"])
-        setting = setting or Setting(max(corpus.n_rows, 1) ** -0.5, l1_mix=0.5, max_iter=20)
         return cls(corpus.idf, fit_classifier(TrainingSet.of(corpus.rows), setting))
 
     @classmethod
@@ -58,9 +56,11 @@ class SentimentModel:
         return predict(self.classifier, weighted).drop("tf", "features")
 
 
-def train_model(posts: DataFrame, words: WordLists, model_path: str) -> None:
+def train_model(
+    posts: DataFrame, words: WordLists, model_path: str, setting: Setting = DEFAULT_SETTING
+) -> None:
     """Fit a model to the lexicon labels of raw posts and save it."""
-    SentimentModel.fit(labelled_posts(posts, words)).save(words.spark, model_path)
+    SentimentModel.fit(labelled_posts(posts, words), setting).save(words.spark, model_path)
 
 
 def score_exports(exports_path: str, tables: Tables, model_path: str, output: str) -> DataFrame:

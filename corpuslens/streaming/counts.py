@@ -1,10 +1,17 @@
-"""Live counts: sentiment by hour, a word cloud by day, and a classifier's daily agreement."""
+"""Live counts: sentiment by hour, a word cloud by day, and a classifier's daily agreement.
+
+Each batch is labelled and counted as a table, so word lists of any size work. Its counts are added
+to the snapshot before it and published under the batch's number, so a replay changes nothing.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from corpuslens.execution import scratch_path
+from corpuslens.execution import cached, scratch_path, spread
 from corpuslens.functions.columns import utc_day
 from corpuslens.operators.evaluation import CONFUSION, confusion_counts, with_metrics
 from corpuslens.operators.profiling import class_distribution
@@ -12,13 +19,15 @@ from corpuslens.operators.terms import WORD_CLOUD_TERMS, term_counts, top_terms
 from corpuslens.plans.corpus import english_posts, labelled_posts, with_sentiment, with_terms
 from corpuslens.plans.scoring import SentimentModel, train_model
 from corpuslens.sources.csv_records import read_csv
-from corpuslens.sources.snapshots import Snapshots
+from corpuslens.sources.snapshots import ROWS, Snapshots
 from corpuslens.sources.tables import Tables
 from corpuslens.sources.word_lists import WordLists
 from corpuslens.streaming.runner import post_stream, results, start
 
 _HOURLY_SCHEMA = "hour_start timestamp, sentiment int, n_rows bigint"
 _DAILY_TERMS_SCHEMA = "day date, rank int, term string, n bigint, size double"
+_TERM_TOTALS_SCHEMA = "day date, term string, n bigint"
+_DAYS_SCHEMA = "day date, version bigint"
 _AGREEMENT_SCHEMA = "day date, tp bigint, fp bigint, fn bigint, tn bigint"
 
 
@@ -26,9 +35,13 @@ def start_hourly_sentiment(
     posts: DataFrame, words: WordLists, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the number of English posts per UTC hour and three-way sentiment."""
-    scored = with_sentiment(english_posts(posts, words), words)
-    hourly = scored.withColumn("hour_start", F.window("created_at", "1 hour")["start"])
-    return _keep_totals(class_distribution(hourly, "sentiment", ["hour_start"]), output, interval)
+
+    def count(batch: DataFrame) -> DataFrame:
+        scored = with_sentiment(english_posts(batch, words), words)
+        hourly = scored.withColumn("hour_start", F.window("created_at", "1 hour")["start"])
+        return class_distribution(hourly, "sentiment", ["hour_start"])
+
+    return _keep_totals(posts, count, _HOURLY_SCHEMA, ["n_rows"], output, interval)
 
 
 def read_hourly_sentiment(spark: SparkSession, output: str) -> DataFrame:
@@ -45,20 +58,19 @@ def start_daily_terms(
 ) -> StreamingQuery:
     """Keep the exact ``n`` commonest terms of English posts for each UTC day.
 
-    The state store holds every term's count, and each batch emits only those that changed.
-    Counts never fall, so a day's new leaders are among its old leaders and the changed terms.
+    A batch rewrites the term totals, and ranks anew, only for the days that it has posts of. Its
+    snapshot says for every day which version holds that day's totals.
     """
-    dated = english_posts(posts, words).withColumn("day", utc_day("created_at"))
     stored = results(words.spark, output)
 
-    def publish(changed: DataFrame, number: int) -> None:
-        leaders = stored.read_latest(_DAILY_TERMS_SCHEMA, before=number)
-        contenders = changed.unionByName(leaders.select(changed.columns))
-        counts = contenders.groupBy("day", "term").agg(F.max("n").alias("n"))
-        stored.publish(number, rows=top_terms(counts, n, by=["day"]))
+    def publish(batch: DataFrame, number: int) -> None:
+        if stored.get(number):
+            return
+        dated = english_posts(spread(batch), words).withColumn("day", utc_day("created_at"))
+        with cached(term_counts(with_terms(dated, words), by=["day"])) as added:
+            _add_daily_terms(stored, number, added, n)
 
-    totals = term_counts(with_terms(dated, words), by=["day"])
-    return start(totals, output, publish, interval, mode="update")
+    return start(posts, output, publish, interval)
 
 
 def read_daily_terms(spark: SparkSession, output: str) -> DataFrame:
@@ -77,9 +89,13 @@ def start_classifier_monitor(
     spark, own_copy = words.spark, _model_copy(output)
     if Snapshots(spark, own_copy).latest() is None:
         SentimentModel.load(spark, model_path).save(spark, own_copy)
-    scored = SentimentModel.load(spark, own_copy).score(labelled_posts(posts, words))
-    daily = confusion_counts(scored.withColumn("day", utc_day("created_at")), ["day"])
-    return _keep_totals(daily, output, interval)
+    model = SentimentModel.load(spark, own_copy)
+
+    def count(batch: DataFrame) -> DataFrame:
+        scored = model.score(labelled_posts(batch, words))
+        return confusion_counts(scored.withColumn("day", utc_day("created_at")), ["day"])
+
+    return _keep_totals(posts, count, _AGREEMENT_SCHEMA, CONFUSION, output, interval)
 
 
 def read_classifier_monitor(spark: SparkSession, output: str) -> DataFrame:
@@ -122,11 +138,51 @@ def _model_copy(output: str) -> str:
     return f"{output}/model"
 
 
-def _keep_totals(totals: DataFrame, output: str, interval: str | None) -> StreamingQuery:
-    """Publish a whole aggregate after each batch. It has a few rows per hour or day."""
-    stored = results(totals.sparkSession, output)
+def _keep_totals(
+    posts: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
+    schema: str,
+    counters: Sequence[str],
+    output: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Publish the sums of ``counters`` after each batch. They take a few rows per hour or day."""
+    stored = results(posts.sparkSession, output)
 
     def publish(batch: DataFrame, number: int) -> None:
-        stored.publish(number, rows=batch.repartition(1))
+        if stored.get(number):
+            return
+        both = count(spread(batch)).unionByName(stored.read_latest(schema, before=number))
+        stored.publish(number, rows=_summed(both, counters))
+
+    return start(posts, output, publish, interval)
+
+
+def _add_daily_terms(stored: Snapshots, number: int, added: DataFrame, n: int) -> None:
+    touched = added.select("day").distinct()
+    is_touched = F.col("day").isin([row.day for row in touched.collect()])
+    days = stored.read_latest(_DAYS_SCHEMA, number, "days")
+    held_in = days.where(is_touched).groupBy("version").agg(F.collect_list("day"))
+    earlier = (
+        stored.read_from([stored.get(version)], _TERM_TOTALS_SCHEMA, "totals").where(
+            F.col("day").isin(its_days)
+        )
+        for version, its_days in held_in.collect()
+    )
+    totals = _summed(reduce(DataFrame.unionByName, earlier, added), ["n"])
+
+    def replaced(old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.where(~is_touched).unionByName(new).hint("rebalance")
+
+    with stored.publishing(number) as folder:
+        totals.write.partitionBy("day").parquet(f"{folder}/totals")
+        totals = stored.spark.read.schema(_TERM_TOTALS_SCHEMA).parquet(f"{folder}/totals")
+        leaders = stored.read_latest(_DAILY_TERMS_SCHEMA, before=number)
+        replaced(leaders, top_terms(totals, n, by=["day"])).write.parquet(f"{folder}/{ROWS}")
+        moved = touched.withColumn("version", F.lit(number).cast("bigint"))
+        replaced(days, moved).write.parquet(f"{folder}/days")
+
 
-    return start(totals, output, publish, interval, mode="complete")
+def _summed(counts: DataFrame, counters: Sequence[str]) -> DataFrame:
+    keys = [column for column in counts.columns if column not in counters]
+    return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counters))

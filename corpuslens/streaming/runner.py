@@ -59,13 +59,11 @@ def start(
     output: str,
     publish: Callable[[DataFrame, int], None],
     interval: str | None = None,
-    mode: str = "append",
 ) -> StreamingQuery:
     """Call ``publish`` for each batch. After a stop, the last batch can come again unchanged."""
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{output}/progress")
+        stream.writeStream.option("checkpointLocation", f"{output}/progress")
         .foreachBatch(publish)
         .trigger(**trigger)
         .start()

@@ -5,7 +5,6 @@ prior for the next, so old posts are never read again. Hashed features keep the
 while new words appear, and the TF-IDF weights follow the document counts so far.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,12 +24,14 @@ from corpuslens.operators.topic_updates import expected_counts, random_topics, s
 from corpuslens.operators.topics import FEATURES_PER_TOPIC, ITERATIONS, TOPICS
 from corpuslens.plans.corpus import english_posts, with_terms
 from corpuslens.reporting import report
+from corpuslens.sources.snapshots import Snapshots
 from corpuslens.sources.tables import Tables
 from corpuslens.sources.word_lists import WordLists
 from corpuslens.streaming.runner import post_stream, results, start
 
-# A batch gets passes in proportion to its share of all posts so far, but at least this many.
-MIN_PASSES = 3
+# A snapshot holds its own batch's term counts. Every so many hold the totals instead, so that no
+# read has to go back further.
+BATCHES_PER_TERM_TOTAL = 16
 
 _MODEL_SCHEMA = "bucket int, df bigint, counts array<double>, n_rows bigint, n_batches int"
 _TERMS_SCHEMA = "term string, n bigint"
@@ -66,7 +67,7 @@ class TopicState:
         totals = {"n_rows": F.lit(self.n_rows).cast("bigint"), "n_batches": F.lit(self.n_batches)}
         return spark.createDataFrame(pa.table(columns)).withColumns(totals)
 
-    def updated(self, hashed: DataFrame, retention: float) -> "TopicState":
+    def updated(self, hashed: DataFrame, retention: float, passes: int) -> "TopicState":
         """The state after a batch of ``tf`` vectors, with old weights scaled by ``retention``."""
         frequencies = fit_idf(hashed)
         df, n_rows = self.df + frequencies.docFreq, self.n_rows + frequencies.numDocs
@@ -75,7 +76,6 @@ class TopicState:
 
         # Noise in the starting point lets topics that have seen little so far find their own theme.
         topics = self.counts + random_topics(TOPICS, BUCKETS, SEED + self.n_batches)
-        passes = max(MIN_PASSES, math.ceil(ITERATIONS * frequencies.numDocs / n_rows))
         with cached(sparse_documents(weighting.transform(hashed))) as documents:
             for _ in range(passes):
                 counts = retention * self.counts + expected_counts(documents, topics)
@@ -89,8 +89,12 @@ def start_topic_updates(
     output: str,
     interval: str | None = None,
     retention: float = 1.0,
+    passes: int = ITERATIONS,
 ) -> StreamingQuery:
-    """Update and save the model after each batch. A ``retention`` below 1 lets old batches fade."""
+    """Update the model by ``passes`` over each batch, and save it.
+
+    A ``retention`` below 1 lets old batches fade.
+    """
     stored = results(words.spark, output)
 
     def publish(batch: DataFrame, number: int) -> None:
@@ -101,8 +105,11 @@ def start_topic_updates(
             if hashed.count() == 0:
                 return
             state = TopicState.from_frame(stored.read_latest(_MODEL_SCHEMA, before=number))
-            state = state.updated(hashed, retention)
-            stored.publish(number, rows=state.to_frame(words.spark), terms=term_counts(hashed))
+            terms = term_counts(hashed)
+            if state.n_batches % BATCHES_PER_TERM_TOTAL == 0:
+                terms = _summed(terms.unionByName(_saved_terms(stored)))
+            state = state.updated(hashed, retention, passes)
+            stored.publish(number, rows=state.to_frame(words.spark), terms=terms)
         report("topic model", {"batches": state.n_batches, "rows": state.n_rows})
 
     return start(posts, output, publish, interval)
@@ -118,7 +125,7 @@ def read_topics(spark: SparkSession, output: str) -> DataFrame:
         .withColumn("weight", smoothed / F.sum(smoothed).over(Window.partitionBy("topic")))
         .transform(top_rows, [F.desc("weight"), "bucket"], FEATURES_PER_TOPIC, by=["topic"])
     )
-    terms = stored.read_all(_TERMS_SCHEMA, "terms").groupBy("term").agg(F.sum("n").alias("n"))
+    terms = _summed(_saved_terms(stored))
     names = name_buckets(terms).select("bucket", F.col("top_term").alias("term"))
     named = heaviest.join(names, "bucket", "left")
     return named.select("topic", "rank", "bucket", "term", "weight", "n_rows", "n_batches")
@@ -130,3 +137,14 @@ def stream_topic_update(spark: SparkSession, folder: str) -> DataFrame:
     posts = post_stream(spark, tables.path("tweets"))
     start_topic_updates(posts, tables, output).awaitTermination()
     return read_topics(spark, output)
+
+
+def _saved_terms(stored: Snapshots) -> DataFrame:
+    """The last total of term counts, and the counts of the batches since."""
+    snapshots = list(stored.newest_first())
+    since_total = (len(snapshots) - 1) % BATCHES_PER_TERM_TOTAL
+    return stored.read_from(snapshots[: since_total + 1], _TERMS_SCHEMA, "terms")
+
+
+def _summed(terms: DataFrame) -> DataFrame:
+    return terms.groupBy("term").agg(F.sum("n").alias("n"))

@@ -10,19 +10,27 @@ import numpy as np
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
+from corpuslens.operators import lookup
 from corpuslens.operators.features import hashed_tf
 from corpuslens.plans.corpus import labelled_posts
 from corpuslens.plans.scoring import SentimentModel, train_model
 from corpuslens.sources.tables import Tables
 from corpuslens.statements import statements
 from corpuslens.streaming import counts, exports, topics
-from corpuslens.streaming.runner import export_stream, post_stream
+from corpuslens.streaming.runner import export_stream, post_stream, results
 from tests import builders, plain
 from tests.faults import stopping
 
 MOMENTS = ["after", "before", None]
 
 
+@pytest.fixture(params=["small", "oversized"])
+def any_word_lists(request, monkeypatch):
+    """Run once as usual, and once with the stop words too many to travel with the tasks."""
+    if request.param == "oversized":
+        monkeypatch.setattr(lookup, "MAX_INLINE_ENTRIES", 10)
+
+
 def run(start, moment=None):
     """Run a query to its end, or until it is stopped around its first publication."""
     if moment is None:
@@ -49,6 +57,7 @@ def shuffled_thirds(folder):
         ("stream_daily_terms", counts.start_daily_terms, counts.read_daily_terms),
     ],
 )
+@pytest.mark.usefixtures("any_word_lists")
 def test_counts_survive_stops_and_late_posts(spark, planted, tmp_path, name, start, read):
     inbox, output, tables = tmp_path / "inbox", str(tmp_path / "out"), Tables(spark, planted)
     for number, (posts, moment) in enumerate(zip(shuffled_thirds(planted), MOMENTS)):
@@ -69,6 +78,8 @@ def test_a_term_that_leads_only_at_the_end_has_its_whole_count(spark, empty, tmp
 
     leaders = sorted(counts.read_daily_terms(spark, output).collect())
     assert [(row.term, row.n) for row in leaders] == [("tortoise", 4), *[("fox", 1)] * 3]
+    # The last batch had posts of two days, and left the totals of the other two alone.
+    assert results(spark, output).read("totals").select("day").distinct().count() == 2
 
 
 def test_arriving_csv_files_are_labelled_exactly_once(spark, odd, tmp_path):
@@ -126,6 +137,7 @@ def test_parquet_files_that_spark_would_read_twice_are_refused(spark, empty, tmp
         run(lambda: counts.start_hourly_sentiment(stream, Tables(spark, empty), output))
 
 
+@pytest.mark.usefixtures("any_word_lists")
 def test_the_monitor_keeps_its_model_and_equals_batch_scoring(spark, planted, tmp_path):
     inbox, output, tables = tmp_path / "inbox", str(tmp_path / "out"), Tables(spark, planted)
     model_path = str(tmp_path / "model")
@@ -180,10 +192,29 @@ def test_topics_resume_from_the_saved_model_and_take_up_a_new_theme(spark, empty
         assert set(theme) in leaders.values()
 
 
+def test_topics_are_named_from_all_batches_without_reading_all(spark, empty, tmp_path, monkeypatch):
+    monkeypatch.setattr(topics, "BATCHES_PER_TERM_TOTAL", 2)
+    inbox, output = tmp_path / "inbox", str(tmp_path / "out")
+    for number, word in enumerate(["hare", "hare", "fox", "hare"]):
+        deliver(inbox, number, [builders.post(number, f"the {word}")])
+    stream = post_stream(spark, str(inbox), 1)
+    run(lambda: topics.start_topic_updates(stream, Tables(spark, empty), output, passes=1))
+
+    saved = topics._saved_terms(results(spark, output))
+    assert dict(saved.groupBy("term").sum("n").collect()) == {"hare": 3, "fox": 1}
+    assert len({file.rpartition("/")[0] for file in saved.inputFiles()}) == 2
+
+
+def test_every_post_of_a_collection_updates_the_topics_once(spark, planted):
+    found = topics.stream_topic_update(spark, planted).collect()
+    assert len(found) == 100
+    assert {(row.n_rows, row.n_batches) for row in found} == {(len(plain.corpus(planted)), 1)}
+
+
 def test_retention_lets_the_weight_of_old_batches_fade(spark):
     old = topics.TopicState(np.full((10, 40_000), 2.0), np.zeros(40_000, int), 99, 5)
     batch = hashed_tf(spark.createDataFrame([(["good", "good"],)], "terms array<string>"))
-    new = old.updated(batch, retention=0.25)
+    new = old.updated(batch, retention=0.25, passes=2)
 
     assert (new.n_rows, new.n_batches, new.df.sum()) == (100, 6, 1)
     assert (new.counts - 0.5).sum() == pytest.approx(2 * np.log(101 / 2))
