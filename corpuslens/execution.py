@@ -16,8 +16,9 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-CONCURRENT_JOBS = 8
-MAX_TRAINING_ROWS_PER_PARTITION = 1_000_000
+# Session settings, with their defaults.
+CONCURRENT_JOBS = ("spark.corpuslens.concurrentJobs", "8")
+TRAINING_ROWS_PER_PARTITION = ("spark.corpuslens.trainingRowsPerPartition", "20000")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +43,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor."""
+    """Compute ``df`` once into the shared folder, where it outlives any executor.
+
+    Spark removes the files once the result is no longer in use, provided that the session was
+    started with ``spark.cleaner.referenceTracking.cleanCheckpoints=true``.
+    """
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
@@ -75,47 +80,44 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def training_partitions(n_rows: int, rows_per_merge: int) -> int:
-    """The number of partitions for an iterative fit, from the size of the data alone.
-
-    Each iteration merges one model-sized result per partition, which takes about as long as
-    processing ``rows_per_merge`` rows. The square root balances the two costs.
-    """
-    balanced = math.ceil(math.sqrt(n_rows / rows_per_merge))
-    return max(1, balanced, math.ceil(n_rows / MAX_TRAINING_ROWS_PER_PARTITION))
+def training_partitions(spark: SparkSession, n_rows: int) -> int:
+    """The tasks of an iterative fit: in proportion to the rows, and the same on any cluster."""
+    return max(1, math.ceil(n_rows / int(spark.conf.get(*TRAINING_ROWS_PER_PARTITION))))
 
 
 def stable_layout(df: DataFrame, partitions: int) -> DataFrame:
     """Materialize the rows of ``df`` in partitions and an order that depend only on their values.
 
-    MLlib seeds each partition separately and adds floats in row order, so a seed alone does not
-    make a fit repeatable. Copies of a row are counted before the shuffle and dealt out across
-    the partitions afterwards, so a much-repeated row does not pile up in one task.
+    MLlib adds floats in row order, so a seed alone does not make a fit repeatable. Rows are
+    shuffled once, by their hash. A row whose copies would fill a tenth of a partition is counted
+    first and dealt out across the partitions, so that it does not pile up in one task.
     """
-    columns = df.columns
+    hashed = df.withColumn("_hash", F.xxhash64(*df.columns))
+    rows = hashed.withColumn("_copies", F.lit(1))
+    if partitions > 1:
+        counts = hashed.groupBy("_hash").agg(F.count("*").alias("_copies"))
+        hot = F.broadcast(materialize(counts.where(F.col("_copies") > df.count() / partitions / 10)))
+        if not hot.isEmpty():
+            one_of_each = hashed.join(hot, "_hash").dropDuplicates(["_hash"])
+            rows = rows.join(hot, "_hash", "left_anti").unionByName(one_of_each)
+
     last_copy = F.col("_copies") - 1
     hands = F.sequence(F.lit(0), F.least(last_copy, F.lit(partitions - 1)))
     first_partition = F.pmod("_hash", F.lit(partitions))
     return materialize(
-        df.groupBy(*columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_hash", F.xxhash64(*columns))
-        .withColumn("_hand", F.explode(hands))
+        rows.withColumn("_hand", F.explode(hands))
         .repartitionById(partitions, (first_partition + F.col("_hand")).cast("int"))
-        .sortWithinPartitions("_hash", *columns)
+        .sortWithinPartitions("_hash")
         .withColumn("_copy", F.explode(F.sequence("_hand", last_copy, F.lit(partitions))))
-        .select(*columns)
+        .select(*df.columns)
     )
 
 
 def concurrently(
-    spark: SparkSession,
-    work: Callable[[Item], Result],
-    items: Iterable[Item],
-    threads: int = CONCURRENT_JOBS,
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Apply ``work`` to every item, letting the Spark jobs it starts share the cluster."""
-    with ThreadPoolExecutor(threads) as pool:
+    with ThreadPoolExecutor(int(spark.conf.get(*CONCURRENT_JOBS))) as pool:
         # Wrapping once per item gives each thread its own copy of the caller's job properties.
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         try:

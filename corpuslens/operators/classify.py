@@ -30,9 +30,6 @@ from corpuslens.operators.features import blank_vectors, vector_width
 from corpuslens.operators.frames import small_frame
 from corpuslens.operators.splits import FOLDS
 
-# Merging one task's gradient takes about as long as computing it over this many rows.
-_ROWS_PER_MERGE = 10_000
-
 
 class Setting(NamedTuple):
     """The strength of the penalty on standardised features, its L1 share and an iteration limit.
@@ -71,7 +68,7 @@ class TrainingSet:
         rows = df.select("label", fold.alias("fold"), sized(features, "features", width))
         cells = rows.groupBy("fold", "label").count().collect()
         counts = {(fold, label): n for fold, label, n in cells}
-        partitions = training_partitions(sum(counts.values()), _ROWS_PER_MERGE)
+        partitions = training_partitions(df.sparkSession, sum(counts.values()))
         return cls(stable_layout(rows, partitions), width, counts)
 
     def without_fold(self, fold: int) -> "TrainingSet":
@@ -91,11 +88,12 @@ class TrainingSet:
 
 
 class TunedClassifier(NamedTuple):
-    """A model fitted on all training rows, its setting and that one's mean validation accuracy."""
+    """A model fitted on all training rows, its setting and that one's mean validation scores."""
 
     model: LogisticRegressionModel
     setting: Setting
-    cv_accuracy: float | None
+    cv_accuracy: float | None = None
+    cv_auc: float | None = None
 
 
 def fit_classifier(
@@ -177,9 +175,9 @@ def tune_classifier(
             scores["auc"][cell.candidate].append(cell.auc)
 
     best = max(sorted(grid), key=lambda s: mean(scores[metric][_candidate(grid, s)] or [0]))
-    accuracies = scores["accuracy"][_candidate(grid, best)]
-    cv_accuracy = float(mean(accuracies)) if accuracies else None
-    return TunedClassifier(fit_classifier(examples, best), best, cv_accuracy)
+    by_fold = (scores[name][_candidate(grid, best)] for name in ("accuracy", "auc"))
+    means = (float(mean(values)) if values else None for values in by_fold)
+    return TunedClassifier(fit_classifier(examples, best), best, *means)
 
 
 def _candidate(grid: Sequence[Setting], setting: Setting) -> int:

@@ -1,33 +1,37 @@
-"""A topic model that can be trained a step at a time.
+"""The passes over a corpus from which every topic model here is made.
 
-MLlib's LDA always starts from random topics, so it can neither follow a stream nor pause to check
-its progress. This is the same variational method with the topics exposed between steps: tasks
-assign their own documents' weights to topics, and Spark adds the assignments up by feature.
+Tasks assign their own documents' weights to topics by variational inference, and Spark adds the
+assignments up by feature. The sums are in fixed point, so they are exactly the same however the
+documents are partitioned, and no document has to be shuffled.
+
+MLlib's LDA is not used because it draws each iteration's documents with replacement, even at a
+rate of 1, and can neither follow a stream nor pause to check its progress.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuslens.functions.columns import ColumnOrName
 from corpuslens.functions.vectors import vector_indices, vector_values
 from corpuslens.operators.batches import bounded_slices
 from corpuslens.operators.splits import SEED
-from corpuslens.operators.topics import has_weight
 
 MAX_MODEL_CELLS = 1 << 25
 
 # A fixed number of steps makes a document's mix independent of the others in its batch.
 _INFERENCE_STEPS = 20
-_ENTRIES_PER_SLICE = 1 << 14
-# Topics start out near 1 everywhere, with just enough noise to tell them apart.
-_START_SHAPE = 100.0
+_ENTRIES_PER_SLICE = 1 << 13
+_FIXED_POINT = 1 << 20
+# Topics start out near 1 everywhere, with enough noise to move apart within a few iterations.
+_START_SHAPE = 10.0
 
 
 def random_topics(k: int, width: int, seed: int = SEED) -> np.ndarray:
@@ -37,6 +41,11 @@ def random_topics(k: int, width: int, seed: int = SEED) -> np.ndarray:
     return np.random.default_rng(seed).gamma(_START_SHAPE, 1 / _START_SHAPE, (k, width))
 
 
+def has_weight(vector: ColumnOrName) -> Column:
+    """True for a vector with a positive value; any other says nothing about topics."""
+    return F.coalesce(F.array_max(vector_values(vector)) > 0, F.lit(False))
+
+
 def sparse_documents(df: DataFrame, features: str = "features") -> DataFrame:
     """The non-empty vectors of a column as ``(indices, values)``, the input of the steps here."""
     return df.where(has_weight(features)).select(
@@ -48,25 +57,40 @@ def expected_counts(documents: DataFrame, topics: np.ndarray) -> np.ndarray:
     """How much of each feature's weight in ``documents`` the current topics each account for."""
     k, width = topics.shape
     names = [f"topic_{topic}" for topic in range(k)]
-    schema = ", ".join(["feature bigint", *(f"{name} double" for name in names)])
-    expected = _exp_digamma(topics) / _exp_digamma(topics.sum(axis=1, keepdims=True))
+    schema = ", ".join(["feature bigint", *(f"{name} bigint" for name in names)])
 
-    with _shared(documents.sparkSession, expected) as likelihoods:
+    with _shared(documents.sparkSession, _likelihoods(topics)) as likelihoods:
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = np.zeros((k, width))
             for block in _blocks(batches):
-                assigned, _ = _infer(block, likelihoods.value)
+                assigned = np.rint(_infer(block, likelihoods.value)[0] * _FIXED_POINT)
                 for topic in range(k):
                     totals[topic] += np.bincount(block.features, assigned[topic], width)
             used = np.flatnonzero(totals.any(axis=0))
-            yield pa.record_batch([used, *totals[:, used]], ["feature", *names])
+            yield pa.record_batch([used, *totals[:, used].astype(np.int64)], ["feature", *names])
 
         sums = documents.mapInArrow(assign, schema).groupBy("feature").sum(*names).toArrow()
 
     counts = np.zeros((k, width))
     counts[:, sums["feature"].to_numpy()] = [column.to_numpy() for column in sums.columns[1:]]
-    return counts
+    return counts / _FIXED_POINT
+
+
+def topic_mix(topics: np.ndarray, features: str = "features") -> Column:
+    """An array of a vector's topic shares that sums to 1, or of zeros if it has no weight."""
+    k, likelihoods = len(topics), _likelihoods(topics)
+
+    @F.arrow_udf("array<double>")
+    def mix(indices: pa.Array, values: pa.Array, is_weighted: pa.Array) -> pa.Array:
+        weighted = pa.record_batch({"indices": indices, "values": values}).filter(is_weighted)
+        shares = np.zeros((len(indices), k))
+        if weighted.num_rows:
+            mixes = np.hstack([_infer(block, likelihoods)[1] for block in _blocks([weighted])])
+            shares[is_weighted.to_numpy(zero_copy_only=False)] = (mixes / sum(mixes)).T
+        return pa.ListArray.from_arrays(np.arange(0, shares.size + 1, k), shares.ravel())
+
+    return mix(vector_indices(features), vector_values(features), has_weight(features))
 
 
 def held_out_perplexity(documents: DataFrame, topics: np.ndarray) -> float | None:
@@ -100,7 +124,7 @@ class _Block(NamedTuple):
     weights: np.ndarray
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[_Block]:
     for batch in batches:
         lengths = batch["indices"].value_lengths().to_numpy()
         for rows in bounded_slices(lengths, _ENTRIES_PER_SLICE):
@@ -121,6 +145,10 @@ def _infer(block: _Block, likelihoods: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return assigned, mixes
 
 
+def _likelihoods(topics: np.ndarray) -> np.ndarray:
+    return _exp_digamma(topics) / _exp_digamma(topics.sum(axis=1, keepdims=True))
+
+
 def _exp_digamma(x: np.ndarray) -> np.ndarray:
     """``exp(digamma(x))`` to five digits: a series at ``x + 3``, stepped back by the recurrence."""
     y = x + 2.5

@@ -1,19 +1,25 @@
-"""Latent Dirichlet allocation with MLlib, and what can be read from documents' topic mixes."""
+"""Latent Dirichlet allocation, and what can be read from documents' topic mixes."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count, islice
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslens.execution import evaluate_once, materialize, stable_layout, training_partitions
-from corpuslens.functions.columns import ColumnOrName
-from corpuslens.functions.vectors import vector_values
-from corpuslens.operators.features import BUCKETS, blank_vectors, vector_width
+from corpuslens.execution import evaluate_once, materialize
+from corpuslens.operators.features import vector_width
 from corpuslens.operators.ordering import top_rows
 from corpuslens.operators.splits import SEED
+from corpuslens.operators.topic_updates import (
+    expected_counts,
+    random_topics,
+    sparse_documents,
+    topic_mix,
+)
 
 # The standard topic model, and how much of each topic is shown.
 TOPICS = 10
@@ -21,83 +27,72 @@ ITERATIONS = 10
 FEATURES_PER_TOPIC = 10
 DOCUMENTS_PER_TOPIC = 5
 
-# Iteration t moves the topics by (LEARNING_OFFSET + t) ** -LEARNING_DECAY. With MLlib's default
-# offset of 1,024, three quarters of the random start would still be there after ten iterations.
+# Iteration t moves the topics by (LEARNING_OFFSET + t) ** -LEARNING_DECAY.
 LEARNING_OFFSET = 1.0
 LEARNING_DECAY = 0.51
-MIN_BATCH_DOCUMENTS = 5_000
 
-# Merging this many features of a task's result costs about as much as one document.
-_FEATURES_PER_DOCUMENT = 50
+# A task with fewer documents spends more on handing in its counts than on making them.
+_FEWEST_DOCUMENTS_PER_TASK = 6_000
 
 
 @dataclass(frozen=True)
 class TopicCorpus:
-    """A corpus's non-empty ``features`` vectors, laid out for any number of repeatable fits."""
+    """A corpus's ``features`` vectors, stored for any number of fits."""
 
     rows: DataFrame
-    n_rows: int
+    width: int
 
     @classmethod
     def of(cls, df: DataFrame, features: str = "features") -> "TopicCorpus":
-        rows = df.where(has_weight(features)).select(F.col(features).alias("features"))
-        n_rows, width = rows.count(), vector_width(df, features)
-        if n_rows == 0:
-            return cls(blank_vectors(df.sparkSession, "features", width), 0)
-        merge_cost = max(width, BUCKETS) // _FEATURES_PER_DOCUMENT
-        return cls(stable_layout(rows, training_partitions(n_rows, merge_cost)), n_rows)
+        rows = materialize(df.select(F.col(features).alias("features")))
+        tasks = max(1, math.ceil(rows.count() / _FEWEST_DOCUMENTS_PER_TASK))
+        return cls(rows.coalesce(tasks), vector_width(df, features))
 
 
-def has_weight(vector: ColumnOrName) -> Column:
-    """True for a vector with a positive value; any other says nothing about topics."""
-    return F.coalesce(F.array_max(vector_values(vector)) > 0, F.lit(False))
+@dataclass(frozen=True)
+class TopicModel:
+    """Each topic's pseudo-count of each feature, as a matrix with a row per topic."""
 
+    spark: SparkSession
+    topics: np.ndarray
 
-def fit_topics(
-    corpus: TopicCorpus,
-    k: int = TOPICS,
-    iterations: int = ITERATIONS,
-    batch_share: float | None = None,
-    seed: int = SEED,
-) -> LDAModel:
-    """Fit ``k`` topics by online variational Bayes (Hoffman, Blei and Bach, 2010).
-
-    Each iteration learns from a mini-batch drawn from the whole corpus. By default the batches
-    add up to the size of the corpus, or to more where they would be too small to learn from.
+    @property
+    def k(self) -> int:
+        return len(self.topics)
+
+
+def training_steps(corpus: TopicCorpus, k: int = TOPICS, seed: int = SEED) -> Iterator[TopicModel]:
+    """The model after each iteration of variational Bayes (Hoffman, Blei and Bach, 2010).
+
+    Every iteration reads every document once, whatever the size of the corpus.
     """
-    if batch_share is None:
-        batch_share = min(1.0, max(1 / iterations, MIN_BATCH_DOCUMENTS / max(corpus.n_rows, 1)))
-    estimator = LDA(
-        k=k,
-        maxIter=iterations,
-        seed=seed,
-        subsamplingRate=batch_share,
-        learningOffset=LEARNING_OFFSET,
-        learningDecay=LEARNING_DECAY,
-    )
-    return estimator.fit(corpus.rows)
+    documents, topics = sparse_documents(corpus.rows), random_topics(k, corpus.width, seed)
+    for iteration in count(1):
+        step = (LEARNING_OFFSET + iteration) ** -LEARNING_DECAY
+        topics = (1 - step) * topics + step * (1 / k + expected_counts(documents, topics))
+        yield TopicModel(documents.sparkSession, topics)
 
 
-def describe_topics(model: LDAModel, n: int | None = FEATURES_PER_TOPIC) -> DataFrame:
+def fit_topics(
+    corpus: TopicCorpus, k: int = TOPICS, iterations: int = ITERATIONS, seed: int = SEED
+) -> TopicModel:
+    """The ``k`` topics after a fixed number of ``training_steps``."""
+    return next(islice(training_steps(corpus, k, seed), iterations - 1, None))
+
+
+def describe_topics(model: TopicModel, n: int | None = FEATURES_PER_TOPIC) -> DataFrame:
     """``(topic, rank, feature, probability)`` for each topic's ``n`` heaviest features, or all."""
-    ranked = F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("index", "entry")
-    return (
-        model.describeTopics(model.vocabSize() if n is None else n)
-        .select("topic", ranked)
-        .select(
-            "topic",
-            (F.col("index") + 1).alias("rank"),
-            F.col("entry.termIndices").alias("feature"),
-            F.col("entry.termWeights").alias("probability"),
-        )
-    )
+    probabilities = model.topics / model.topics.sum(axis=1, keepdims=True)
+    heaviest = np.argsort(-probabilities, axis=1, kind="stable")[:, :n].astype(np.int32)
+    topic, place = np.indices(heaviest.shape, np.int32)
+    columns = (topic, place + 1, heaviest, probabilities[topic, heaviest])
+    names = ["topic", "rank", "feature", "probability"]
+    return model.spark.createDataFrame(pa.table([column.ravel() for column in columns], names))
 
 
-def topic_distribution(model: LDAModel, df: DataFrame, features: str = "features") -> DataFrame:
+def topic_distribution(model: TopicModel, df: DataFrame, features: str = "features") -> DataFrame:
     """Add ``mix``: an array of topic shares that sums to 1, or is all zeros for an empty vector."""
-    columns = {model.featuresCol: features, model.topicDistributionCol: "_mix"}
-    inferred = model.transform(df, columns)
-    return evaluate_once(inferred, "mix", vector_to_array(F.col("_mix"))).drop("_mix")
+    return evaluate_once(df, "mix", topic_mix(model.topics, features))
 
 
 def dominant_topic(mixes: DataFrame) -> DataFrame:

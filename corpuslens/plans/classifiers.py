@@ -7,7 +7,6 @@ topics use no labels and are fitted on the whole corpus; test labels only ever f
 from collections.abc import Sequence
 from functools import cached_property, reduce
 
-from pyspark.ml.clustering import LDAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +27,7 @@ from corpuslens.operators.evaluation import CONFUSION
 from corpuslens.operators.features import bucket_terms
 from corpuslens.operators.frames import small_frame
 from corpuslens.operators.splits import TEST, TRAIN, on_side, train_test_split
+from corpuslens.operators.topics import TopicModel
 from corpuslens.plans.corpus import SIGHTING, labelled_posts
 from corpuslens.plans.features import WeightedPosts
 from corpuslens.plans.topics import fit_topic_model, with_topic_features
@@ -55,16 +55,24 @@ class Experiment:
     """A labelled corpus, weighted and split, on which any of the four models can be tried.
 
     With ``train_only``, not even the texts of the test side shape the weighting or the topics.
+    Rows with one ``key`` share a side and a fold. Tuning is by ``accuracy`` or by ``auc``.
     """
 
-    def __init__(self, labelled: DataFrame, keep: Sequence[str] = (), train_only: bool = False):
-        self.spark = labelled.sparkSession
+    def __init__(
+        self,
+        labelled: DataFrame,
+        keep: Sequence[str] = (),
+        train_only: bool = False,
+        key: str = "tweet_id",
+        tune_by: str = "accuracy",
+    ):
+        self.spark, self._tune_by = labelled.sparkSession, tune_by
         self._fit_on = F.col("side") == TRAIN if train_only else F.lit(True)
-        divided = train_test_split(labelled, "tweet_id")
+        divided = train_test_split(labelled, key)
         self.corpus = WeightedPosts.of(divided, [*keep, "label", "side", "fold"], self._fit_on)
 
     @cached_property
-    def topic_model(self) -> LDAModel:
+    def topic_model(self) -> TopicModel:
         return fit_topic_model(self.corpus.rows.where(self._fit_on))
 
     def rows(self, with_topics: bool = False) -> DataFrame:
@@ -76,42 +84,49 @@ class Experiment:
         return materialize(enhanced)
 
     def compare(self, models: Sequence[str] = MODELS) -> DataFrame:
-        """One row per model with its setting, its test metrics and its gain over its baseline."""
+        """Each model's setting, test metrics, gain over its baseline and ``train_accuracy``."""
         families = [[m for m in models if (m in ENHANCED) == wanted] for wanted in (False, True)]
         outcomes = concurrently(self.spark, self._try_family, filter(None, families))
         described, scored = (reduce(DataFrame.unionByName, parts) for parts in zip(*outcomes))
-        metrics = _measure(scored, described, "model")
+        fitted = evaluation.confusion_counts(on_side(scored, TRAIN), ["model"])
+        accuracy = evaluation.with_metrics(fitted).select("model", "accuracy")
+        metrics = _measure(on_side(scored, TEST), described, "model").join(
+            accuracy.withColumnRenamed("accuracy", "train_accuracy"), "model", "left"
+        )
         return evaluation.with_gains(metrics, ENHANCED).select("*", self.corpus.size)
 
     def _try_family(self, models: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """Fit models that share their features; return their settings and scored test rows."""
+        """Fit models that share their features; return their settings and scored rows."""
         rows = self.rows(with_topics=models[0] in ENHANCED)
         examples = _train_side(rows)
 
         def train(name: str) -> TunedClassifier:
             if name not in TUNED:
-                return TunedClassifier(fit_classifier(examples), UNPENALISED, None)
-            tuned = tune_classifier(examples)
+                return TunedClassifier(fit_classifier(examples), UNPENALISED)
+            tuned = tune_classifier(examples, metric=self._tune_by)
             report(f"setting of {name}", tuned.setting._asdict())
             return tuned
 
         fits = list(zip(models, concurrently(self.spark, train, models)))
         described = [(name, examples.width, *fit.setting, fit.cv_accuracy) for name, fit in fits]
+        results = ("side", "label", "margin", "prediction")
         scored = (
-            predict(fit.model, on_side(rows, TEST)).withColumn("model", F.lit(name))
+            predict(fit.model, rows).select(F.lit(name).alias("model"), *results)
             for name, fit in fits
         )
-        return (
-            small_frame(self.spark, described, _MODEL_SCHEMA),
-            reduce(DataFrame.unionByName, scored).select("model", "label", "margin", "prediction"),
-        )
+        return small_frame(self.spark, described, _MODEL_SCHEMA), reduce(DataFrame.union, scored)
+
+
+def metrics_by_side(scored: DataFrame) -> DataFrame:
+    """All metrics of the train side and of the test side, also of one that has no rows."""
+    sides = small_frame(scored.sparkSession, [(TRAIN,), (TEST,)], "side string")
+    return _measure(scored, sides, "side")
 
 
 def baseline_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """The unpenalised TF-IDF classifier's metrics on the train side and on the test side."""
     experiment = _experiment(spark, folder)
-    sides = small_frame(spark, [(TRAIN,), (TEST,)], "side string")
-    metrics = _measure(_baseline_predictions(experiment), sides, "side")
+    metrics = metrics_by_side(_baseline_predictions(experiment))
     return metrics.select("side", experiment.corpus.size, *_UNTUNED_METRICS)
 
 

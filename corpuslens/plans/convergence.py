@@ -1,28 +1,23 @@
 """How many iterations the ten-topic model needs."""
 
-from functools import partial
+from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpuslens.execution import cached, concurrently
-from corpuslens.operators.features import BUCKETS
 from corpuslens.operators.frames import small_frame
 from corpuslens.operators.splits import TEST, TRAIN, on_side, train_test_split
-from corpuslens.operators.topic_updates import (
-    expected_counts,
-    held_out_perplexity,
-    random_topics,
-    sparse_documents,
-)
-from corpuslens.operators.topics import ITERATIONS, LEARNING_DECAY, LEARNING_OFFSET, TOPICS
+from corpuslens.operators.topic_updates import held_out_perplexity, sparse_documents
+from corpuslens.operators.topics import ITERATIONS, TOPICS, TopicCorpus, training_steps
 from corpuslens.plans.features import weighted_corpus
 from corpuslens.reporting import report
 from corpuslens.sources.tables import Tables
 
-# Training has converged once this many iterations in a row each gain less than the tolerance.
-PATIENCE = 2
+# Training has converged once this many iterations together fail to beat the best before them by
+# the tolerance. While the topics first move apart, perplexity can rise for about ten iterations.
+PATIENCE = 15
 TOLERANCE = 0.002
-MAX_ITERATIONS = 60
+MAX_ITERATIONS = 200
 # A model is good enough when its perplexity is within this share of the best one.
 ACCEPTABLE_EXCESS = 0.01
 
@@ -33,35 +28,35 @@ _SCHEMA = """
 
 
 def train_until_converged(
-    train: DataFrame,
-    held_out: DataFrame,
-    k: int = TOPICS,
-    width: int = BUCKETS,
-    max_iterations: int = MAX_ITERATIONS,
+    train: DataFrame, held_out: DataFrame, k: int = TOPICS, max_iterations: int = MAX_ITERATIONS
 ) -> list[float]:
-    """Train one model, pass by pass, and return its held-out perplexity after each.
+    """Train as ``fit_topics`` does, and return the held-out perplexity after each iteration.
 
-    The usual ten iterations are always run, because progress can be slow while the topics are
-    still alike. The list is empty if no held-out document can be scored.
+    The list is empty if no held-out document can be scored.
     """
-    topics, curve = random_topics(k, width), []
-    with cached(sparse_documents(train)) as seen, cached(sparse_documents(held_out)) as unseen:
-        counts = expected_counts(seen, topics)
-        while len(curve) < max_iterations and not _has_converged(curve):
-            step = (LEARNING_OFFSET + len(curve) + 1) ** -LEARNING_DECAY
-            topics = (1 - step) * topics + step * (1 / k + counts)
-            # Scoring these topics and preparing the next step do not wait for each other.
-            passes = [
-                partial(held_out_perplexity, unseen, topics),
-                partial(expected_counts, seen, topics),
-            ]
-            perplexity, counts = concurrently(train.sparkSession, lambda run: run(), passes)
-            if perplexity is None:
-                break
-            curve.append(perplexity)
+    unseen, curve = sparse_documents(TopicCorpus.of(held_out).rows), []
+    for model in islice(training_steps(TopicCorpus.of(train), k), max_iterations):
+        if (perplexity := held_out_perplexity(unseen, model.topics)) is None:
+            break
+        curve.append(perplexity)
+        if has_converged(curve):
+            break
     return curve
 
 
+def has_converged(curve: Sequence[float]) -> bool:
+    """Whether the latest perplexities no longer improve on the best before them."""
+    earlier, latest = curve[:-PATIENCE], curve[-PATIENCE:]
+    return bool(earlier) and min(latest) > (1 - TOLERANCE) * min(earlier)
+
+
+def ten_is_enough(curve: Sequence[float]) -> bool | None:
+    """Whether the tenth model is nearly the best; unknown if further training might beat it."""
+    if len(curve) >= ITERATIONS and curve[ITERATIONS - 1] >= (1 + ACCEPTABLE_EXCESS) * min(curve):
+        return False
+    return True if has_converged(curve) else None
+
+
 def topic_convergence(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out perplexity after each training iteration, up to the one where it stops improving.
 
@@ -72,20 +67,11 @@ def topic_convergence(spark: SparkSession, folder: str) -> DataFrame:
     corpus = weighted_corpus(Tables(spark, folder), ["tweet_id"])
     posts = train_test_split(corpus.rows, "tweet_id")
     curve = train_until_converged(on_side(posts, TRAIN), on_side(posts, TEST))
-    report("topic training", {"iterations": len(curve), "converged": _has_converged(curve)})
+    report("topic training", {"iterations": len(curve), "converged": has_converged(curve)})
 
-    excess = [perplexity / min(curve) - 1 for perplexity in curve]
-    enough = min(excess[:ITERATIONS], default=0) < ACCEPTABLE_EXCESS
     rows = [
-        (n, curve[n - 1], gain, excess[n - 1], _has_converged(curve[:n]), enough)
-        for n, gain in enumerate(_improvements(curve), start=1)
+        (n, now, before and 1 - now / before, now / min(curve) - 1, has_converged(curve[:n]))
+        for n, (before, now) in enumerate(zip([None, *curve], curve), start=1)
     ]
-    return small_frame(spark, rows, _SCHEMA).select("*", corpus.size)
-
-
-def _improvements(curve: list[float]) -> list[float | None]:
-    return [before and 1 - after / before for before, after in zip([None, *curve], curve)]
-
-
-def _has_converged(curve: list[float]) -> bool:
-    return len(curve) >= ITERATIONS and max(_improvements(curve)[-PATIENCE:]) < TOLERANCE
+    answered = [(*row, ten_is_enough(curve)) for row in rows]
+    return small_frame(spark, answered, _SCHEMA).select("*", corpus.size)

@@ -5,7 +5,6 @@ The fit is repeatable, so all jobs here speak of the same ten topics.
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import LDAModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,22 +22,22 @@ from corpuslens.sources.tables import Tables
 NO_TOPIC = -1
 
 
-def fit_topic_model(weighted: DataFrame) -> LDAModel:
+def fit_topic_model(weighted: DataFrame) -> topics.TopicModel:
     """The ten-topic model of posts with TF-IDF ``features``."""
     return topics.fit_topics(topics.TopicCorpus.of(weighted))
 
 
-def name_topics(model: LDAModel, posts: DataFrame) -> DataFrame:
+def name_topics(model: topics.TopicModel, posts: DataFrame) -> DataFrame:
     """``(topic, rank, bucket, term, weight)``, naming buckets from the ``terms`` of posts."""
     described = topics.describe_topics(model).toDF("topic", "rank", "bucket", "weight")
     named = described.join(features.bucket_terms(posts), "bucket", "left")
     return named.select("topic", "rank", "bucket", "term", "weight")
 
 
-def with_topic_features(model: LDAModel, rows: DataFrame) -> DataFrame:
+def with_topic_features(model: topics.TopicModel, rows: DataFrame) -> DataFrame:
     """Add each row's ``mix``, and ``assembled``: its TF-IDF vector followed by that mix."""
     mixed = topics.topic_distribution(model, rows)
-    mixed = mixed.select("*", sized(array_to_vector(F.col("mix")), "_shares", model.getK()))
+    mixed = mixed.select("*", sized(array_to_vector(F.col("mix")), "_shares", model.k))
     return features.assemble_features(mixed, ["features", "_shares"]).drop("_shares")
 
 

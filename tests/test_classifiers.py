@@ -178,7 +178,7 @@ def test_features_can_be_kept_blind_to_the_test_side(spark, planted):
     posts = train_test_split(labelled_posts(tables.posts, tables), "tweet_id")
     other_terms = F.when(F.col("side") == "test", F.lit(["tram"])).otherwise(F.col("terms"))
     before, after = (
-        Experiment(df, train_only=True).topic_model.topicsMatrix().toArray()
+        Experiment(df, train_only=True).topic_model.topics
         for df in (posts, posts.withColumn("terms", other_terms))
     )
     assert np.allclose(before, after)

@@ -11,6 +11,7 @@ import pytest
 
 from corpuslens.catalog import JOBS
 from corpuslens.operators import coherence, explorer
+from corpuslens.operators.topics import topic_distribution
 from corpuslens.plans.corpus import corpus_posts
 from corpuslens.plans.word_topics import WordCorpus
 from corpuslens.sources.tables import Tables
@@ -26,14 +27,14 @@ def coherences(spark, documents, word_lists, window):
 
 @pytest.fixture(scope="module")
 def fitted(spark, planted):
-    """The explorer's model as plain matrices, worked out from MLlib's own outputs."""
+    """The explorer's model as plain matrices, worked out from its raw counts and mixes."""
     corpus = WordCorpus.of(corpus_posts(Tables(spark, planted)))
     model = corpus.fit(10)
     counts = Counter(word for post in plain.corpus(planted) for word in post["words"])
     words = sorted(counts, key=lambda word: (-counts[word], word))
-    matrix = model.topicsMatrix().toArray().T
-    rows = model.transform(corpus.vectors.rows).collect()
-    weighted = sum(row.topicDistribution.toArray() * row.features.values.sum() for row in rows)
+    matrix = model.topics
+    rows = topic_distribution(model, corpus.vectors.rows).collect()
+    weighted = sum(np.array(row.mix) * row.features.values.sum() for row in rows)
     return SimpleNamespace(
         words=words,
         shares=np.array([counts[word] for word in words]) / counts.total(),
