@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpuslens.execution import materialize
+from corpuslens.execution import cached, materialize
 from corpuslens.functions.columns import ColumnOrName, as_column
 from corpuslens.functions.text import count_terms
 from corpuslens.operators.joins import join_by_frequency
@@ -107,16 +107,18 @@ def vocabulary(
     # A row's terms are followed by its distinct terms, so one aggregate gives both counts.
     twice = F.posexplode(F.concat(terms, F.array_distinct(terms))).alias("index", "term")
     is_occurrence = F.col("index") < F.col("length")
-    return (
+    counts = (
         df.withColumn("length", F.size(terms))
         .select("length", twice)
         .groupBy("term")
         .agg(F.count_if(is_occurrence).alias("n"), F.count_if(~is_occurrence).alias("df"))
         .where(F.col("df") >= min_df)
-        .transform(running_sums, {"place": F.lit(1)}, [F.desc("n"), "term"])
-        .where(F.col("place") <= size)
-        .select((F.col("place") - 1).cast("int").alias("term_id"), "term", "n", "df")
     )
+    with cached(counts):
+        contenders = counts.where(F.col("n") >= _cut_off(counts, size))
+        ranked = running_sums(contenders, {"place": F.lit(1)}, [F.desc("n"), "term"])
+    term_id = (F.col("place") - 1).cast("int").alias("term_id")
+    return ranked.where(F.col("place") <= size).select(term_id, "term", "n", "df")
 
 
 def inverse_document_frequency(df: ColumnOrName, n_docs: ColumnOrName) -> Column:
@@ -140,5 +142,15 @@ def keywords(
     )
 
 
+def _cut_off(counts: DataFrame, size: int) -> int:
+    """A count that the ``size`` commonest terms all reach, so the long tail need not be sorted."""
+    bands = counts.groupBy(F.floor(8 * F.log2("n"))).agg(F.min("n"), F.count("*"))
+    for _, lowest, n_terms in sorted(bands.collect(), reverse=True):
+        size -= n_terms
+        if size <= 0:
+            return lowest
+    return 0
+
+
 def _listed(stop_words: DataFrame, lang: str) -> DataFrame:
     return stop_words.where(F.col("lang") == lang).select(F.lower("word"), "lang")
