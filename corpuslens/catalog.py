@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from corpuslens.plans import (
+    analysis,
     classifiers,
     convergence,
     corpus,
@@ -12,6 +13,7 @@ from corpuslens.plans import (
     incremental,
     ingest,
     language,
+    lexicon,
     preparation,
     ratings,
     scoring,
@@ -33,6 +35,7 @@ JOBS: dict[str, Job] = {
         study.sentiment_report,
         study.class_distribution,
         study.sentiment_topic_study,
+        analysis.schemaless_csv_analysis,
         ingest.csv_ingest,
         ingest.csv_quarantine,
         ingest.csv_file_audit,
@@ -55,6 +58,8 @@ JOBS: dict[str, Job] = {
         sentiment.sentiment_polarity,
         sentiment.sentiment_labels,
         sentiment.lexicon_usage,
+        lexicon.lexicon_coverage,
+        lexicon.lexicon_expansion,
         sentiment.sentiment_by_day,
         sentiment.sentiment_by_place,
         sentiment.sentiment_by_author,

@@ -8,7 +8,8 @@ from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 from corpuslens.catalog import JOBS
-from corpuslens.plans import corpus, incremental, ingest, scoring, study
+from corpuslens.plans import analysis, corpus, incremental, ingest, lexicon, scoring, study
+from corpuslens.plans.language import with_trained_language
 from corpuslens.reporting import log
 from corpuslens.sources.csv_records import infer_columns, read_csv
 from corpuslens.sources.exports import read_exports
@@ -30,9 +31,6 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 _OPTIONS = {
@@ -44,6 +42,17 @@ _OPTIONS = {
     "output": {"help": "the folder to keep results in"},
     "interval": {"help": "keep watching at this interval, such as '1 minute'"},
     "infer-schema": {"action": "store_true", "help": "accept any CSV with a tweet column"},
+    "text": {"default": "tweet", "help": "the name of the column that holds the texts"},
+    "trained-language": {
+        "action": "store_true",
+        "help": "tell English by profiles learned from language_samples, not by stop words",
+    },
+    "tune-by": {"choices": ["accuracy", "auc"], "default": "accuracy", "help": "the tuning score"},
+    "penalty": {
+        "type": float,
+        "default": scoring.DEFAULT_SETTING.penalty,
+        "help": "the strength of the elastic net; more posts need less",
+    },
 }
 _COMMANDS: dict[str, tuple[Handler, list[str], list[str]]] = {}
 
@@ -88,7 +97,13 @@ def _command(name: str, required: str, optional: str = "") -> Callable[[Handler]
 
 
 def _words(spark: SparkSession, arguments: Arguments) -> WordLists:
-    return Tables(spark, arguments.tables) if arguments.tables else WordLists(spark)
+    is_trained = getattr(arguments, "trained_language", False)
+    if not arguments.tables:
+        if is_trained:
+            raise SystemExit("--trained-language needs --tables, for its language_samples")
+        return WordLists(spark)
+    tables = Tables(spark, arguments.tables)
+    return with_trained_language(tables) if is_trained else tables
 
 
 def _schema(arguments: Arguments) -> str | None:
@@ -110,17 +125,18 @@ def _run(spark: SparkSession, arguments: Arguments) -> None:
     _deliver(spark, arguments, rows=JOBS[arguments.job](spark, arguments.tables))
 
 
-@_command("report", "csv", "tables infer-schema output")
+@_command("report", "csv", "tables infer-schema trained-language output")
 def _report(spark: SparkSession, arguments: Arguments) -> None:
     """Count the posts of CSV exports by sentiment."""
     headline = study.report_sentiment(arguments.csv, _words(spark, arguments), _schema(arguments))
     _deliver(spark, arguments, rows=headline.orderBy("stage", "sentiment"))
 
 
-@_command("study", "csv", "tables infer-schema output")
+@_command("study", "csv", "tables infer-schema trained-language tune-by output")
 def _study(spark: SparkSession, arguments: Arguments) -> None:
     """Run the whole analysis on CSV exports: labels, topics and four compared classifiers."""
-    found = study.run_study(arguments.csv, _words(spark, arguments), _schema(arguments))
+    words = _words(spark, arguments)
+    found = study.run_study(arguments.csv, words, _schema(arguments), arguments.tune_by)
     _deliver(
         spark,
         arguments,
@@ -130,16 +146,23 @@ def _study(spark: SparkSession, arguments: Arguments) -> None:
     )
 
 
-@_command("init", "csv output", "tables")
+@_command("analyse", "csv output", "text tables trained-language")
+def _analyse(spark: SparkSession, arguments: Arguments) -> None:
+    """Store a tuned classifier's metrics and ROC curve, a word cloud and topics for any CSV."""
+    analysis.analyse_csv(arguments.csv, arguments.text, _words(spark, arguments), arguments.output)
+
+
+@_command("init", "csv output", "tables infer-schema")
 def _init(spark: SparkSession, arguments: Arguments) -> None:
     """Start a new collection from CSV exports, to run jobs on."""
-    ingest.create_collection(arguments.csv, _words(spark, arguments), arguments.output)
+    words = _words(spark, arguments)
+    ingest.create_collection(arguments.csv, words, arguments.output, _schema(arguments))
 
 
-@_command("ingest", "csv output")
+@_command("ingest", "csv output", "infer-schema")
 def _ingest(spark: SparkSession, arguments: Arguments) -> None:
     """Load CSV exports into a typed table and put bad records in quarantine."""
-    ingest.ingest_exports(spark, arguments.csv, arguments.output)
+    ingest.ingest_exports(spark, arguments.csv, arguments.output, _schema(arguments))
 
 
 @_command("audit", "csv", "output")
@@ -155,18 +178,26 @@ def _columns(spark: SparkSession, arguments: Arguments) -> None:
     _deliver(spark, arguments, rows=columns.orderBy("position"))
 
 
-@_command("corpus", "tables output")
+@_command("corpus", "tables output", "trained-language")
 def _corpus(spark: SparkSession, arguments: Arguments) -> None:
     """Store the labelled and cleaned English corpus of a collection."""
+    posts = Tables(spark, arguments.tables).read("tweets")
+    corpus.write_labelled_corpus(posts, _words(spark, arguments), arguments.output)
+
+
+@_command("expand-lexicon", "tables output")
+def _expand_lexicon(spark: SparkSession, arguments: Arguments) -> None:
+    """Store a larger sentiment lexicon, learned from a collection's posts."""
     tables = Tables(spark, arguments.tables)
-    corpus.write_labelled_corpus(tables.read("tweets"), tables, arguments.output)
+    lexicon.write_expanded_lexicon(tables.posts, tables, arguments.output)
 
 
-@_command("train", "tables model")
+@_command("train", "tables model", "penalty")
 def _train(spark: SparkSession, arguments: Arguments) -> None:
     """Train a sentiment model on a collection's posts and save it."""
     tables = Tables(spark, arguments.tables)
-    scoring.train_model(tables.posts, tables, arguments.model)
+    setting = scoring.DEFAULT_SETTING._replace(penalty=arguments.penalty)
+    scoring.train_model(tables.posts, tables, arguments.model, setting)
 
 
 @_command("score", "csv tables model output")

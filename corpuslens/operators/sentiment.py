@@ -8,6 +8,7 @@ as integers, because the neutral class is a test for exactly zero.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpuslens.execution import materialize
 from corpuslens.functions.columns import ColumnOrName, as_column, ratio
 from corpuslens.functions.text import raw_tokens
 from corpuslens.operators.lookup import Finder, with_lookup
@@ -15,6 +16,10 @@ from corpuslens.operators.lookup import Finder, with_lookup
 UNMODIFIED = 100
 FULL_SCORE = 1000 * UNMODIFIED * UNMODIFIED
 
+# A word joins the lexicon if this many scored texts hold it, and it leans this far to one side.
+MIN_TEXTS = 20
+MIN_STRENGTH = 500
+
 
 def sentiment_polarity(
     df: DataFrame, text: ColumnOrName, lexicon: DataFrame, modifiers: DataFrame | None = None
@@ -69,6 +74,55 @@ def lexicon_usage(
     return lexicon.select("term").join(usage, "term", "left").fillna(0)
 
 
+def expand_lexicon(
+    df: DataFrame,
+    text: str,
+    lexicon: DataFrame,
+    modifiers: DataFrame,
+    barred: DataFrame,
+    min_texts: int = MIN_TEXTS,
+    min_strength: int = MIN_STRENGTH,
+) -> DataFrame:
+    """``(term, milli, is_new, n_positive, n_negative)`` for the lexicon and the words it gains.
+
+    Each distinct text counts once. A word's strength is the difference between its share of the
+    positive and of the negative texts, in thousandths of their sum. Modifiers and the words in
+    the one column of ``barred`` never join.
+    """
+    scored = sentiment_polarity(df.select(text), text, lexicon, modifiers)
+    texts = scored.where(F.col("polarity") != 0).select(text, "polarity").distinct()
+
+    # No token is empty, so an empty word in every text gives the totals in the same pass.
+    words = F.explode(F.array_union(raw_tokens(text), F.array(F.lit("")))).alias("term")
+    counts = materialize(
+        texts.select(words, "polarity")
+        .groupBy("term")
+        .agg(
+            F.count_if(F.col("polarity") > 0).alias("n_positive"),
+            F.count_if(F.col("polarity") < 0).alias("n_negative"),
+        )
+    )
+
+    def scaled(own: str, other: str) -> Column:
+        total = counts.where(F.col("term") == "").select(other).scalar()
+        return F.col(own).cast("decimal(16, 0)") * total.cast("decimal(16, 0)")
+
+    positive, negative = scaled("n_positive", "n_negative"), scaled("n_negative", "n_positive")
+    strength = F.expr("1000 * (positive - negative) div nullif(positive + negative, 0)")
+    listed = lexicon.select("term").union(modifiers.select("term")).union(barred)
+    by_word = counts.where(F.col("term") != "")
+    learned = (
+        by_word.where(F.col("n_positive") + F.col("n_negative") >= min_texts)
+        .join(listed, "term", "left_anti")
+        .withColumns({"positive": positive, "negative": negative, "is_new": F.lit(True)})
+        .withColumn("milli", strength.cast("int"))
+        .where(F.abs("milli") >= min_strength)
+    )
+    given = lexicon.select("term", "milli", F.lit(False).alias("is_new"))
+    given = given.join(by_word, "term", "left").fillna(0)
+    return given.union(learned.select(given.columns))
+
+
 def _word_lists(lexicon: DataFrame, modifiers: DataFrame | None) -> list[DataFrame]:
     scores = lexicon.select("term", "milli")
     return [scores] if modifiers is None else [scores, modifiers.select("term", "pct")]

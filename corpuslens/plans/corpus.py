@@ -11,7 +11,12 @@ from corpuslens.execution import scratch_path, spread
 from corpuslens.functions.columns import ColumnOrName
 from corpuslens.functions.labels import binary_label, merge_neutral, sentiment_class
 from corpuslens.functions.text import clean_text, clean_tokens
-from corpuslens.operators.language import ENGLISH, detect_by_stop_words, keep_language
+from corpuslens.operators.language import (
+    ENGLISH,
+    detect_by_profiles,
+    detect_by_stop_words,
+    keep_language,
+)
 from corpuslens.operators.profiling import drop_incomplete, is_complete
 from corpuslens.operators.sentiment import sentiment_polarity
 from corpuslens.operators.terms import remove_stopwords
@@ -25,7 +30,7 @@ SIGHTING = ("tweet_id", "collected_at")
 
 
 def english_posts(posts: DataFrame, words: WordLists) -> DataFrame:
-    """The posts that have a value in every column and whose stop words are mostly English."""
+    """The posts that have a value in every column and are detected as English."""
     return keep_language(with_language(drop_incomplete(posts), words)).drop("lang", "votes")
 
 
@@ -44,7 +49,9 @@ def corpus_posts(tables: Tables) -> DataFrame:
 
 
 def with_language(posts: DataFrame, words: WordLists) -> DataFrame:
-    """Add the ``lang`` that the raw text's stop words vote for."""
+    """Add the ``lang`` that the raw text's stop words vote for, or that trained profiles find."""
+    if words.profiles is not None:
+        return detect_by_profiles(posts, "tweet", words.profiles).drop("score", "n_grams")
     return detect_by_stop_words(posts, "tweet", words.stop_words)
 
 

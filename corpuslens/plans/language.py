@@ -12,6 +12,13 @@ from corpuslens.reporting import report
 from corpuslens.sources.tables import Tables
 
 
+def with_trained_language(tables: Tables) -> Tables:
+    """The same collection, with language decided by profiles learned from its samples."""
+    trained = Tables(tables.spark, tables.folder)
+    trained.profiles = materialize(language_profiles(tables.spark, tables.folder))
+    return trained
+
+
 def detect_language(spark: SparkSession, folder: str) -> DataFrame:
     """Each post's language by the votes of its stop words, which needs no training."""
     tables = Tables(spark, folder)

@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslens.execution import materialize
+from corpuslens.functions.columns import constant
 from corpuslens.operators.evaluation import CONFUSION
 from corpuslens.operators.splits import TEST, TRAIN, train_test_split
 from corpuslens.plans.classifiers import Experiment
 from corpuslens.plans.corpus import screened_posts, with_sentiment, with_terms
+from corpuslens.plans.ingest import as_posts
+from corpuslens.plans.lexicon import report_coverage
 from corpuslens.plans.topics import name_topics
 from corpuslens.reporting import report
-from corpuslens.sources.csv_records import read_csv
+from corpuslens.sources.csv_records import outcome, parse_exports, report_outcomes
 from corpuslens.sources.tables import POST_SCHEMA, Tables
 from corpuslens.sources.word_lists import WordLists
 
@@ -42,10 +45,15 @@ def count_classes(scored: DataFrame) -> DataFrame:
         "english": merged,
         **{side: F.when(F.col("side") == side, merged) for side in (TRAIN, TEST)},
     }
-    counts = materialize(
+    has_hit = (F.col("is_english") & (F.col("hits") > 0)).alias("has_hit")
+    cells = materialize(
         train_test_split(scored, "tweet_id")
-        .groupBy(*(value.alias(stage) for stage, value in classes.items()))
+        .groupBy("_outcome", has_hit, *(value.alias(stage) for stage, value in classes.items()))
         .count()
+    )
+    report_outcomes(cells)
+    counts = (
+        cells.where(F.col("_outcome.reason").isNull())
         .unpivot("count", STAGES, "stage", "sentiment")
         .where(F.col("sentiment").isNotNull() | (F.col("stage") == "loaded"))
         .groupBy("stage", "sentiment")
@@ -58,6 +66,8 @@ def count_classes(scored: DataFrame) -> DataFrame:
     report("rows", {stage: sum(sizes.values()) for stage, sizes in by_stage.items()})
     for stage in STAGES[1:]:
         report(f"{stage} rows by sentiment", by_stage[stage])
+    n_hit = cells.where("has_hit").agg(F.sum("count")).first()[0] or 0
+    report_coverage(n_hit, sum(by_stage["english"].values()))
     return counts
 
 
@@ -69,7 +79,9 @@ def report_sentiment(
     return counts.where(F.col("stage").isin("complete", "english"))
 
 
-def run_study(exports_path: str, words: WordLists, schema: str | None = POST_SCHEMA) -> Study:
+def run_study(
+    exports_path: str, words: WordLists, schema: str | None = POST_SCHEMA, tune_by: str = "accuracy"
+) -> Study:
     """Run the whole analysis on the CSV exports at a path, logging findings along the way.
 
     With ``schema=None`` the columns are inferred, and only ``tweet`` is needed among them.
@@ -77,12 +89,12 @@ def run_study(exports_path: str, words: WordLists, schema: str | None = POST_SCH
     scored = _scored(_read_posts(words.spark, exports_path, schema), words)
     posts = materialize(
         with_terms(scored, words, F.when(F.col("is_english"), F.col("tweet"))).select(
-            "tweet_id", "is_english", "sentiment", "merged", "label", "terms"
+            "_outcome", "tweet_id", "is_english", "hits", "sentiment", "merged", "label", "terms"
         )
     )
     classes = count_classes(posts)
 
-    experiment = Experiment(posts.where("is_english"), ["terms"])
+    experiment = Experiment(posts.where("is_english"), ["terms"], tune_by=tune_by)
     models = experiment.compare()
     topics = materialize(name_topics(experiment.topic_model, experiment.corpus.rows))
     for topic, entries in groupby(sorted(topics.collect()), key=lambda entry: entry.topic):
@@ -99,7 +111,8 @@ def sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
 def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """The collected posts by sentiment class at every stage, from loading to the split."""
     tables = Tables(spark, folder)
-    return count_classes(_scored(tables.posts, tables))
+    loaded = constant({}, "struct<reason: string, file: string>")
+    return count_classes(_scored(tables.posts.withColumn("_outcome", loaded), tables))
 
 
 def sentiment_topic_study(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,13 +124,9 @@ def sentiment_topic_study(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_posts(spark: SparkSession, exports_path: str, schema: str | None) -> DataFrame:
-    """The exports' good records. Posts that come without an id are told apart by their text."""
-    posts = read_csv(spark, exports_path, schema)
-    if "tweet" not in posts.columns:
-        raise ValueError(f"the exports at {exports_path} have no column named tweet")
-    if "tweet_id" not in posts.columns:
-        return posts.withColumn("tweet_id", F.xxhash64("tweet"))
-    return posts
+    """All records with their ``outcome``, for one pass to count them; bad ones have no text."""
+    posts = as_posts(parse_exports(spark, exports_path, schema).select("row.*", outcome()))
+    return posts.withColumn("tweet", F.when(F.col("_outcome.reason").isNull(), F.col("tweet")))
 
 
 def _scored(posts: DataFrame, words: WordLists) -> DataFrame:

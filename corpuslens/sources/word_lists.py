@@ -49,6 +49,9 @@ STOP_WORD_LANGUAGES = {
 class WordLists:
     """The lists that language detection, sentiment scoring and stop-word removal work from."""
 
+    # Trained character n-gram weights. Where given, they decide the language, not the stop words.
+    profiles: DataFrame | None = None
+
     def __init__(self, spark: SparkSession):
         self.spark = spark
 

@@ -60,10 +60,43 @@ def test_a_study_needs_nothing_but_a_csv_with_a_tweet_column(spark, tmp_path):
 
     stored = Snapshots(spark, f"{tmp_path}/out")
     assert [(row.n_rows, row.auc) for row in stored.read("models").collect()] == [(150, 1.0)] * 4
+    assert {row.train_accuracy for row in stored.read("models").collect()} == {1.0}
     assert stored.read("classes").where("stage = 'loaded'").first().n_rows == 151
     assert stored.read("topics").count() == 100
 
 
+def test_any_csv_is_analysed_from_the_name_of_its_text_column(spark, tmp_path, caplog):
+    texts = [post["tweet"] for post in builders.planted_posts(150)] + ["the tram"]
+    lines = [f"1.2K,{text}" for text in [*texts, "xyz zyx"]]
+    header = "hits,body.text"
+    (tmp_path / "a.csv").write_text("\n".join([header, *lines, header, ",the good", "1,2,3"]))
+    samples = [(0, "en", " ".join(texts)), (1, "xx", "xyz zyx")]
+    tables = builders.write(tmp_path / "tables", language_samples=samples)
+    options = [f"--csv={tmp_path}/a.csv", f"--tables={tables}", f"--output={tmp_path}/out"]
+    main(["analyse", "--text=body.text", "--trained-language", *options])
+
+    stored = Snapshots(spark, f"{tmp_path}/out")
+    n_label1 = sum("good" not in text for text in texts)
+    sides = sorted(stored.read().collect())
+    assert [row[:5] for row in sides] == [(s, 153, 152, 151, n_label1) for s in ("test", "train")]
+    assert sum(row.tp + row.fn for row in sides) == n_label1
+    assert (sides[0].cv_auc, sides[0].auc) == (1.0, 1.0)
+    assert "good=153, bad=2" in caplog.text and "with_hit=150, without=1" in caplog.text
+
+    assert stored.read("roc_curve").where("fpr = 0 AND tpr = 1").count() == 1
+    assert stored.read("word_cloud").count() == 27
+    assert stored.read("top_texts").count() == 50
+    assert stored.read("topic_search").count() == sum(range(2, 11))
+
+
+def test_a_collection_can_start_from_any_csv_with_a_tweet_column(spark, tmp_path):
+    (tmp_path / "posts.csv").write_text("tweet,other\nthe tram tram,1\nthe bridge,2\nthe gap,")
+    main(["init", f"--csv={tmp_path}/posts.csv", "--infer-schema", f"--output={tmp_path}/out"])
+    cloud = JOBS["word_cloud_terms"](spark, f"{tmp_path}/out")
+    assert sorted(cloud.collect()) == [(1, "tram", 2, 1.0), (2, "bridge", 1, 0.5)]
+    assert JOBS["labelled_corpus"](spark, f"{tmp_path}/out").count() == 2
+
+
 def test_a_new_collection_can_be_analysed_but_not_overwritten(spark, command):
     collection = command("init", "csv output")
     assert JOBS["labelled_corpus"](spark, collection).count() == 30

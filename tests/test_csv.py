@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpuslens.catalog import JOBS
-from corpuslens.plans import ingest
+from corpuslens.plans import ingest, study
 from corpuslens.sources import csv_records, csv_syntax, exports, large_files
+from corpuslens.sources.word_lists import WordLists
 from tests import builders, plain
 
 
@@ -60,7 +61,9 @@ def test_any_text_splits_as_a_character_by_character_reader_would(spark, tmp_pat
 
 
 @pytest.mark.usefixtures("tiny_pieces")
-def test_large_files_are_cut_between_records(spark, tmp_path):
+@pytest.mark.parametrize("max_broadcast", [0, 100_000])
+def test_large_files_are_cut_between_records(spark, tmp_path, monkeypatch, max_broadcast):
+    monkeypatch.setattr(large_files, "MAX_BROADCAST_CHUNKS", max_broadcast)
     contents = [
         *random_files(30, 900),
         "\ufeff" + "a,b\n" * 40 + '"open',
@@ -165,3 +168,46 @@ def test_inference_numbers_repeated_names_and_needs_a_header(spark, tmp_path):
     assert plain.rows(loaded) == [{"n": 1, "N_2": "x"}]
     with pytest.raises(ValueError, match="header"):
         csv_records.read_csv(spark, write_files(tmp_path / "b", ["\n"]), None)
+
+
+@pytest.mark.usefixtures("tiny_pieces")
+@pytest.mark.parametrize("n_files, n_records", [(100, 3), (1, 5000)])
+def test_records_are_not_shuffled_when_there_are_enough_splits(spark, tmp_path, n_files, n_records):
+    folder = write_files(tmp_path, ["h\n" + '"two\nlines"\n' * n_records] * n_files)
+    parsed = csv_records.parse_exports(spark, folder, "h string")
+    assert " Exchange " not in parsed._jdf.queryExecution().executedPlan().toString()
+    assert csv_records.good_rows(parsed).collect() == [("two\nlines",)] * n_files * n_records
+
+
+@pytest.mark.usefixtures("tiny_pieces")
+def test_an_unclosed_quote_is_quarantined_in_fragments(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_files, "MAX_RECORD_BYTES", 200)
+    rest = '"' + "never closed\n" * 300
+    parsed = csv_records.parse_exports(spark, write_files(tmp_path, ["h\nok\n" + rest]), "h string")
+    assert csv_records.good_rows(parsed).collect() == [("ok",)]
+    bad = csv_records.bad_records(parsed).collect()
+    assert {row.reason for row in bad} == {"too_long"}
+    assert sum(len(row.record) for row in bad) == len(rest)
+    assert max(len(row.record) for row in bad) < 50
+
+
+@pytest.mark.parametrize("job", ["read", "report"])
+def test_swapped_columns_and_rejected_records_are_logged(spark, tmp_path, caplog, job):
+    def logged(name, contents):
+        folder = write_files(tmp_path / name, contents)
+        caplog.clear()
+        with caplog.at_level("INFO", "corpuslens"):
+            if job == "read":
+                csv_records.read_csv(spark, folder)
+            else:
+                study.report_sentiment(folder, WordLists(spark))
+        return caplog.text
+
+    export = builders.as_csv([builders.post(1, "the good")])
+    swapped = export.replace("tweet,likes,retweet_count,source", "source,likes,retweet_count,tweet")
+    text = logged("swapped", [export + "1,2\n", swapped])
+    assert "good=2, bad=1, wrong_width=1" in text
+    assert "swapped/1.csv" in text and "0.csv" not in text and "--infer-schema" not in text
+
+    text = logged("other", ["tweet,other\nthe good,1\n"])
+    assert "good=0, bad=1" in text and "--infer-schema" in text
