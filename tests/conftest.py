@@ -9,6 +9,12 @@ from pyspark.sql import SparkSession
 from tests import builders
 
 
+def generated(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (
@@ -42,12 +48,12 @@ def many_partitions(spark):
 
 @pytest.fixture(scope="session")
 def small():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return generated("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return generated("sf0.01")
 
 
 @pytest.fixture(scope="session")
