@@ -3,8 +3,8 @@
 Cut two vectors into segments of length ``n``. Their squared distance is at least the sum over the
 segments of ``n * (difference of means ** 2 + difference of standard deviations ** 2)`` (Hwang, Han
 and Ahn, 2012). Since ``2 * score = |query| ** 2 + |row| ** 2 - distance ** 2``, the k-th best score
-so far sets the distance that a row must not exceed. The bound is tried with long segments, then with
-shorter ones, and exact scores are computed only for the pairs that survive them all.
+so far sets the distance that a row must not exceed. The bound is tried with long segments, then
+with shorter ones, and exact scores are computed only for the pairs that survive them all.
 """
 
 import math

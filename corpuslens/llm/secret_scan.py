@@ -138,5 +138,5 @@ def _redacted(placeholder: str, texts: pa.Array) -> pa.Array:
             done = max(done, end)
         return "".join([*parts, text[done:]])
 
-    found = zip(texts, _scan(texts))
-    return pa.array([redact(t.as_py(), spans) if spans else None for t, spans in found], pa.string())
+    changed = [redact(t.as_py(), spans) if spans else None for t, spans in zip(texts, _scan(texts))]
+    return pa.array(changed, pa.string())

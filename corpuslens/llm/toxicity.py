@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from corpuslens.execution import materialize
-from corpuslens.llm.columns import named, sliced_udf, text_or_empty, with_fields
+from corpuslens.execution import evaluate_once, materialize
+from corpuslens.llm.columns import free_name, named, sliced_udf, text_or_empty, with_fields
 from corpuslens.llm.sampling import bounded_sample
 from corpuslens.llm.toxicity_grammar import (
     DEFAULT_WEIGHTS,
@@ -70,7 +70,9 @@ def drop_toxic(
 ) -> DataFrame:
     """The rows, unchanged, that score below ``threshold``."""
     verdict = sliced_udf(partial(_verdicts, grammar), _VERDICT)
-    return docs.where(verdict(text_or_empty(text))["score"] < threshold)
+    score = free_name(docs, "_score")
+    scored = evaluate_once(docs, score, verdict(text_or_empty(text))["score"])
+    return scored.where(F.col(score) < threshold).drop(score)
 
 
 def fit_grammar(
@@ -84,7 +86,7 @@ def fit_grammar(
     """Learn insults and weights from at most ``max_rows`` labelled documents, chosen by a hash.
 
     ``labels`` has ``key`` and ``label``, which is 1 or 0. Null keys and labels are ignored, and
-    repeated rows count once. Unless both classes occur, the built-in grammar is returned.
+    repeated labels count once. Unless both classes occur, the built-in grammar is returned.
     """
     known = labels.select(named(key).alias("id"), named(label).cast("int").alias("toxic")).dropna()
     chosen = bounded_sample(known.distinct(), known.count(), max_rows)

@@ -93,7 +93,8 @@ def odd_embeddings() -> list[tuple]:
 
 
 def odd_pages() -> list[tuple]:
-    urls = [None, "", "example.net/en/", "://", "http://", "x://NET/", "http://a.net", "a://b://net/"]
+    urls = [None, "", "example.net/en/", "://", "http://", "x://NET/"]
+    urls += ["http://a.net", "a://b://net/"]
     hosts = ["example.net", "WWW.Example.NET", "badexample.net", "example.com", "a.org", "planet"]
     hosts += ["example.com:80", "me@example.com", "É.org", "net.evil.io", "line\nbreak.net", ".net"]
     paths = ["/", "/en/", "/en", "/EN/x", "/de/1?q=/", "?/en/", "#/fr/", "/fr/é\n", "/x/.net/en/"]
@@ -114,8 +115,9 @@ def odd_tables() -> dict[str, list[tuple]]:
 
 def write(folder, **tables: list[tuple]) -> str:
     """Write every table, empty unless given, with the clashing columns added."""
+    extra = dict.fromkeys(CLASHING, "x")
     for name, schema in SCHEMAS.items():
-        rows = [dict(zip(schema, row)) | dict.fromkeys(CLASHING, "x") for row in tables.get(name, [])]
+        rows = [dict(zip(schema, row)) | extra for row in tables.get(name, [])]
         columns = pa.schema(schema | dict.fromkeys(CLASHING, pa.string()))
         pq.write_table(pa.Table.from_pylist(rows, columns), f"{folder}/{name}.parquet")
     return str(folder)

@@ -110,6 +110,12 @@ def test_a_query_gets_all_rows_if_there_are_few(spark):
     assert sorted(found.collect()) == brute_force(usable(rows), distance, every=1)
 
 
+@pytest.mark.parametrize("job", [jobs.best_matches, jobs.approximate_neighbours])
+@pytest.mark.parametrize("ids", [[0], [1, 2, 3]])
+def test_a_lone_query_and_rows_without_a_query_give_nothing(spark, tmp_path, job, ids):
+    assert job(spark, corpus.write(tmp_path, embeddings=[(i, [1.0, 2.0]) for i in ids])).isEmpty()
+
+
 def test_a_traversal_starts_in_the_own_leaf_and_visits_each_once():
     points = np.random.default_rng(1).normal(size=(500, 4))
     tree = KMeansTree(points, branching=4, leaf_size=8, seed=0)

@@ -15,8 +15,13 @@ from corpuslens.llm.key_formats import is_private_key
 from corpuslens.llm.secret_scan import find_secrets, redact_secrets
 from tests.llm import corpus
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+NAMES = "password|passwd|secret|token|api_?key"
+# Each kind, its pattern, and the group that must have at least so many characters.
+PATTERNS = [
+    ("assign", rf"""(?ai)({NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 
 
 def noise(n: int) -> bytes:
@@ -52,12 +57,13 @@ def signed(header, signature_bytes: int) -> str:
 
 P, Q = 2**255 + 95, 2**256 + 297
 ALGORITHM = der(0x30, der(6, bytes.fromhex("2b6570")))
+CIPHER = der(0x30, der(6, bytes.fromhex("2a864886f70d01050d")))
 RSA = der(0x30, *integers(0, P * Q, 65537, 3**200, P, Q, 5**90, 7**80, 11**70))
 KEYS = {
     "rsa": RSA,
     "pkcs8": der(0x30, *integers(0), ALGORITHM, der(4, der(4, noise(32)))),
     "elliptic": der(0x30, *integers(1), der(4, noise(48))),
-    "encrypted": der(0x30, der(0x30, der(6, bytes.fromhex("2a864886f70d01050d"))), der(4, noise(64))),
+    "encrypted": der(0x30, CIPHER, der(4, noise(64))),
     "openssh": b"openssh-key-v1\0%b\0\0\0\1%b"
     % (strings(b"none", b"none", b""), strings(noise(51), noise(136))),
 }
@@ -142,7 +148,8 @@ def test_redaction_removes_every_find_and_nothing_else(spark):
         f"🙂 Token = '{'ab' * 20}' and AKIA{'X' * 16}.": "🙂 [REDACTED]' and [REDACTED].",
         f"key:\n{armoured(RSA)}\nend": "key:\n[REDACTED]\nend",
     }
-    docs = spark.createDataFrame([(t, -1, "x") for t in texts], "text string, n long, _redacted string")
+    rows = [(text, -1, "x") for text in texts]
+    docs = spark.createDataFrame(rows, "text string, n long, _redacted string")
     redacted = redact_secrets(docs, length="n")
     assert redacted.dtypes == docs.dtypes
     assert redacted.collect() == [(b, -1 if a == b else len(b), "x") for a, b in texts.items()]

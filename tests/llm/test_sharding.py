@@ -76,7 +76,8 @@ def test_shards_do_not_depend_on_storage_and_are_written_in_order(
 ):
     docs = jobs.read_table(spark, odd_corpus, "documents")
     shards, again = (
-        assign_shards(rows, 3, F.length("text"), F.col("text")) for rows in (docs, docs.repartition(5))
+        assign_shards(rows, 3, F.length("text"), F.col("text"))
+        for rows in (docs, docs.repartition(5))
     )
     assert Counter(shards.collect()) == Counter(again.collect())
 

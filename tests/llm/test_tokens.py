@@ -7,6 +7,7 @@ import struct
 from collections import Counter
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -56,7 +57,7 @@ def test_any_text_is_encoded_like_the_library(name, texts):
 def test_characters_from_all_of_unicode_and_long_fragments(name):
     rng = random.Random(1)
     points = [*range(0x3000), *range(0x3000, 0xD800, 7), *range(0xE000, 0x110000, 97)]
-    texts = ["".join(f"a{chr(c)} " for c in points[i : i + 500]) for i in range(0, len(points), 500)]
+    texts = ["".join(f"a{chr(c)} " for c in run) for run in np.array_split(points, 60)]
     texts += ["".join(rng.choices("aeinrst", k=n)) for n in (31, 32, 33, 34, 20_000)]
     assert_encodes_like_the_library(name, texts)
 

@@ -91,7 +91,7 @@ def test_insults_are_learned_but_not_the_rare_words_of_copies(spark):
 def test_held_out_documents_are_judged_right(spark, medium):
     labels = dict(corpus.read(medium, "labels", "doc_id", "toxic"))
     scores = jobs.toxicity_scores(spark, medium).where("held_out").collect()
-    outcomes = Counter((labels[row.doc_id], row.predicted) for row in scores if row.doc_id in labels)
+    outcomes = Counter((labels.get(row.doc_id), row.predicted) for row in scores)
     assert outcomes[1, 1] >= 0.8 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 1] <= 0.03 * outcomes[0, 0]
 
@@ -107,7 +107,7 @@ def test_held_out_labels_are_never_used(spark, tmp_path):
 
 def test_every_row_gets_a_score(spark, folder):
     scores = jobs.toxicity_scores(spark, folder).collect()
-    assert Counter((r.doc_id,) for r in scores) == Counter(corpus.read(folder, "documents", "doc_id"))
+    assert Counter(row[:1] for row in scores) == Counter(corpus.read(folder, "documents", "doc_id"))
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scores)
 
 

@@ -47,11 +47,13 @@ def test_wildcards_and_ties_by_broadcast_and_by_join(
         ("allow", "example.com:80", "/e"),
         ("allow", "a+.(org)", "/"),
     ]
-    table = spark.createDataFrame([*rules, rules[0], (None, "io", "/"), ("block", None, "/")], RULE_SCHEMA)
+    odd_rules = [rules[0], (None, "io", "/"), ("block", None, "/")]
+    table = spark.createDataFrame(rules + odd_rules, RULE_SCHEMA)
     pages = jobs.read_table(spark, odd_corpus, "pages")
     result = judge_urls(pages, table, default="block", max_broadcast_bytes=max_broadcast_bytes)
     assert set(result.columns) == {*pages.columns, "host", "path", "verdict"}
-    assert Counter(result.select("page_id", "host", "path", "rule", "verdict").collect()) == Counter(
+    judged = result.select("page_id", "host", "path", "rule", "verdict")
+    assert Counter(judged.collect()) == Counter(
         (page_id, *judge(url, rules, "block")) for page_id, url in corpus.odd_pages()
     )
 
