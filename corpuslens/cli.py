@@ -27,6 +27,7 @@ SHOWN_ROWS = 100
 # Used unless spark-submit or spark-defaults.conf says otherwise.
 SESSION_DEFAULTS = {
     "spark.app.name": "corpuslens",
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.checkpoint.compress": "true",
@@ -66,7 +67,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.INFO)
-    arguments.handler(_session(), arguments)
+    arguments.handler(session(), arguments)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -81,7 +82,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _session() -> SparkSession:
+def session() -> SparkSession:
+    """The running session, or a new one with ``SESSION_DEFAULTS``."""
     conf = SparkConf()
     for key, value in SESSION_DEFAULTS.items():
         conf.setIfMissing(key, value)

@@ -96,7 +96,8 @@ def stable_layout(df: DataFrame, partitions: int) -> DataFrame:
     rows = hashed.withColumn("_copies", F.lit(1))
     if partitions > 1:
         counts = hashed.groupBy("_hash").agg(F.count("*").alias("_copies"))
-        hot = F.broadcast(materialize(counts.where(F.col("_copies") > df.count() / partitions / 10)))
+        is_hot = F.col("_copies") > df.count() / partitions / 10
+        hot = F.broadcast(materialize(counts.where(is_hot)))
         if not hot.isEmpty():
             one_of_each = hashed.join(hot, "_hash").dropDuplicates(["_hash"])
             rows = rows.join(hot, "_hash", "left_anti").unionByName(one_of_each)
