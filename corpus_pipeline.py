@@ -4,8 +4,11 @@ Each stage takes the session, the documents that the stage before it kept, and t
 folder. All but the last return exactly the columns they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from corpuslens.cli import session
 from corpuslens.execution import scratch_path, spread
 from corpuslens.llm import jobs
 from corpuslens.llm.mixing import mix_sources
@@ -63,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="the folder with documents and labels")
+    parser.add_argument("--output", required=True, help="a new folder for each stage's result")
+    arguments = parser.parse_args()
+    run(session(), arguments.tables, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
