@@ -18,7 +18,7 @@ from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
 
 from corpuslens.execution import evaluate_once
-from corpuslens.llm.columns import named, sliced_udf, text_or_empty
+from corpuslens.llm.columns import named, sliced_udf, text_or_empty, with_fields
 from corpuslens.llm.pretokens import load_pretokenizer
 
 PACKED_ID = np.dtype("<u4")
@@ -36,13 +36,8 @@ def encode_texts(
     that token. Rows are independent, so repeated rows get the same ids.
     """
     vocabulary = Vocabulary(tokenizer_file)
-
-    def encode_packed(texts: pa.Array) -> pa.Array:
-        rows = (ids.values.to_numpy().astype(PACKED_ID) for ids in vocabulary.encode(texts))
-        return pa.array([ids.tobytes() for ids in rows], pa.binary())
-
     if packed:
-        encode = sliced_udf(encode_packed, "binary")
+        encode = sliced_udf(lambda texts: _packed(vocabulary.encode(texts)), "binary")
     else:
         encode = sliced_udf(vocabulary.encode, "array<int>")
     return evaluate_once(docs, "ids", encode(text_or_empty(text)))
@@ -67,6 +62,18 @@ def decode_ids(docs: DataFrame, tokenizer_file: str, ids: str = "ids") -> DataFr
     return docs.withColumn("decoded", decoded)
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
+    """Add packed ``ids`` and their ``decoded`` text, with one Python worker per task, not two."""
+    vocabulary = Vocabulary(tokenizer_file)
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts)
+        return pc.make_struct(_packed(ids), vocabulary.decode(ids), field_names=["ids", "decoded"])
+
+    both = sliced_udf(round_trip, "struct<ids: binary, decoded: string>")
+    return with_fields(docs, both(text_or_empty(text)))
+
+
 class Vocabulary:
     """The tables of a byte-level BPE tokenizer file, which travel with the tasks."""
 
@@ -187,6 +194,10 @@ class Vocabulary:
         return ids
 
 
+def _packed(ids: pa.ListArray) -> pa.Array:
+    return pa.array([row.values.to_numpy().astype(PACKED_ID).tobytes() for row in ids], pa.binary())
+
+
 def _byte_letters() -> str:
     """The character that stands for each byte: itself if visible, else the next from U+0100."""
     stand_ins = map(chr, range(256, 512))

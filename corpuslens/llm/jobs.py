@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslens.execution import spread
-from corpuslens.llm.bpe import PACKED_ID, decode_ids, encode_texts
+from corpuslens.llm.bpe import PACKED_ID, encode_and_decode
 from corpuslens.llm.exact_search import top_inner_products
 from corpuslens.llm.mixing import plan_mix, word_count
 from corpuslens.llm.pretokens import tokenizer_path
@@ -76,7 +76,7 @@ def learned_grammar(docs: DataFrame, folder: str) -> Grammar:
 
 
 def best_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """For every hundredth embedding, the ten highest inner products after quantising to integers."""
+    """For every hundredth embedding, the ten highest inner products of quantised vectors."""
     quantised = F.transform("embedding", lambda x: F.floor(x.cast("double") * QUANTISATION_STEPS))
     rows = (
         read_table(spark, folder, "embeddings")
@@ -111,9 +111,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenized(docs: DataFrame) -> DataFrame:
     """Each document's packed ``ids``, their number, and checksums of them and of their decoding."""
-    tokenizer = tokenizer_path(ENCODING_TOKENIZER)
-    encoded = encode_texts(docs.select("doc_id", "text"), tokenizer, packed=True)
-    return decode_ids(encoded, tokenizer).select(
+    return encode_and_decode(docs, tokenizer_path(ENCODING_TOKENIZER)).select(
         "doc_id",
         (F.length("ids") / PACKED_ID.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
