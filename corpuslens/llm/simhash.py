@@ -101,7 +101,10 @@ def fingerprint_links(
         raise ValueError("need max_distance >= 0, key_blocks >= 1, max_bucket >= 2 ** max_distance")
     bucket = ["mask", "bits"]
     masks = F.array(*(F.lit(mask).cast("long") for mask in _key_masks(max_distance, key_blocks)))
-    members = _in_buckets(fingerprints.select("fingerprint").distinct(), masks)
+    # Adaptive execution would size these tasks by the fingerprints, not by their many keys.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = fingerprints.select("fingerprint").distinct().repartition(tasks, "fingerprint")
+    members = _in_buckets(distinct, masks)
     fitting = []
     while not (crowded := _crowded(members, max_bucket)).isEmpty():
         crowded = broadcast_if_few(crowded.select(*bucket, _finer_masks(max_distance)))
