@@ -203,11 +203,12 @@ class Grammar:
         self._arcs = compose(
             [insults, threats, targets, negation, reported_speech], [*ENGLISH_WORDS, "word"]
         )
-        self._triggers = "|".join(
-            re.escape(word.removesuffix("*"))
+        abusive = (
+            re.escape(word[:-1]) if word.endswith("*") else re.escape(word) + "(?:[^a-z]|$)"
             for word, symbol in self._lexicon.entries.items()
             if symbol in ("insult", "epithet", "harm")
         )
+        self._triggers = f"(?:^|[^a-z])(?:{'|'.join(abusive)})"
 
     def clauses(self, texts: pa.Array) -> Iterator[list[Clause]]:
         """The matched clauses of each text. A text without any abusive word needs no run."""
