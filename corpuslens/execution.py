@@ -1,6 +1,8 @@
 """Where and how work runs: checkpoints, partition layout and concurrent jobs."""
 
+import atexit
 import math
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -24,7 +26,8 @@ TRAINING_ROWS_PER_PARTITION = ("spark.corpuslens.trainingRowsPerPartition", "200
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder inside ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it gets a temporary folder
+    that lasts until Python exits.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -33,6 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that executors share")
             folder = tempfile.mkdtemp(prefix="corpuslens-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 

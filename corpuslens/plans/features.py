@@ -24,7 +24,6 @@ class WeightedPosts:
 
     rows: DataFrame
     idf: IDFModel
-    n_rows: int
 
     @classmethod
     def of(
@@ -36,12 +35,12 @@ class WeightedPosts:
         """
         hashed = materialize(features.hashed_tf(posts).select(*keep, "tf"))
         idf = features.fit_idf(hashed if fit_on is None else hashed.where(fit_on))
-        return cls(idf.transform(hashed), idf, hashed.count())
+        return cls(idf.transform(hashed), idf)
 
     @property
     def size(self) -> Column:
         """The number of posts as a result column."""
-        return F.lit(self.n_rows).cast("bigint").alias("n_rows")
+        return F.lit(self.rows.count()).cast("bigint").alias("n_rows")
 
 
 def weighted_corpus(tables: Tables, keep: Sequence[ColumnOrName] = ()) -> WeightedPosts:
