@@ -27,7 +27,8 @@ ENGLISH_WORDS = {
         trash ugly useless vermin vile worthless""",
     "intent": "deserve deserves go going gonna hope i'll let's must shall should wanna we'll will",
     "harm": "beat burn choke destroy die hang hurt kill murder punch rape shoot stab strangle",
-    "target": "ur y'all you you'll you're you've your yours",
+    "target": "ur y'all you you'll you're you've",
+    "filler": "a absolute all an are be being complete just look really so such total very",
     "reflexive": "yourself yourselves",
     "negator": """ain't aren't can't didn't doesn't don't hardly isn't never no nobody not
         shouldn't wasn't weren't won't wouldn't""",
@@ -81,14 +82,19 @@ def threats(state: int | str, symbol: str) -> Step:
 
 
 def targets(state: int, symbol: str) -> Step:
-    """Mark abuse near a word for the reader. The state counts up from abuse, down from a target."""
+    """Mark abuse near a word for the reader. The state counts up from abuse, down from a target.
+
+    A target reaches over several fillers, as in "you are such a", but over one other word only.
+    """
     if symbol == "aimed abuse" or (symbol == "abuse" and state > 0):
         return _REACH, "abuse", "aimed"
     if symbol == "abuse":
         return -3, symbol, None
     if symbol in ("target", "reflexive"):
         return _REACH, symbol, "aimed" if state < 0 else None
-    return 0 if symbol == "stop" else state - (state > 0) + (state < 0), symbol, None
+    if symbol == "stop":
+        return 0, symbol, None
+    return state + 1 if state < 0 else max(state - (3 if symbol == "word" else 1), 0), symbol, None
 
 
 def negation(state: int, symbol: str) -> Step:
@@ -245,6 +251,9 @@ class Grammar:
                 if matches:
                     yield Clause(start, token.end(), matches)
                 start, matches = None, []
+            # A quotation that is never closed excuses nothing beyond its line.
+            if token[0] == "\n":
+                state = 0
 
 
 def folded(texts: pa.Array) -> pa.Array:

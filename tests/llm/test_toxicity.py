@@ -41,6 +41,7 @@ def insulting(seed: int) -> str:
         "I said you are an idiot.",
         'She said "good morning". You clown.',
         "Those bastards again",
+        'He said "hello.\nYou idiot.',
     ],
 )
 def test_abuse_is_caught(text):
@@ -52,6 +53,7 @@ def test_abuse_is_caught(text):
     [
         "",
         "Take out the trash. You can do it tomorrow.",
+        "You can take out the trash, and your garbage too.",
         "You are not an idiot.",
         "I will never hurt you.",
         "I will kill the process.",
