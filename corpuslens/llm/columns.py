@@ -4,13 +4,14 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslens.execution import evaluate_once
 from corpuslens.operators.batches import bounded_slices
 
 SLICE_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def named(name: str) -> Column:
@@ -48,10 +49,18 @@ def small_slices(values: pa.Array) -> Iterator[pa.Array]:
 
 
 def sliced_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
-    """An Arrow UDF whose working memory is that of one small slice, however large the batch."""
+    """An Arrow UDF whose working memory is that of one small slice, however large the batch.
+
+    Unless the session has its own limit, batches are cut to that size too. A task holds several
+    copies of a batch outside the heap, which at Spark's 64 MB can exceed an executor's overhead.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, small_slices(batch))
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_slices, returns)
