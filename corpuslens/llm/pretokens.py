@@ -2,7 +2,6 @@
 
 import os
 import re
-from functools import cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -52,7 +51,8 @@ class PreTokenizer(NamedTuple):
 def load_pretokenizer(config: dict, normalizer: Normalizer | None) -> PreTokenizer:
     """The pre-tokenizer of a parsed tokenizer file. Options that it cannot follow are refused."""
     source = _split_pattern(config["pre_tokenizer"])
-    pattern, basic = (re.compile(_spelled_out(source, end)) for end in (_LAST_LETTER, _LAST_BASIC))
+    classes = {name: _code_points(name) for name in {r"\s", *_CLASS.findall(source)}}
+    pattern, basic = (_spelled_out(source, classes, end) for end in (_LAST_LETTER, _LAST_BASIC))
     for token in config["added_tokens"]:
         options = (token[name] for name in ("single_word", "lstrip", "rstrip", "normalized"))
         if any(options) or pattern.fullmatch(token["content"]):
@@ -76,11 +76,11 @@ def _split_pattern(config: dict | None) -> str:
     raise ValueError(f"unsupported pre-tokenizer: {config}")
 
 
-def _spelled_out(pattern: str, last: int) -> str:
+def _spelled_out(pattern: str, classes: dict[str, list], last: int) -> re.Pattern:
     """Replace the classes of letters, numbers and spaces by their code points up to ``last``."""
 
     def members(name: str) -> str:
-        ranges = ((low, min(high, last)) for low, high in _code_points(name) if low <= last)
+        ranges = ((low, min(high, last)) for low, high in classes[name] if low <= last)
         return "".join(f"{chr(low)}-{chr(high)}" for low, high in ranges)
 
     def spell(found: re.Match) -> str:
@@ -90,10 +90,9 @@ def _spelled_out(pattern: str, last: int) -> str:
             return "[^" + members(r"\s") + "]"
         return _CLASS.sub(lambda inner: members(inner[0]), found[0])
 
-    return _CLASS_OR_SET.sub(spell, pattern)
+    return re.compile(_CLASS_OR_SET.sub(spell, pattern))
 
 
-@cache
 def _code_points(name: str) -> list[tuple[int, int]]:
     """The ranges of a class as ``tokenizers`` sees it; regex engines differ in Unicode version."""
     characters = "".join(map(chr, chain(range(0xD800), range(0xE000, _LAST_LETTER + 1))))

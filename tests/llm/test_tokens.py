@@ -4,6 +4,8 @@ import hashlib
 import json
 import random
 import struct
+import subprocess
+import sys
 from collections import Counter
 from functools import cache
 
@@ -12,6 +14,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from corpuslens.llm import jobs
@@ -119,3 +122,13 @@ def test_a_file_that_cannot_be_followed_exactly_is_refused(tmp_path):
     (tmp_path / "other.json").write_text(json.dumps(config))
     with pytest.raises(ValueError, match="unsupported pre-tokenizer"):
         Vocabulary(str(tmp_path / "other.json"))
+
+
+def test_a_vocabulary_works_in_a_worker_that_cannot_import_the_library():
+    script = (
+        "import pickle, sys; sys.modules['corpuslens'] = None;"
+        "print(pickle.load(sys.stdin.buffer).pretokenizer.split('Two words'))"
+    )
+    sent = cloudpickle.dumps(vocabulary(jobs.ENCODING_TOKENIZER))
+    worker = subprocess.run([sys.executable, "-c", script], input=sent, capture_output=True)
+    assert worker.stdout == b"['two', 'words']\n", worker.stderr
