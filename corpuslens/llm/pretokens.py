@@ -11,8 +11,16 @@ from tokenizers.normalizers import Normalizer
 # What a byte-level pre-tokenizer splits by, unless its file gives a pattern of its own.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The usual normalizer of word-level files.
+CASE_AND_SPACE_FOLDING = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+
 _LAST_BASIC, _LAST_LETTER = 0xFFFF, 0x3FFFF
 _BEYOND_BASIC = re.compile("[\U00010000-\U0010ffff]")
+_BEYOND_LATIN = re.compile("[^\x00-\u02ff]")
 _CLASS = re.compile(r"\\p\{[LN]\w?\}|\\s")
 _CLASS_OR_SET = re.compile(rf"{_CLASS.pattern}|\[(?:\\.|[^\]\\])*\]|\\.")
 
@@ -30,6 +38,8 @@ class PreTokenizer(NamedTuple):
 
     special: re.Pattern
     normalizer: Normalizer | None
+    # White space other than a single space, if the normalizer is the usual one.
+    odd_spaces: re.Pattern | None
     pattern: re.Pattern
     # The same for texts within the basic plane, where sets are bitmaps and match much faster.
     basic_pattern: re.Pattern
@@ -42,7 +52,10 @@ class PreTokenizer(NamedTuple):
         return pretokens
 
     def _split_plain(self, text: str) -> list[str]:
-        if self.normalizer is not None:
+        # Latin text without combining marks is in NFC already, and much faster to fold here.
+        if self.odd_spaces and (text.isascii() or not _BEYOND_LATIN.search(text)):
+            text = self.odd_spaces.sub(" ", text).lower()
+        elif self.normalizer is not None:
             text = self.normalizer.normalize_str(text)
         is_basic = text.isascii() or not _BEYOND_BASIC.search(text)
         return (self.basic_pattern if is_basic else self.pattern).findall(text)
@@ -59,7 +72,9 @@ def load_pretokenizer(config: dict, normalizer: Normalizer | None) -> PreTokeniz
             raise ValueError(f"unsupported added token: {token}")
     contents = sorted((token["content"] for token in config["added_tokens"]), key=len, reverse=True)
     special = re.compile(f"({'|'.join(map(re.escape, contents)) or '(?!)'})")
-    return PreTokenizer(special, normalizer, pattern, basic)
+    is_usual = (config["normalizer"] or {}).get("normalizers") == CASE_AND_SPACE_FOLDING
+    odd_spaces = _spelled_out(r"\s(?:\s+|(?<! ))", classes, _LAST_BASIC) if is_usual else None
+    return PreTokenizer(special, normalizer, odd_spaces, pattern, basic)
 
 
 def _split_pattern(config: dict | None) -> str:

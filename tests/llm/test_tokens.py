@@ -61,6 +61,7 @@ def test_characters_from_all_of_unicode_and_long_fragments(name):
     rng = random.Random(1)
     points = [*range(0x3000), *range(0x3000, 0xD800, 7), *range(0xE000, 0x110000, 97)]
     texts = ["".join(f"a{chr(c)} " for c in run) for run in np.array_split(points, 60)]
+    texts += [f"A{chr(c)}b {chr(c)}{chr(c)}" for c in range(0x400)]
     texts += ["".join(rng.choices("aeinrst", k=n)) for n in (31, 32, 33, 34, 20_000)]
     assert_encodes_like_the_library(name, texts)
 
