@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from corpuslens.execution import materialize
 from corpuslens.llm.columns import free_name, sliced_udf, text_or_empty, with_fields
+from corpuslens.llm.skew import salted_join
 
 RULE_SCHEMA = "action string, host string, path string"
 MAX_BROADCAST_BYTES = 32 << 20
@@ -126,17 +127,15 @@ def _winners(index: Broadcast, addresses: pa.Array) -> pa.Array:
 
 
 def _join(pages: DataFrame, address: Column, index: DataFrame) -> DataFrame:
-    """Both joins read plain shuffles, so adaptive execution splits a hot token or address."""
+    """Both joins are salted, since one token or one address may be that of most pages."""
     name = free_name(pages, "_address")
+    addresses = materialize(pages.select(address.alias(name)).distinct())
     winners = (
-        pages.select(address.alias(name))
-        .distinct()
-        .select(name, _tokens(name))
-        .join(materialize(index), "token")
+        salted_join(addresses.select(name, _tokens(name)), materialize(index), "token")
         .where(F.regexp_like(name, F.col("pattern")))
         .groupBy(name)
         .agg(F.max(F.struct(F.length("rule"), "verdict", "rule")).alias("best"))
         .select(name, "best.rule", "best.verdict")
     )
     keyed = pages.drop("rule", "verdict").withColumn(name, address)
-    return keyed.join(materialize(winners), name, "left").drop(name)
+    return salted_join(keyed, materialize(winners), name, "left").drop(name)
