@@ -2,6 +2,7 @@
 
 import base64
 import json
+import re
 
 # ASN.1 tags, and the identifiers of the password-based ciphers of PKCS #5 and PKCS #12.
 INTEGER, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
@@ -9,6 +10,13 @@ PASSWORD_CIPHERS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f7
 
 OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# OpenPGP's packet tag of a secret key, its versions, and the public-key algorithms (RFC 9580).
+OPENPGP_SECRET_KEY, OPENPGP_VERSIONS = 5, (4, 5, 6)
+OPENPGP_ALGORITHMS = (1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28)
+
+# The header of a PEM file that names its block cipher and initialisation vector (RFC 1421).
+_PEM_CIPHER = re.compile(r"DEK-Info: *[A-Z0-9-]+-CBC,((?:[0-9A-Fa-f]{16}){1,2})\b")
+
 # The signature lengths in bytes that each JSON Web Signature algorithm can give (RFC 7518, 8037).
 SIGNATURE_BYTES = {
     "HS256": [32],
@@ -42,10 +50,18 @@ def is_signed_token(token: str) -> bool:
         return False
 
 
+def is_encrypted_pem(headers: str, data: bytes) -> bool:
+    """Whether the headers name a cipher and its vector, and ``data`` is whole blocks of it."""
+    cipher = _PEM_CIPHER.search(headers)
+    return bool(cipher and data) and len(data) % (len(cipher[1]) // 2) == 0
+
+
 def is_private_key(data: bytes) -> bool:
     """Whether ``data`` is exactly one private key. Public keys and certificates are none."""
     if data.startswith(OPENSSH_MAGIC):
         return _is_openssh_key(data[len(OPENSSH_MAGIC) :])
+    if data and data[0] & 0x80:
+        return _is_openpgp_key(data)
     outer = _elements(data)
     if [tag for tag, _ in outer] != [SEQUENCE] or not (fields := _elements(outer[0][1])):
         return False
@@ -99,3 +115,33 @@ def _is_openssh_key(body: bytes) -> bool:
 
     at = skip_strings(0, 3)
     return body[at : at + 4] == b"\0\0\0\1" and skip_strings(at + 4, 2) == len(body)
+
+
+def _is_openpgp_key(data: bytes) -> bool:
+    """Packets, the first a secret key: its version, four bytes of time, and its algorithm."""
+    if not (packets := _packets(data)):
+        return False
+    tag, body = packets[0]
+    is_key = tag == OPENPGP_SECRET_KEY and len(body) > 32
+    return is_key and body[0] in OPENPGP_VERSIONS and body[5] in OPENPGP_ALGORITHMS
+
+
+def _packets(data: bytes) -> list[tuple[int, bytes]]:
+    """The tags and bodies of the OpenPGP packets that fill ``data``; none if a length is off."""
+    packets, at = [], 0
+    while at + 2 <= len(data):
+        header, first = data[at], data[at + 1]
+        if header >> 6 == 0b10 and header & 3 != 3:
+            tag, start = header >> 2 & 0x0F, at + 1 + (1 << (header & 3))
+            length = int.from_bytes(data[at + 1 : start], "big")
+        elif header >> 6 != 0b11 or 224 <= first < 255:
+            return []
+        elif first < 192:
+            tag, start, length = header & 0x3F, at + 2, first
+        else:
+            tag, start = header & 0x3F, at + (6 if first == 255 else 3)
+            length = int.from_bytes(data[at + 2 : start], "big")
+            length += 0 if first == 255 else (first - 192) * 256 + 192
+        at = start + length
+        packets.append((tag, data[start:at]))
+    return packets if at == len(data) else []

@@ -19,7 +19,12 @@ from pyspark.sql import functions as F
 
 from corpuslens.execution import evaluate_once
 from corpuslens.llm.columns import free_name, named, sliced_udf, text_or_empty
-from corpuslens.llm.key_formats import from_base64, is_private_key, is_signed_token
+from corpuslens.llm.key_formats import (
+    from_base64,
+    is_encrypted_pem,
+    is_private_key,
+    is_signed_token,
+)
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "private_key", "signed_token")
@@ -35,7 +40,9 @@ _HEX = re.compile("[0-9a-f]{24,}")
 
 # A line break, also as it is escaped inside a JSON string.
 _BREAK = r"\s|\\[nr]"
-_ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----([A-Za-z0-9+/=\s\\]+)-----END \1-----")
+_LINE_END = re.compile(r"[\r\n]|\\[nr]")
+_ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----([^-]*(?:-(?!----)[^-]*)*)-----END \1-----")
+_ARMOUR_CHECKSUM = re.compile("=[A-Za-z0-9+/]{4}$")
 _BASE64_LINES = re.compile(r"([\w+/-]{60,}(?:\r?\n[\w+/-]{60,})*=*)(\r?\n[\w+/-]+=*)?", re.ASCII)
 _HEX_BYTES = re.compile("[0-9A-Fa-f]{64,}")
 _DOTTED = re.compile(r"(?<![\w-])e[wy][\w-]{10,}\.[\w-]*\.[\w-]{40,}", re.ASCII)
@@ -118,7 +125,11 @@ def _key_spans(text: str) -> Iterator[tuple[int, int]]:
 
 def _armoured_keys(text: str) -> Iterator[tuple[int, int]]:
     for found in _ARMOURED.finditer(text):
-        if is_private_key(from_base64(re.sub(_BREAK, "", found[2]))):
+        lines = _LINE_END.split(found[2])
+        headers = "\n".join(line for line in lines if ":" in line)
+        digits = re.sub(_BREAK, "", "".join(line for line in lines if ":" not in line))
+        data = from_base64(_ARMOUR_CHECKSUM.sub("", digits))
+        if is_private_key(data) or ("PRIVATE KEY" in found[1] and is_encrypted_pem(headers, data)):
             yield found.span()
 
 

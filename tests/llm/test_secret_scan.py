@@ -59,7 +59,12 @@ P, Q = 2**255 + 95, 2**256 + 297
 ALGORITHM = der(0x30, der(6, bytes.fromhex("2b6570")))
 CIPHER = der(0x30, der(6, bytes.fromhex("2a864886f70d01050d")))
 RSA = der(0x30, *integers(0, P * Q, 65537, 3**200, P, Q, 5**90, 7**80, 11**70))
+# Version 4, a time and an algorithm; then a user id and a signature in packets of the newer form.
+OPENPGP_BODY = b"\4\0\0\0\0\x16" + noise(82)
+OPENPGP_USER = b"\xcd\6nobody" + b"\xc2\xc0\x08" + noise(200)
 KEYS = {
+    "openpgp": b"\x94\x58" + OPENPGP_BODY,
+    "openpgp_long_header": b"\xc5\xff\0\0\0\x58" + OPENPGP_BODY,
     "rsa": RSA,
     "pkcs8": der(0x30, *integers(0), ALGORITHM, der(4, der(4, noise(32)))),
     "elliptic": der(0x30, *integers(1), der(4, noise(48))),
@@ -132,6 +137,28 @@ def test_keys_and_tokens_are_confirmed_in_every_encoding(spark):
     ]
 
 
+def test_armour_may_have_headers_and_a_checksum(spark):
+    def with_headers(data: bytes, label: str, headers: str, checksum: str = "") -> str:
+        begin, *lines, end = armoured(data, label).split("\n")
+        return "\n".join([begin, headers, "", *lines, *checksum.split(), end])
+
+    def openpgp(data: bytes) -> str:
+        return with_headers(data, "PGP PRIVATE KEY BLOCK", "Comment: made-up", "=AbC1")
+
+    def encrypted(n_bytes: int, vector: str, label: str = "RSA PRIVATE KEY") -> str:
+        headers = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{vector}"
+        return with_headers(noise(n_bytes), label, headers)
+
+    keys = [openpgp(KEYS["openpgp"] + OPENPGP_USER), encrypted(640, "A1" * 16)]
+    keys += [key.replace("\n", "\\n") for key in keys]
+    public = b"\x98\x58" + OPENPGP_BODY
+    others = [openpgp(public + OPENPGP_USER), openpgp(KEYS["openpgp"] + OPENPGP_USER[:-1])]
+    others += [encrypted(641, "A1" * 16), encrypted(640, "A1" * 9), encrypted(64, "A1" * 16, "MAIL")]
+    others += ["-----BEGIN PRIVATE KEY-----" + "never-closed " * 50_000]
+    expected = [[("private_key", key)] for key in keys] + [[]] * len(others)
+    assert confirmed(spark, keys + others) == expected
+
+
 def test_look_alikes_are_not_reported(spark):
     wrong_primes = der(0x30, *integers(0, P * Q, 65537, 3, P, Q + 2, 5, 7, 11))
     texts = [b64(noise(3000)), armoured(noise(300)), armoured(PUBLIC_KEY, "PUBLIC KEY")]
