@@ -23,14 +23,12 @@ from corpuslens.execution import materialize
 from corpuslens.llm.columns import named, sliced_udf
 from corpuslens.llm.components import connected_components, unite, with_group_min
 from corpuslens.llm.copies import row_key, take_copies
-from corpuslens.operators.batches import bounded_slices
 from corpuslens.operators.joins import broadcast_if_few
 
 BITS = 64
 SEED = 42
 MAX_BUCKET = 4096
 _SHINGLES_PER_STEP = 1 << 16
-_MEMBERS_PER_STEP = 1 << 16
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
@@ -101,25 +99,18 @@ def fingerprint_links(
         raise ValueError("need max_distance >= 0, key_blocks >= 1, max_bucket >= 2 ** max_distance")
     bucket = ["mask", "bits"]
     masks = F.array(*(F.lit(mask).cast("long") for mask in _key_masks(max_distance, key_blocks)))
-    # Adaptive execution would size these tasks by the fingerprints, not by their many keys.
+    # Adaptive execution would size these tasks by the fingerprints, not by their many keys. Spark
+    # drops a repartition by the fingerprint itself as redundant after ``distinct``; hence the hash.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = fingerprints.select("fingerprint").distinct().repartition(tasks, "fingerprint")
-    members = _in_buckets(distinct, masks)
+    distinct = fingerprints.select("fingerprint").distinct()
+    members = _in_buckets(distinct.repartition(tasks, F.xxhash64("fingerprint")), masks)
     fitting = []
     while not (crowded := _crowded(members, max_bucket)).isEmpty():
         crowded = broadcast_if_few(crowded.select(*bucket, _finer_masks(max_distance)))
         fitting.append(members.join(crowded, bucket, "left_anti"))
         members = materialize(_in_buckets(members.join(crowded, bucket), F.col("finer")).distinct())
-    gathered = (
-        level.groupBy(*bucket).agg(F.collect_list("fingerprint").alias("members"))
-        for level in (*fitting, members)
-    )
-    return (
-        reduce(DataFrame.unionByName, gathered)
-        .where(F.size("members") > 1)
-        .select("members")
-        .mapInArrow(partial(_verified_forests, max_distance), "node long, other long")
-    )
+    links = (_verified_links(level, max_distance) for level in (*fitting, members))
+    return reduce(DataFrame.unionByName, links)
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
@@ -189,14 +180,36 @@ def _finer_masks(max_distance: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(max_distance)), mask).alias("finer")
 
 
+def _verified_links(members: DataFrame, max_distance: int) -> DataFrame:
+    """Sort the buckets together. Nearly all have one member, so aggregating would save nothing."""
+    bucket = F.col("fingerprint").bitwiseAND(F.col("mask")), F.col("mask")
+    return (
+        members.select("fingerprint", "mask")
+        .repartition(*bucket)
+        .sortWithinPartitions(*bucket)
+        .mapInArrow(partial(_verified_forests, max_distance), "node long, other long")
+    )
+
+
 def _verified_forests(
     max_distance: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    for members, sizes in _whole_buckets(batches):
+        if (shared := sizes > 1).any():
+            yield _forest(members[np.repeat(shared, sizes)], sizes[shared], max_distance)
+
+
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted members and the sizes of their buckets. A batch's last bucket waits for the next."""
+    held = np.empty((2, 0), np.int64)
     for batch in batches:
-        sizes = batch["members"].value_lengths().to_numpy()
-        for rows in bounded_slices(sizes, _MEMBERS_PER_STEP):
-            members = batch["members"][rows].flatten().to_numpy()
-            yield _forest(members, sizes[rows], max_distance)
+        rows = np.hstack([held, [batch["fingerprint"].to_numpy(), batch["mask"].to_numpy()]])
+        members, masks = rows
+        bits = members & masks
+        starts = np.flatnonzero(np.r_[True, (masks[1:] != masks[:-1]) | (bits[1:] != bits[:-1])])
+        held = rows[:, starts[-1] :]
+        yield members[: starts[-1]], np.diff(starts)
+    yield held[0], np.array([held.shape[1]])
 
 
 def _forest(members: np.ndarray, sizes: np.ndarray, max_distance: int) -> pa.RecordBatch:

@@ -67,6 +67,20 @@ def test_crowded_buckets_are_split_without_losing_links(spark, max_distance, max
     assert dict(connected_components(links).collect()) == expected
 
 
+def test_a_bucket_that_spans_batches_keeps_its_links(spark):
+    rng = random.Random(6)
+    centres = [rng.getrandbits(62) for _ in range(40)]
+    # Three bits in three different blocks leave each pair just one bucket to meet in.
+    pairs = {max(f, f ^ 0b111): min(f, f ^ 0b111) for f in centres}
+    rows = spark.createDataFrame([(f,) for pair in pairs.items() for f in pair], "fingerprint long")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, 3)
+    try:
+        assert dict(fingerprint_links(rows).collect()) == pairs
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_a_long_chain_is_one_component(spark):
     nodes = random.Random(2).sample(range(10_000), 300)
     links = [(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])]
