@@ -27,7 +27,6 @@ from corpuslens.llm.pretokens import PreTokenizer
 
 MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 100
-_LONGEST_BROADCAST = 1024
 _PRETOKENS_PER_FLUSH = 500_000
 _TEXT_BYTES_PER_FLUSH = 64 << 20
 _TALLY = "struct<known: long, rare: map<string, int>>"
@@ -119,12 +118,15 @@ def _task_frequencies(
 
 
 def _most_frequent(pieces: DataFrame, max_bytes: int) -> dict[str, int]:
-    """The pieces of the commonest pre-tokens that fit ``max_bytes``, found from a histogram."""
-    length = F.octet_length("pretoken")
-    banded = pieces.where((F.col("frequency") > 1) & (length <= _LONGEST_BROADCAST)).withColumn(
-        "band", F.floor(8 * F.log2("frequency"))
+    """The pieces of the pre-tokens with most uses per byte that fit ``max_bytes``, by histogram.
+
+    A long pre-token thus qualifies once it is common enough to be a hot key.
+    """
+    cost = F.octet_length("pretoken").cast("long") + _BYTES_PER_ENTRY
+    banded = pieces.where((F.col("frequency") > 1) & (cost <= max_bytes)).withColumn(
+        "band", F.floor(8 * F.log2(F.col("frequency") / cost))
     )
-    bands = banded.groupBy("band").agg(F.sum(length + _BYTES_PER_ENTRY)).collect()
+    bands = banded.groupBy("band").agg(F.sum(cost)).collect()
     bands.sort(reverse=True)
     totals = accumulate(n_bytes for _, n_bytes in bands)
     fitting = [band for (band, _), total in zip(bands, totals) if total <= max_bytes]

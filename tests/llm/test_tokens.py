@@ -87,6 +87,22 @@ def test_counts_do_not_depend_on_what_is_broadcast(
     )
 
 
+def test_a_long_pretoken_in_every_document_is_not_shuffled(spark, monkeypatch):
+    context, sent = type(spark.sparkContext), {}
+    broadcast = context.broadcast
+
+    def recording(self, value):
+        sent.update(value if isinstance(value, dict) else {})
+        return broadcast(self, value)
+
+    monkeypatch.setattr(context, "broadcast", recording)
+    ruler = "=" * 5000
+    docs = spark.createDataFrame([(i, ruler) for i in range(50)], "doc_id long, text string")
+    counts = count_tokens(docs, tokenizer_path(jobs.COUNTING_TOKENIZER)).collect()
+    assert sent == {ruler: len(ids_of(jobs.COUNTING_TOKENIZER, ruler))}
+    assert [row.n_tokens for row in counts] == [sent[ruler]] * 50
+
+
 def test_digests_equal_the_library(spark, folder):
     def digests(text):
         ids = ids_of(jobs.ENCODING_TOKENIZER, text)
