@@ -9,5 +9,6 @@
 
 Every operator takes the names of its input columns as arguments and accepts any other columns
 beside them. A column that an operator adds replaces an input column of the same name.
+Texts are read whole however long they are, and a table without rows gives a result without rows.
 Nothing else in the library depends on this package.
 """

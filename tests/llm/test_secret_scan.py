@@ -153,7 +153,8 @@ def test_armour_may_have_headers_and_a_checksum(spark):
     keys += [key.replace("\n", "\\n") for key in keys]
     public = b"\x98\x58" + OPENPGP_BODY
     others = [openpgp(public + OPENPGP_USER), openpgp(KEYS["openpgp"] + OPENPGP_USER[:-1])]
-    others += [encrypted(641, "A1" * 16), encrypted(640, "A1" * 9), encrypted(64, "A1" * 16, "MAIL")]
+    others += [encrypted(641, "A1" * 16), encrypted(640, "A1" * 9)]
+    others += [encrypted(64, "A1" * 16, "MAIL")]
     others += ["-----BEGIN PRIVATE KEY-----" + "never-closed " * 50_000]
     expected = [[("private_key", key)] for key in keys] + [[]] * len(others)
     assert confirmed(spark, keys + others) == expected
