@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the collection's
-folder. All but the last return exactly the columns they were given.
+folder. All but the last return exactly the columns they were given, whatever further ones there
+are. Every stage reads whole texts, accepts nulls in any column, and gives no rows for no rows.
 """
 
 import argparse
@@ -18,30 +19,46 @@ from corpuslens.llm.toxicity import drop_toxic
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the grammar, fitted on the collection's labels, finds toxic."""
+    """Drop the documents that the grammar, fitted on the collection's labels, finds toxic.
+
+    A null or empty text counts as one without abuse. Repeated rows all stay or all go.
+    """
     docs = spread(docs)
     return drop_toxic(docs, jobs.learned_grammar(docs, sf_dir))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group; null and blank texts are one group."""
+    """Keep the document with the smallest id of each group; null and blank texts are one group.
+
+    Null ids come last, a hash of the row settles equal ids, and of repeated rows one stays.
+    """
     return drop_near_duplicates(
         spread(docs), shingle_words=jobs.SHINGLE_WORDS, max_distance=jobs.MAX_DIFFERING_BITS
     )
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact the secrets and keep every document; ``n_chars`` follows the changed texts."""
+    """Redact the secrets and keep every document; ``n_chars`` follows the changed texts.
+
+    Rows without a secret are unchanged, so a null text stays null. Repeated rows all stay.
+    """
     return redact_secrets(spread(docs), length="n_chars" if "n_chars" in docs.columns else None)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out, keep or repeat each document so that the sources get their weights."""
+    """Leave out, keep or repeat each document so that the sources get their weights.
+
+    Null is a source of its own, a null text has no words, and repeated rows are drawn separately.
+    The copies of a document keep its ``doc_id``.
+    """
     return mix_sources(docs, jobs.training_mix(docs))
 
 
 def bpe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row of the mix, repeats included, and decode it again for its checksums."""
+    """Encode every row of the mix, repeats included, and decode it again for its checksums.
+
+    A null text is empty and has no tokens. Of the given columns only ``doc_id`` is kept.
+    """
     return jobs.tokenized(spread(docs))
 
 
