@@ -24,6 +24,7 @@ class WeightedPosts:
 
     rows: DataFrame
     idf: IDFModel
+    is_fitted_on_all: bool
 
     @classmethod
     def of(
@@ -35,12 +36,15 @@ class WeightedPosts:
         """
         hashed = materialize(features.hashed_tf(posts).select(*keep, "tf"))
         idf = features.fit_idf(hashed if fit_on is None else hashed.where(fit_on))
-        return cls(idf.transform(hashed), idf)
+        return cls(idf.transform(hashed), idf, fit_on is None)
 
     @property
     def size(self) -> Column:
         """The number of posts as a result column."""
-        return F.lit(self.rows.count()).cast("bigint").alias("n_rows")
+        # A fit counts its posts, but one without any counts a blank stand-in.
+        is_counted = self.is_fitted_on_all and self.idf.numDocs > 1
+        n_rows = self.idf.numDocs if is_counted else self.rows.count()
+        return F.lit(n_rows).cast("bigint").alias("n_rows")
 
 
 def weighted_corpus(tables: Tables, keep: Sequence[ColumnOrName] = ()) -> WeightedPosts:
