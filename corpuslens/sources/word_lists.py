@@ -1,5 +1,6 @@
 """Built-in word lists, so that a CSV file can be analysed without preparing any table."""
 
+import re
 from functools import cached_property
 
 from pyspark.ml.feature import StopWordsRemover
@@ -7,18 +8,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corpuslens.operators.frames import small_frame
 
-# A starter lexicon of common English opinion words, by polarity in thousandths.
-LEXICON = {
-    1000: "amazing awesome best brilliant excellent fantastic outstanding perfect superb wonderful",
-    800: "beautiful delighted great happy impressive inspiring love loved lovely proud",
-    700: "enjoy enjoyed excited exciting glad good grateful nice success successful",
-    500: "better brave decent fair honest hopeful smart strong thanks win winner winning wise",
-    300: "agree calm cool fine fun helpful hope interesting respect safe support trust",
-    -300: "boring difficult doubt problem slow sorry strange tired unclear worried",
-    -500: "angry fail failed fake fear lies loser poor sad unfair weak worse wrong",
-    -700: "bad broken crazy dangerous dishonest failure liar shame sick ugly",
-    -800: "corrupt cruel disaster fraud hate hated idiot nasty stupid useless",
-    -1000: "appalling awful disgraceful disgusting dreadful evil horrible pathetic terrible worst",
+# A starter lexicon of common English opinion words, by polarity in thousandths. An adjective also
+# stands for its adverb, a verb for its regular forms, and a noun for its plural.
+ADJECTIVES = {
+    1000: "amazing brilliant excellent fantastic magnificent outstanding perfect superb wonderful",
+    800: "beautiful delightful happy impressive joyful proud splendid",
+    700: "cheerful generous glad grateful nice pleasant successful",
+    500: "brave clever decent effective honest hopeful reliable sincere smart strong wise",
+    300: "calm helpful interesting peaceful safe useful",
+    -300: "awkward boring slow strange",
+    -500: "angry careless poor rude sad selfish unfair unhappy weak wrong",
+    -700: "bad dangerous dishonest incompetent painful ridiculous shameful",
+    -800: "corrupt cruel miserable nasty stupid useless",
+    -1000: "appalling disastrous disgraceful disgusting dreadful horrible pathetic",
+}
+VERBS = {
+    800: "admire adore delight inspire love",
+    700: "celebrate congratulate enjoy excite praise succeed",
+    500: "appreciate improve recommend thank welcome",
+    300: "agree help hope respect support trust",
+    -300: "confuse disagree doubt worry",
+    -500: "annoy blame complain disappoint dislike fail fear frustrate suffer waste",
+    -700: "cheat embarrass insult ruin threaten",
+    -800: "abuse betray despise destroy hate",
+}
+NOUNS = {
+    700: "success triumph victory",
+    500: "achievement benefit winner",
+    -300: "mistake problem",
+    -500: "loser mess",
+    -700: "failure liar scam scandal",
+    -800: "disaster disgrace fraud idiot nightmare tragedy",
+}
+# Words whose other forms are irregular, or mean something else, as "awfully" and "fairly" do.
+FIXED_FORMS = {
+    1000: "awesome best",
+    800: "great greatest lovely",
+    700: "good",
+    500: "better fair win winning",
+    300: "cool fine fun",
+    -300: "difficult sorry tired unclear",
+    -500: "fake lies worse",
+    -700: "broken crazy shame sick ugly",
+    -1000: "awful evil terrible worst",
+}
+
+# English spelling: for each suffix, the word endings in order of precedence and what replaces them.
+SPELLING = {
+    "ly": {"(?<=b)le": "ly", "y": "ily", "(?<=ic)": "ally", "": "ly"},
+    "s": {"(?<![aeiou])y": "ies", "(?<=s)": "es", "": "s"},
+    "ed": {"(?<![aeiou])y": "ied", "e?": "ed"},
+    "ing": {"(?<!e)e": "ing", "": "ing"},
 }
 
 # Negators and intensifiers, by the percentage that they apply to the next word's score.
@@ -46,6 +86,23 @@ STOP_WORD_LANGUAGES = {
 }
 
 
+def starter_lexicon() -> dict[str, int]:
+    """Every built-in opinion word in each of its forms, with its polarity in thousandths."""
+    kinds = ((ADJECTIVES, ["ly"]), (VERBS, ["s", "ed", "ing"]), (NOUNS, ["s"]), (FIXED_FORMS, []))
+    return {
+        form: milli
+        for words_by_polarity, suffixes in kinds
+        for milli, words in words_by_polarity.items()
+        for word in words.split()
+        for form in (word, *(_with_suffix(word, suffix) for suffix in suffixes))
+    }
+
+
+def _with_suffix(word: str, suffix: str) -> str:
+    endings = ((re.search(f"{old}$", word), new) for old, new in SPELLING[suffix].items())
+    return next(word[: found.start()] + new for found, new in endings if found)
+
+
 class WordLists:
     """The lists that language detection, sentiment scoring and stop-word removal work from."""
 
@@ -57,7 +114,8 @@ class WordLists:
 
     @cached_property
     def lexicon(self) -> DataFrame:
-        return self._table(LEXICON, "term string, milli int")
+        entries = sorted(starter_lexicon().items())
+        return small_frame(self.spark, entries, "term string, milli int")
 
     @cached_property
     def modifiers(self) -> DataFrame:

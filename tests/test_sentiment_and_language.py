@@ -8,7 +8,7 @@ from corpuslens.operators import language, lookup
 from corpuslens.operators.sentiment import sentiment_polarity
 from corpuslens.plans.corpus import with_language, with_sentiment
 from corpuslens.sources.tables import Tables
-from corpuslens.sources.word_lists import WordLists
+from corpuslens.sources.word_lists import WordLists, starter_lexicon
 from corpuslens.statements import statements
 from corpuslens.streaming.runner import post_stream
 from tests import plain
@@ -95,3 +95,21 @@ def test_lookups_accept_any_characters_in_a_word(spark):
     df = spark.createDataFrame([([*words, "other"],)], "tokens array<string>")
     found = lookup.with_lookup(df, "found", F.col("tokens"), [listed], F.transform)
     assert found.first().found == [[0], [1], [2], [3], [4], [5], None]
+
+
+def test_the_starter_lexicon_knows_regular_forms():
+    lexicon = starter_lexicon()
+    forms = {
+        "love": "loves loved loving",
+        "agree": "agrees agreed agreeing",
+        "worry": "worries worried worrying",
+        "enjoy": "enjoys enjoyed enjoying",
+        "happy": "happily",
+        "horrible": "horribly",
+        "pathetic": "pathetically",
+        "success": "successes",
+        "tragedy": "tragedies",
+    }
+    for word, derived in forms.items():
+        assert {lexicon[form] for form in derived.split()} == {lexicon[word]}
+    assert not {"awfully", "fairly", "terribly"} & lexicon.keys()
