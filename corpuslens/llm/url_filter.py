@@ -71,18 +71,23 @@ def _tokens(address: str) -> Column:
 
 
 def _compiled(rules: DataFrame) -> DataFrame:
-    """Each rule's text, verdict, literal tokens, and a pattern that Java and Python read alike."""
+    """Each rule's text, verdict, literal tokens, and a pattern that Java and Python read alike.
 
-    def expression(text: Column, wildcard: str) -> Column:
+    The earliest place for the text between two wildcards is as good as any later one, so each is
+    an atomic group. Backtracking would take a URL's length to the power of the wildcards.
+    """
+
+    def expression(text: Column, skipped: str) -> Column:
         literal = F.regexp_replace(text, r"[\\.^$|?+()\[\]{}]", r"\\$0")
-        return F.regexp_replace(literal, r"\*+", wildcard)
+        return F.regexp_replace(literal, r"\*+", f")(?>{skipped}*?")
 
     host, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))
     pattern = F.concat(
-        F.lit(r"(?s)^(?:[^/]*\.)?"),
-        expression(host, "[^/]*"),
-        F.lit("(?![^/])"),
-        expression(path, ".*"),
+        F.lit(r"(?s)^(?>(?:[^/]*?\.)??"),
+        expression(host, "[^/]"),
+        F.lit("(?![^/]))(?>"),
+        expression(path, "."),
+        F.lit(")"),
     )
     open_ended = F.concat(host, F.lit("/"), path, F.lit("*"))
     return rules.dropna(subset=["action", "host"]).select(
@@ -112,16 +117,23 @@ def _look_up(pages: DataFrame, address: Column, index: DataFrame) -> DataFrame:
     for rule, verdict, pattern, token in index.collect():
         by_token[token].append((len(rule), verdict, rule, pattern))
     shared = pages.sparkSession.sparkContext.broadcast(dict(by_token))
-    winner = sliced_udf(partial(_winners, shared), "struct<rule: string, verdict: string>")
+    winner = sliced_udf(partial(_winners, shared, {}), "struct<rule: string, verdict: string>")
     return with_fields(pages, winner(address))
 
 
-def _winners(index: Broadcast, addresses: pa.Array) -> pa.Array:
+def _winners(index: Broadcast, expressions: dict[str, re.Pattern], addresses: pa.Array) -> pa.Array:
+    """A task keeps the ``expressions`` it has compiled; ``re`` itself keeps only a few hundred."""
+
+    def fits(pattern: str, address: str) -> bool:
+        if pattern not in expressions:
+            expressions[pattern] = re.compile(pattern)
+        return expressions[pattern].match(address) is not None
+
     winners = []
     for address in addresses.to_pylist():
         tokens = {_EVERY_URL, *_TOKEN.findall(address)}
         candidates = sorted((c for t in tokens for c in index.value.get(t, ())), reverse=True)
-        fitting = ((rule, verdict) for _, verdict, rule, p in candidates if re.match(p, address))
+        fitting = ((rule, verdict) for _, verdict, rule, p in candidates if fits(p, address))
         winners.append(next(fitting, (None, None)))
     return pa.array(winners, pa.struct({"rule": pa.string(), "verdict": pa.string()}))
 

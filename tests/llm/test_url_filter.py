@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from fnmatch import fnmatchcase
+from random import Random
 
 import pytest
 
@@ -62,3 +63,26 @@ def test_without_rules_every_url_gets_the_default(spark, odd_corpus):
     pages = jobs.read_table(spark, odd_corpus, "pages")
     result = judge_urls(pages, spark.createDataFrame([], RULE_SCHEMA))
     assert result.groupBy("rule", "verdict").count().collect() == [(None, "allow", pages.count())]
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6])
+def test_many_wildcards_stay_right_and_end_on_long_urls(spark, max_broadcast_bytes):
+    random = Random(0)
+
+    def run_of(letters: str, shortest: int, longest: int) -> str:
+        return "".join(random.choices(letters, k=random.randint(shortest, longest)))
+
+    rules = [("block", run_of("ab.*", 2, 5), "/" + run_of("ab/*", 1, 5)) for _ in range(150)]
+    urls = [f"http://{run_of('ab.', 1, 7)}/{run_of('ab/', 0, 8)}" for _ in range(1500)]
+    rules += [("block", "deep.example", "/*/*/*/*/*/x"), ("block", "c*c*c*c*c*d.example", "")]
+    urls += [f"http://deep.example{'/c' * 5000}{end}" for end in ("", "/x")]
+    urls += [f"http://{'c.' * 5000}{end}example/" for end in ("", "d.")]
+
+    result = judge_urls(
+        spark.createDataFrame([(url,) for url in urls], "url string"),
+        spark.createDataFrame(rules, RULE_SCHEMA),
+        max_broadcast_bytes=max_broadcast_bytes,
+    )
+    expected = [(url, *judge(url, rules)) for url in urls]
+    assert len({rule for *_, rule, _ in expected}) > 20
+    assert Counter(result.collect()) == Counter(expected)
