@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from corpuslens.execution import materialize
 from corpuslens.llm.columns import free_name, named
+from corpuslens.operators.joins import MAX_HOT_KEYS
 
 MAX_BROADCAST_DECISIONS = 500_000
+MAX_SHUFFLED_REPEATS = 10_000
 _COPIES_PER_ARRAY = 10_000
 
 
@@ -34,22 +36,34 @@ def take_copies(docs: DataFrame, key: str, plan: DataFrame, copies: Column) -> D
     ``plan`` has one row for each row of ``docs``, with its ``row_key`` as ``row``. ``copies`` is
     an aggregate over a row and its repeats: how many of them there are to be in all. Only the
     decisions that change something are joined. While they are few they are broadcast, and no
-    text is shuffled.
+    text is shuffled. Beyond that, the most repeated rows still stay where they are.
     """
     row, seen, wanted = (free_name(docs, name) for name in ("_row", "_seen", "_wanted"))
-    changes = materialize(
+    decisions = materialize(
         plan.groupBy(F.col("row").alias(row))
         .agg(F.count("*").alias(seen), copies.alias(wanted))
-        .where(F.col(seen) != F.col(wanted))
+        .where((F.col(seen) != F.col(wanted)) | (F.col(seen) > MAX_SHUFFLED_REPEATS))
     )
     each, left_over = F.expr(f"{wanted} div {seen}"), F.col(wanted) % F.col(seen)
-    n_changes, n_uneven = changes.agg(F.count("*"), F.count_if(left_over > 0)).first()
-    if n_changes <= MAX_BROADCAST_DECISIONS:
-        changes = F.broadcast(changes)
+    n_decisions, n_uneven = decisions.agg(F.count("*"), F.count_if(left_over > 0)).first()
 
     keyed = docs.withColumn(row, row_key(docs, key))
-    taken = repeat_rows(keyed.join(changes, row, "left"), F.coalesce(each, F.lit(1)))
+    if n_decisions <= MAX_BROADCAST_DECISIONS:
+        decided = keyed.join(F.broadcast(decisions), row, "left")
+    else:
+        decided = _join_around_repeats(keyed, decisions, row, seen)
+    taken = repeat_rows(decided, F.coalesce(each, F.lit(1)))
     if n_uneven:
-        one_of_each = keyed.join(changes.where(left_over > 0), row).dropDuplicates([row])
+        one_of_each = decided.where(left_over > 0).dropDuplicates([row])
         taken = taken.union(repeat_rows(one_of_each, left_over))
     return taken.drop(row, seen, wanted)
+
+
+def _join_around_repeats(rows: DataFrame, decisions: DataFrame, row: str, seen: str) -> DataFrame:
+    """A shuffled left join, but for the ``MAX_HOT_KEYS`` most repeated rows, which stay put."""
+    repeated = decisions.where(F.col(seen) > MAX_SHUFFLED_REPEATS)
+    if repeated.isEmpty():
+        return rows.join(decisions, row, "left")
+    hot = F.broadcast(materialize(repeated.orderBy(F.desc(seen), row).limit(MAX_HOT_KEYS)))
+    others = rows.join(hot, row, "left_anti").join(decisions, row, "left")
+    return rows.join(hot, row).union(others)
