@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from corpuslens.execution import materialize
 from corpuslens.functions.columns import constant
-from corpuslens.llm.columns import free_name
+from corpuslens.llm.columns import free_name, named
 from corpuslens.llm.copies import row_key
+from corpuslens.llm.skew import salted_join
 from corpuslens.operators.ordering import running_sums
 
 _SMALLEST_PAGE = 64
@@ -82,11 +83,13 @@ def write_shards(docs: DataFrame, shards: DataFrame, path: str, key: str = "doc_
     """Write ``docs`` as Parquet under ``path/shard=<n>``, as their ``assign_shards`` says.
 
     Many tasks share a shard. Its files, taken in order of name, hold the rows in order of ``slot``.
+    The slots of a much-repeated row are filled by many tasks too.
     """
     row = free_name(docs, "_row")
     places = shards.select(F.col("row").alias(row), "shard", "slot")
     distinct = docs.withColumn(row, row_key(docs, key)).drop("shard", "slot").dropDuplicates([row])
-    placed = distinct.join(places, row).drop(row)
+    columns = [named(column) for column in distinct.drop(row).columns]
+    placed = salted_join(materialize(places), distinct, row).select(*columns, "shard", "slot")
     placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 

@@ -22,7 +22,8 @@ def salted_join(
 
     A key gets salts in proportion to its rows, and its entries in ``table`` are repeated for each.
     Only the hashes of the hot keys are broadcast, of which there are fewer than ``MAX_HOT_KEYS``.
-    A row's salt follows from its values, so a retried task deals alike. ``rows`` is read twice.
+    A row's salt follows from its values, so a retried task deals alike, and rows that are equal in
+    every column stay together. ``rows`` is read twice.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be inner or left, not {how}")

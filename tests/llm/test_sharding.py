@@ -88,3 +88,14 @@ def test_shards_do_not_depend_on_storage_and_are_written_in_order(
         for row in pq.ParquetFile(file).read().to_pylist()
     ]
     assert written == sorted(shards.select("shard", "slot", "doc_id").collect())
+
+
+def test_every_slot_of_a_much_repeated_row_is_written(spark, many_partitions, tmp_path):
+    doc_id = F.greatest("id", F.lit(0))
+    docs = spark.range(-25_000, 50).select(doc_id.alias("doc_id"), F.hex(doc_id).alias("a.text"))
+    shards = assign_shards(docs, 2, F.lit(1), F.col("doc_id"))
+    write_shards(docs, shards, str(tmp_path / "shards"))
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert written.columns == ["doc_id", "a.text", "slot", "shard"]
+    expected = shards.select("doc_id", F.hex("doc_id"), "slot", "shard")
+    assert Counter(written.collect()) == Counter(expected.collect())
