@@ -8,6 +8,8 @@ independently of one another, and their ids are concatenated. The result equals
 
 import heapq
 import json
+from array import array
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -138,7 +140,7 @@ class Vocabulary:
         if is_long.any():
             ranks = {pair: rank for rank, pair in enumerate(self._pairs.to_numpy().tolist())}
             for start, end in zip(starts[is_long], (starts + lengths)[is_long]):
-                ids[start:end] = self._merge_by_heap(ids[start:end].tolist(), ranks)
+                self._merge_by_rank(ids[start:end], ranks)
 
         kept = ids != _MERGED_AWAY
         offsets = np.r_[0, np.cumsum(kept)][edges]
@@ -171,27 +173,41 @@ class Vocabulary:
             goes_on[left + 1] = False
             at, fragment = at[goes_on], fragment[goes_on]
 
-    def _merge_by_heap(self, ids: list[int], ranks: dict[int, int]) -> list[int]:
-        """Merge one long fragment in O(n log n), where a pass for each merge would be quadratic."""
-        end = len(ids)
-        before, after = list(range(-1, end)), list(range(1, end + 1))
+    def _merge_by_rank(self, fragment: np.ndarray, ranks: dict[int, int]) -> None:
+        """Merge one long fragment in place, where a pass for each merge would be quadratic.
+
+        Pairs wait in one flat array per rank, so a byte of the fragment costs a few dozen bytes.
+        """
+        ids, merged, end = memoryview(fragment), memoryview(self._merged), len(fragment)
+        before, after = array("i", range(-1, end)), array("i", range(1, end + 1))
+        waiting: dict[int, array] = {}
+        heap: list[int] = []
 
         def rank_at(i: int) -> int | None:
             return ranks.get(ids[i] << 32 | ids[after[i]]) if i >= 0 and after[i] < end else None
 
-        heap = [(rank, i) for i in range(end) if (rank := rank_at(i)) is not None]
-        heapq.heapify(heap)
-        while heap:
-            rank, left = heapq.heappop(heap)
-            if rank_at(left) != rank:
-                continue
-            right = after[left]
-            ids[left], ids[right] = int(self._merged[rank]), _MERGED_AWAY
-            after[left], before[after[right]] = after[right], left
-            for i in (before[left], left):
-                if (rank := rank_at(i)) is not None:
-                    heapq.heappush(heap, (rank, i))
-        return ids
+        def enqueue(positions: Iterable[int]) -> None:
+            for i in positions:
+                if (rank := rank_at(i)) in waiting:
+                    waiting[rank].append(i)
+                elif rank is not None:
+                    waiting[rank] = array("i", [i])
+                    heapq.heappush(heap, rank)
+
+        def merge_below(limit: int) -> None:
+            while heap and heap[0] < limit:
+                rank = heapq.heappop(heap)
+                for left in memoryview(np.sort(waiting.pop(rank))):
+                    if rank_at(left) == rank:
+                        right = after[left]
+                        ids[left], ids[right] = merged[rank], _MERGED_AWAY
+                        after[left], before[after[right]] = after[right], left
+                        enqueue((before[left], left))
+                        # A file may rank a merge above the one that makes its part.
+                        merge_below(rank)
+
+        enqueue(range(end))
+        merge_below(len(merged))
 
 
 def _packed(ids: pa.ListArray) -> pa.Array:

@@ -66,6 +66,22 @@ def test_characters_from_all_of_unicode_and_long_fragments(name):
     assert_encodes_like_the_library(name, texts)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_long_runs_in_which_equal_pairs_overlap(name):
+    runs = [unit * n for unit in ("a", "ab", "=", "ha", "é") for n in (33, 64, 65, 1001)]
+    assert_encodes_like_the_library(name, runs)
+
+
+def test_merges_in_any_order_are_applied_like_the_library(tmp_path):
+    rng, path = random.Random(2), tmp_path / "shuffled.json"
+    config = json.loads(library(jobs.COUNTING_TOKENIZER).to_str())
+    rng.shuffle(config["model"]["merges"])
+    path.write_text(json.dumps(config))
+    texts = ["".join(rng.choices("aeinrst", k=n)) for n in (*range(1, 80), 20_000)]
+    expected = Tokenizer.from_file(str(path)).encode_batch(texts, add_special_tokens=False)
+    assert Vocabulary(str(path)).encode(pa.array(texts)).to_pylist() == [e.ids for e in expected]
+
+
 def test_token_counts_equal_the_library(spark, folder):
     expected = Counter(
         (doc_id, len((text or "").encode()), n, n > 1024)
