@@ -4,7 +4,6 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 from itertools import product
 from statistics import mean
 from typing import NamedTuple
@@ -14,7 +13,7 @@ import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslens.execution import (
@@ -24,7 +23,7 @@ from corpuslens.execution import (
     stable_layout,
     training_partitions,
 )
-from corpuslens.functions.vectors import sized, vector_sum
+from corpuslens.functions.vectors import sized, vector_indices, vector_sum, vector_values
 from corpuslens.operators.evaluation import CONFUSION, confusion_counts, evaluate
 from corpuslens.operators.features import blank_vectors, vector_width
 from corpuslens.operators.frames import small_frame
@@ -119,7 +118,12 @@ def fit_classifier(
 
 def predict(model: LogisticRegressionModel, df: DataFrame, features: str = "features") -> DataFrame:
     """Add label 1's log-odds as ``margin``, its ``probability`` and the 0 or 1 ``prediction``."""
-    return _decide(_with_margin(model, df, features, "margin"))
+    # model.transform would send the training summary, and with it the session, to the tasks. On
+    # Spark 4.1 that fails in any session that has used an Observation.
+    weights = Vectors.dense(model.coefficients.toArray())
+    weigh = ElementwiseProduct(scalingVec=weights, inputCol=features, outputCol="_products")
+    margin = vector_sum("_products") + model.intercept
+    return _decide(weigh.transform(df).withColumn("margin", margin).drop("_products"))
 
 
 def feature_weights(spark: SparkSession, model: LogisticRegressionModel) -> DataFrame:
@@ -193,7 +197,7 @@ def _validation_scores(examples: TrainingSet, grid: Sequence[Setting], folds: in
     ladders = defaultdict(list)
     for candidate in sorted({_candidate(grid, s) for s in grid}, key=lambda c: grid[c].max_iter):
         ladders[grid[candidate].objective].append(candidate)
-    models = {fold: {} for fold in range(folds)}
+    models = {candidate: [None] * folds for ladder in ladders.values() for candidate in ladder}
 
     def fit_ladder(task: tuple[int, list[int]]) -> None:
         fold, candidates = task
@@ -202,33 +206,35 @@ def _validation_scores(examples: TrainingSet, grid: Sequence[Setting], folds: in
             # A fit that converged before its limit would end the same way under a higher one.
             if model is None or model.summary.totalIterations >= model.getMaxIter():
                 model = fit_classifier(rest, grid[candidate])
-            models[fold][candidate] = model
-
-    def score_fold(fold: int) -> DataFrame:
-        rows = examples.rows.where(F.col("fold") == fold)
-        for candidate, model in models[fold].items():
-            rows = _with_margin(model, rows, "features", f"margin_{candidate}")
-        return materialize(rows.drop("features"))
+            models[candidate][fold] = model
 
     with cached(examples.rows):
-        concurrently(spark, fit_ladder, product(models, ladders.values()))
-        scored = reduce(DataFrame.unionByName, concurrently(spark, score_fold, models))
-    margins = [
-        F.struct(F.lit(candidate).alias("candidate"), F.col(f"margin_{candidate}").alias("margin"))
-        for candidate in sorted(models[0])
-    ]
-    return _decide(scored.select("fold", "label", F.inline(F.array(*margins))))
+        concurrently(spark, fit_ladder, product(range(folds), ladders.values()))
+        scored = materialize(examples.rows.select("fold", "label", _fold_margins(spark, models)))
+    margins = F.explode(F.map_from_arrays(F.lit(list(models)), "margins"))
+    return _decide(scored.select("fold", "label", margins.alias("candidate", "margin")))
 
 
-def _with_margin(
-    model: LogisticRegressionModel, df: DataFrame, features: str, name: str
-) -> DataFrame:
-    # model.transform would send the training summary, and with it the session, to the tasks. On
-    # Spark 4.1 that fails in any session that has used an Observation.
-    weights = Vectors.dense(model.coefficients.toArray())
-    weigh = ElementwiseProduct(scalingVec=weights, inputCol=features, outputCol="_products")
-    margin = vector_sum("_products") + model.intercept
-    return weigh.transform(df).withColumn(name, margin).drop("_products")
+def _fold_margins(spark: SparkSession, models: dict[int, list[LogisticRegressionModel]]) -> Column:
+    """A row's ``margins``: one for each candidate, by its model for the row's fold.
+
+    The weights are broadcast once. Their number is set by the grid, not by the data.
+    """
+    intercepts = np.array([[m.intercept for m in by_fold] for by_fold in models.values()])
+    weights = spark.sparkContext.broadcast(
+        np.array([[m.coefficients.toArray() for m in by_fold] for by_fold in models.values()])
+    )
+
+    @F.arrow_udf("array<double>")
+    def margins(folds: pa.Array, indices: pa.Array, values: pa.Array) -> pa.Array:
+        fold, value = folds.to_numpy(), values.flatten().to_numpy()
+        row = np.arange(len(fold)).repeat(indices.value_lengths().to_numpy())
+        cell = fold[row], indices.flatten().to_numpy()
+        sums = [np.bincount(row, own[cell] * value, len(fold)) for own in weights.value]
+        table = (sums + intercepts[:, fold]).T
+        return pa.ListArray.from_arrays(np.arange(0, table.size + 1, len(sums)), table.ravel())
+
+    return margins("fold", vector_indices("features"), vector_values("features")).alias("margins")
 
 
 def _decide(df: DataFrame) -> DataFrame:
