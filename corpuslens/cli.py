@@ -1,7 +1,6 @@
 """Sentiment, language and topic analysis of large collections of posts."""
 
 import argparse
-import logging
 from collections.abc import Callable, Sequence
 
 from pyspark import SparkConf
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from corpuslens.catalog import JOBS
 from corpuslens.plans import analysis, corpus, incremental, ingest, lexicon, scoring, study
 from corpuslens.plans.language import with_trained_language
-from corpuslens.reporting import log
+from corpuslens.reporting import show_reports
 from corpuslens.sources.csv_records import infer_columns, read_csv
 from corpuslens.sources.exports import read_exports
 from corpuslens.sources.snapshots import Snapshots
@@ -65,8 +64,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in sorted(JOBS.items()):
             print(f"{name:28}{job.__doc__.splitlines()[0]}")
         return
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    log.setLevel(logging.INFO)
+    show_reports()
     arguments.handler(session(), arguments)
 
 

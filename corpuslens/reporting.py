@@ -9,3 +9,9 @@ log = logging.getLogger("corpuslens")
 def report(subject: str, figures: Mapping) -> None:
     """Log one line of named figures."""
     log.info("%s: %s", subject, ", ".join(f"{name}={value}" for name, value in figures.items()))
+
+
+def show_reports() -> None:
+    """Send the figures to standard error, for programs run from the command line."""
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
