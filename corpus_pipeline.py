@@ -16,6 +16,8 @@ from corpuslens.llm.mixing import mix_sources
 from corpuslens.llm.secret_scan import redact_secrets
 from corpuslens.llm.simhash import drop_near_duplicates
 from corpuslens.llm.toxicity import drop_toxic
+from corpuslens.reporting import report, show_reports
+from corpuslens.sources.snapshots import Snapshots
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,26 +73,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to the collection's documents, and return the result of the last.
 
-    Each result is written as Parquet to ``output/<stage>``, which must not exist yet, and read
-    again by the next stage. ``output`` defaults to a new folder in ``spark.checkpoint.dir``.
+    Each result is written as a Parquet snapshot under ``output/<stage>`` and read again by the
+    next stage; the snapshots of one run share a version. ``output`` defaults to a new folder in
+    ``spark.checkpoint.dir``. With ``resume``, the newest run goes on after its last whole stage.
     """
     output = output or scratch_path(spark, "pipeline")
+    results = [Snapshots(spark, f"{output}/{name}") for name, _ in STAGES]
+    version = 0
+    if newest := results[0].latest():
+        version = newest.version if resume else newest.version + 1
+
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+    for (name, stage), result in zip(STAGES, results):
+        if result.get(version) is None:
+            result.publish(version, rows=stage(spark, docs, sf_dir))
+        docs = result.read()
+        report(name, {"rows": docs.count()})
     return docs
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--tables", required=True, help="the folder with documents and labels")
-    parser.add_argument("--output", required=True, help="a new folder for each stage's result")
+    parser.add_argument("--output", required=True, help="the folder for each stage's result")
+    parser.add_argument("--resume", action="store_true", help="finish a run that was stopped")
     arguments = parser.parse_args()
-    run(session(), arguments.tables, arguments.output)
+    show_reports()
+    run(session(), arguments.tables, arguments.output, arguments.resume)
 
 
 if __name__ == "__main__":

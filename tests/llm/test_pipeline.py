@@ -3,9 +3,11 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corpuslens.llm import jobs
+from corpuslens.sources.snapshots import Snapshots
 from tests import faults
 from tests.llm.test_mixing import size_of, targets_of
 from tests.llm.test_secret_scan import base_spans
@@ -16,7 +18,7 @@ from tests.llm.test_tokens import ids_of
 def test_each_stage_takes_effect(spark, folder, tmp_path):
     result = corpus_pipeline.run(spark, folder, str(tmp_path)).collect()
     docs = jobs.read_table(spark, folder, "documents")
-    tables = [spark.read.parquet(str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
+    tables = [Snapshots(spark, tmp_path / name).read() for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(table.dtypes == docs.dtypes for table in tables)
     given, clean, distinct, redacted, mixed = (table.collect() for table in (docs, *tables))
 
@@ -46,6 +48,32 @@ def test_each_stage_takes_effect(spark, folder, tmp_path):
     )
 
 
+def test_a_stopped_run_resumes_without_using_an_older_runs_results(
+    spark, odd_corpus, tmp_path, monkeypatch
+):
+    ran = []
+
+    def run_with(first: int, added: str, resume: bool = False) -> list:
+        def start(spark, docs, folder):
+            ran.append("start")
+            return spark.range(first, first + 1)
+
+        def add(spark, docs, folder):
+            ran.append("add")
+            return docs.withColumn("id", F.expr(f"id + {added}"))
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("start", start), ("add", add)])
+        ran.clear()
+        return corpus_pipeline.run(spark, odd_corpus, str(tmp_path), resume).collect()
+
+    assert run_with(10, "1", resume=True) == [(11,)]
+    with pytest.raises(Exception, match="stopped"):
+        run_with(20, "raise_error('stopped')")
+    assert (run_with(30, "1", resume=True), ran) == ([(21,)], ["add"])
+    assert (run_with(30, "1", resume=True), ran) == ([(21,)], [])
+    assert (run_with(30, "1"), ran) == ([(31,)], ["start", "add"])
+
+
 @pytest.mark.parametrize("job", [jobs.token_counts, jobs.near_duplicates, jobs.source_mix])
 def test_results_survive_the_loss_of_all_executor_data(spark, odd_corpus, job):
     result = job(spark, odd_corpus)
