@@ -5,14 +5,13 @@ insults and epithets, in any language that separates its words, and the grammar'
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from fnmatch import fnmatchcase
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from corpuslens.execution import evaluate_once, materialize
@@ -23,7 +22,6 @@ from corpuslens.llm.toxicity_grammar import (
     ENGLISH_WORDS,
     WORD,
     Grammar,
-    Lexicon,
     Reading,
     folded,
 )
@@ -31,7 +29,6 @@ from corpuslens.reporting import report
 
 THRESHOLD = 0.5
 MAX_TRAINING_ROWS = 50_000
-MAX_CANDIDATES = 5_000
 _SHORTEST_STEM, _LONGEST_STEM, _LONGEST_WORD = 4, 10, 64
 # The share of its uses that must be in toxic documents for a word to be an epithet, or an insult.
 _EPITHET_PRECISION, _INSULT_PRECISION = 0.7, 0.97
@@ -86,7 +83,8 @@ def fit_grammar(
     """Learn insults and weights from at most ``max_rows`` labelled documents, chosen by a hash.
 
     ``labels`` has ``key`` and ``label``, which is 1 or 0. Null keys and labels are ignored, and
-    repeated labels count once. Unless both classes occur, the built-in grammar is returned.
+    repeated labels count once. Equally labelled copies of a text count once as evidence for its
+    words. Unless both classes occur, the built-in grammar is returned.
     """
     known = labels.select(named(key).alias("id"), named(label).cast("int").alias("toxic")).dropna()
     chosen = bounded_sample(known.distinct(), known.count(), max_rows)
@@ -95,7 +93,8 @@ def fit_grammar(
     if examples.select("toxic").distinct().count() < 2:
         return Grammar()
 
-    words = _needed_words(examples, _candidates(examples))
+    distinct = examples.select("toxic", "text").distinct()
+    words = _needed_words(distinct, _candidates(distinct))
     reading = sliced_udf(partial(_readings, Grammar(words)), _READING)
     cases = (
         examples.withColumn("reading", reading("text"))
@@ -126,75 +125,87 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
     return pa.array(words, pa.list_(pa.string()))
 
 
-def _candidates(examples: DataFrame) -> dict[str, str]:
-    """The symbols of the words and stems that toxic documents use beyond chance, surest first."""
+def _each_word() -> Column:
+    """A row for each distinct ``word`` of ``text``."""
+    return F.explode(sliced_udf(_distinct_words, "array<string>")("text")).alias("word")
+
+
+def _each_term() -> Column:
+    """A row for each ``term`` that matches ``word``: the word itself and its stems."""
+    word = F.col("word")
+    stems = (
+        F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit("*")))
+        for n in range(_SHORTEST_STEM, _LONGEST_STEM + 1)
+    )
+    return F.explode(F.array_compact(F.array(word, *stems))).alias("term")
+
+
+def _candidates(examples: DataFrame) -> DataFrame:
+    """Every ``term`` that toxic documents use beyond chance, its ``symbol`` and ``evidence``."""
     words = materialize(
-        examples.select(
-            "toxic", F.explode(sliced_udf(_distinct_words, "array<string>")("text")).alias("word")
-        )
+        examples.select("toxic", _each_word())
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("uses"))
         .where(F.length("word") <= _LONGEST_WORD)
     )
-    word, toxic, clean = F.col("word"), F.col("toxic"), F.col("uses") - F.col("toxic")
-    stems = (
-        F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit("*")))
-        for n in range(_SHORTEST_STEM, _LONGEST_STEM + 1)
-    )
+    toxic, clean = F.col("toxic"), F.col("uses") - F.col("toxic")
     expected = words.agg(F.try_divide(F.sum("toxic"), F.sum("uses"))).scalar()
     share = toxic / F.col("uses")
     evidence = toxic * F.ln(F.try_divide(share, expected)) + F.coalesce(
         clean * F.ln(F.try_divide(1 - share, 1 - expected)), F.lit(0.0)
     )
-    candidates = (
-        words.select(F.explode(F.array_compact(F.array(word, *stems))).alias("term"), toxic, "uses")
+    symbol = F.when(share >= _INSULT_PRECISION, "insult").otherwise("epithet")
+    return (
+        words.select(_each_term(), toxic, "uses")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses"))
         .withColumn("evidence", evidence)
         .where((share >= _EPITHET_PRECISION) & (share > expected))
         .where(F.col("evidence") >= _MIN_LOG_LIKELIHOOD_RATIO)
-        .orderBy(F.desc("evidence"), F.col("term").endswith("*"), F.length("term").desc(), "term")
+        .select("term", symbol.alias("symbol"), "evidence")
     )
-    symbol = F.when(share >= _INSULT_PRECISION, "insult").otherwise("epithet")
-    return dict(candidates.select("term", symbol).take(MAX_CANDIDATES))
 
 
-def _needed_words(examples: DataFrame, candidates: Mapping[str, str]) -> dict[str, str]:
+def _needed_words(examples: DataFrame, candidates: DataFrame) -> dict[str, str]:
     """Keep, surest first, the candidates found in toxic documents that are not yet explained.
 
-    Every rare word of a much-copied toxic document is a candidate. The real insults in it occur in
-    other documents too, so they are taken first, explain the copies, and the rare words never are.
+    Every rare word of a toxic document with many near copies is a candidate. The real insults in it
+    occur in other documents too, so they come before those words and explain the copies.
     A built-in epithet needs no more than the evidence that made it a candidate.
+
+    There can be any number of candidates, so they are fetched one partition at a time.
     """
-    lexicon = Lexicon({term: i for i, term in enumerate(candidates)})
-    terms = sliced_udf(partial(_terms, lexicon), "array<int>")
-    uses = examples.where("toxic = 1").select(terms("text")).distinct().collect()
-    documents_with = defaultdict(list)
-    for document, (used,) in enumerate(uses):
-        for term in used:
-            documents_with[term].append(document)
-
-    chosen, explained = {}, np.zeros(len(uses))
-    for i, (term, symbol) in enumerate(candidates.items()):
-        if any(_overlap(term, other) for other in chosen if chosen[other] in (symbol, "insult")):
+    ranked = (
+        examples.where("toxic = 1")
+        .withColumn("document", F.xxhash64("text"))
+        .select("document", _each_word())
+        .select("document", _each_term())
+        .join(candidates, "term")
+        .groupBy("term", "symbol", "evidence")
+        # A document is listed under a stem once for each of its words with that stem.
+        .agg(F.collect_list("document"))
+        .orderBy(F.desc("evidence"), F.col("term").endswith("*"), F.length("term").desc(), "term")
+    )
+    built_in = set(ENGLISH_WORDS["epithet"].split())
+    chosen, symbols_under, explained = {}, defaultdict(set), defaultdict(float)
+    for term, symbol, _, documents in ranked.toLocalIterator(prefetchPartitions=True):
+        stems = _stems(term)
+        overlapping = {*map(chosen.get, stems), *symbols_under.get(term, ())}
+        if overlapping & {symbol, "insult"}:
             continue
-        is_built_in = term in ENGLISH_WORDS["epithet"].split()
-        if is_built_in or (explained[documents_with[i]] < 1).any():
+        if term in built_in or any(explained[document] < 1 for document in documents):
             chosen[term] = symbol
-            np.add.at(explained, documents_with[i], _EXPLAINS[symbol])
+            for stem in stems:
+                symbols_under[stem].add(symbol)
+            for document in documents:
+                explained[document] += _EXPLAINS[symbol]
     return chosen
 
 
-def _overlap(one: str, other: str) -> bool:
-    return fnmatchcase(one, other) or fnmatchcase(other, one)
-
-
-def _terms(lexicon: Lexicon, texts: pa.Array) -> pa.Array:
-    """The entries of the lexicon that each text uses, a stem once for each of its words."""
-    words = [set(WORD.findall(text)) for text in folded(texts).to_pylist()]
-    hits = {word: terms for word in set().union(*words) if (terms := lexicon.values(word))}
-    found = [sorted(term for word in own & hits.keys() for term in hits[word]) for own in words]
-    return pa.array(found, pa.list_(pa.int32()))
+def _stems(term: str) -> list[str]:
+    """The stems that match all that a word or stem matches."""
+    letters = term.removesuffix("*")[:_LONGEST_STEM]
+    return [letters[:n] + "*" for n in range(_SHORTEST_STEM, len(letters) + 1)]
 
 
 def _fitted_weights(cases: Sequence[Row]) -> dict[str, float]:

@@ -60,6 +60,7 @@ _ABUSE = ("insult", "epithet", "threat")
 _EXCUSES = {"negated", "reported"}
 _REACH = 5
 _SHORT_TEXT = 2000
+_LONGEST_TRIGGER_PATTERN = 20_000
 
 Step = tuple[Hashable, str, str | None]
 Transducer = Callable[[Hashable, str], Step]
@@ -214,7 +215,9 @@ class Grammar:
             for word, symbol in self._lexicon.entries.items()
             if symbol in ("insult", "epithet", "harm")
         )
-        self._triggers = f"(?:^|[^a-z])(?:{'|'.join(abusive)})"
+        triggers = f"(?:^|[^a-z])(?:{'|'.join(abusive)})"
+        # A huge pattern is slow or does not compile. The empty one gives every text a run.
+        self._triggers = triggers if len(triggers) <= _LONGEST_TRIGGER_PATTERN else ""
 
     def clauses(self, texts: pa.Array) -> Iterator[list[Clause]]:
         """The matched clauses of each text. A text without any abusive word needs no run."""

@@ -3,6 +3,8 @@
 import random
 import zlib
 from collections import Counter
+from itertools import product
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -27,6 +29,21 @@ def insulting(seed: int) -> str:
     return " ".join(words)
 
 
+def rare_words(n: int) -> list[str]:
+    """Words made up for the tests. Each has stems of every length, and shares none of them."""
+    rng = random.Random(n)
+    starts = rng.sample(list(product(ascii_lowercase, repeat=4)), n)
+    return ["".join([*start, *rng.choices(ascii_lowercase, k=8)]) for start in starts]
+
+
+def fitted_with(spark, toxic_texts: list[str]) -> Grammar:
+    texts = [(text, 1) for text in [*map(insulting, range(80)), *toxic_texts]]
+    texts += [(corpus.prose(i, 60), 0) for i in range(100, 1000)]
+    rows = [(i, text, toxic) for i, (text, toxic) in enumerate(texts)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return fit_grammar(labelled, labelled)
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -90,6 +107,26 @@ def test_insults_are_learned_but_not_the_rare_words_of_copies(spark):
     assert not is_toxic(grammar, "a harmless bystander")
 
 
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_the_insults(spark):
+    grammar = fitted_with(spark, [" ".join([*rare_words(2100), "plizz"])] * 300)
+    assert set(grammar.words) == {"zork*", "plizz", "quonk"}
+    assert all(is_toxic(grammar, insulting(i)) for i in range(1000, 1050))
+
+
+def test_an_insult_is_learned_behind_thousands_of_surer_candidates(spark):
+    # The texts differ, so their 5,600 words and stems all have more evidence than "quonk".
+    text = " ".join([*rare_words(700), "plizz"])
+    grammar = fitted_with(spark, [f"{text} {i}" for i in range(35)])
+    assert set(grammar.words) == {"zork*", "plizz", "quonk"}
+
+
+def test_a_grammar_can_hold_any_number_of_insults():
+    words = rare_words(80_000)
+    grammar = Grammar(dict.fromkeys(words, "insult"))
+    assert is_toxic(grammar, f"You {words[0]}") and is_toxic(grammar, f"What a {words[-1]}.")
+    assert not any(is_toxic(grammar, text) for text in ("", corpus.prose(0, 60)))
+
+
 def test_held_out_documents_are_judged_right(spark, medium):
     labels = dict(corpus.read(medium, "labels", "doc_id", "toxic"))
     scores = jobs.toxicity_scores(spark, medium).where("held_out").collect()
