@@ -2,7 +2,8 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import count, islice
 
 import numpy as np
@@ -15,8 +16,8 @@ from corpuslens.operators.features import vector_width
 from corpuslens.operators.ordering import top_rows
 from corpuslens.operators.splits import SEED
 from corpuslens.operators.topic_updates import (
-    expected_counts,
-    random_topics,
+    StoredTopics,
+    packed_documents,
     sparse_documents,
     topic_mix,
 )
@@ -35,12 +36,16 @@ LEARNING_DECAY = 0.51
 _FEWEST_DOCUMENTS_PER_TASK = 6_000
 
 
-@dataclass(frozen=True)
+@dataclass
 class TopicCorpus:
     """A corpus's ``features`` vectors, stored for any number of fits."""
 
     rows: DataFrame
     width: int
+    packs: DataFrame = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.packs = materialize(packed_documents(sparse_documents(self.rows)))
 
     @classmethod
     def of(cls, df: DataFrame, features: str = "features") -> "TopicCorpus":
@@ -51,14 +56,22 @@ class TopicCorpus:
 
 @dataclass(frozen=True)
 class TopicModel:
-    """Each topic's pseudo-count of each feature, as a matrix with a row per topic."""
+    """Each topic's pseudo-count of each feature."""
 
-    spark: SparkSession
-    topics: np.ndarray
+    stored: StoredTopics
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.stored.shards.sparkSession
 
     @property
     def k(self) -> int:
-        return len(self.topics)
+        return self.stored.k
+
+    @cached_property
+    def topics(self) -> np.ndarray:
+        """A matrix with a row per topic, collected when it is first asked for."""
+        return self.stored.to_numpy()
 
 
 def training_steps(corpus: TopicCorpus, k: int = TOPICS, seed: int = SEED) -> Iterator[TopicModel]:
@@ -66,11 +79,10 @@ def training_steps(corpus: TopicCorpus, k: int = TOPICS, seed: int = SEED) -> It
 
     Every iteration reads every document once, whatever the size of the corpus.
     """
-    documents, topics = sparse_documents(corpus.rows), random_topics(k, corpus.width, seed)
+    topics = StoredTopics.random(corpus.rows.sparkSession, k, corpus.width, seed)
     for iteration in count(1):
-        step = (LEARNING_OFFSET + iteration) ** -LEARNING_DECAY
-        topics = (1 - step) * topics + step * (1 / k + expected_counts(documents, topics))
-        yield TopicModel(documents.sparkSession, topics)
+        topics = topics.updated(corpus.packs, (LEARNING_OFFSET + iteration) ** -LEARNING_DECAY)
+        yield TopicModel(topics)
 
 
 def fit_topics(
