@@ -1,10 +1,13 @@
 """Topic models stay with the executors while they are fitted."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from corpuslens.operators import features, topic_updates, topics
+from corpuslens.plans.word_topics import WordCorpus, fit_topic_counts, score_topic_counts
 
 
 @pytest.fixture
@@ -22,6 +25,14 @@ def collected(spark, monkeypatch):
     return sizes
 
 
+@pytest.fixture(scope="module")
+def wordy(spark):
+    """Posts of 10,000 different words, all made up for the test."""
+    words = ["".join(letters) for letters in product("abcdefghij", repeat=4)]
+    posts = [(" ".join(words[first::500]),) for first in range(500)]
+    return WordCorpus.of(spark.createDataFrame(posts, "tweet string"))
+
+
 def test_a_fit_collects_only_its_last_topics_and_loses_no_digit(spark, monkeypatch, collected):
     monkeypatch.setattr(topic_updates, "_BYTES_PER_PACK", 1)
     terms = F.array(*((F.col("id") % n).cast("string") for n in (7, 101, 20_011)))
@@ -37,3 +48,9 @@ def test_a_fit_collects_only_its_last_topics_and_loses_no_digit(spark, monkeypat
         counts = topic_updates.expected_counts(documents, expected)
         expected = (1 - step) * expected + step * (1 / 3 + counts)
     assert np.array_equal(fitted, expected)
+
+
+def test_a_search_collects_each_model_once(wordy, collected):
+    models = fit_topic_counts(wordy, [2, 3])
+    assert len(score_topic_counts(wordy, models).collect()) == 5
+    assert sum(collected) < 1.01 * sum(model.topics.nbytes for model in models.values())
