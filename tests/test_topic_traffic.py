@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpuslens.operators import features, topic_updates, topics
+from corpuslens.operators import explorer, features, topic_updates, topics
 from corpuslens.plans.word_topics import WordCorpus, fit_topic_counts, score_topic_counts
 
 
@@ -54,3 +54,9 @@ def test_a_search_collects_each_model_once(wordy, collected):
     models = fit_topic_counts(wordy, [2, 3])
     assert len(score_topic_counts(wordy, models).collect()) == 5
     assert sum(collected) < 1.01 * sum(model.topics.nbytes for model in models.values())
+
+
+def test_exploring_collects_the_model_once_for_words_and_sizes(wordy, collected):
+    model = wordy.fit(2)
+    assert len(wordy.explore(model, explorer.relevant_words).collect()) == 20
+    assert sum(collected) < 1.01 * model.topics.nbytes
