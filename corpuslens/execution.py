@@ -22,6 +22,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = ("spark.corpuslens.concurrentJobs", "8")
 TRAINING_ROWS_PER_PARTITION = ("spark.corpuslens.trainingRowsPerPartition", "20000")
 
+# The tasks of a large fit grow to at most this many times the rows of that setting.
+_MAX_TASK_GROWTH = 64
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder inside ``spark.checkpoint.dir``, which every executor can reach.
@@ -85,8 +88,13 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def training_partitions(spark: SparkSession, n_rows: int) -> int:
-    """The tasks of an iterative fit: in proportion to the rows, and the same on any cluster."""
-    return max(1, math.ceil(n_rows / int(spark.conf.get(*TRAINING_ROWS_PER_PARTITION))))
+    """The tasks of an iterative fit, the same on any cluster.
+
+    In every pass each task shuffles a gradient as wide as the model, however few its rows. So the
+    number of tasks and their size both grow with the square root of the rows, until tasks are full.
+    """
+    shares = n_rows / int(spark.conf.get(*TRAINING_ROWS_PER_PARTITION))
+    return math.ceil(max(1, math.sqrt(shares), shares / _MAX_TASK_GROWTH))
 
 
 def stable_layout(df: DataFrame, partitions: int) -> DataFrame:

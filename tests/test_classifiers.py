@@ -16,6 +16,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from corpuslens.catalog import JOBS
+from corpuslens.execution import TRAINING_ROWS_PER_PARTITION
 from corpuslens.functions.vectors import class_score
 from corpuslens.operators import classify
 from corpuslens.operators.classify import Setting, TrainingSet
@@ -45,6 +46,24 @@ def examples(spark):
     return TrainingSet.of(noisy_examples(spark))
 
 
+@pytest.fixture
+def tiny_tasks(spark):
+    """Lay a few hundred rows out as millions would be."""
+    spark.conf.set(TRAINING_ROWS_PER_PARTITION[0], "3")
+    yield
+    spark.conf.unset(TRAINING_ROWS_PER_PARTITION[0])
+
+
+def test_a_hundred_times_the_rows_shuffle_ten_times_the_gradients(spark, examples, tiny_tasks):
+    rows = noisy_examples(spark)
+    few, many = TrainingSet.of(rows.limit(3)), TrainingSet.of(rows)
+    assert [laid_out.rows.rdd.getNumPartitions() for laid_out in (few, many)] == [1, 10]
+    assert many.rows.count() == 300
+
+    in_ten, in_one = (classify.fit_classifier(e, Setting(0.5)) for e in (many, examples))
+    assert in_ten.coefficients.toArray() == pytest.approx(in_one.coefficients.toArray())
+
+
 def test_predictions_match_the_models_own(examples):
     model = classify.fit_classifier(examples)
     theirs = model.transform(examples.rows).select(
