@@ -24,6 +24,8 @@ TRAINING_ROWS_PER_PARTITION = ("spark.corpuslens.trainingRowsPerPartition", "200
 
 # The tasks of a large fit grow to at most this many times the rows of that setting.
 _MAX_TASK_GROWTH = 64
+# So many tasks in flight keep a core busy while some jobs are between two stages.
+_TASKS_PER_CORE = 3
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -127,10 +129,20 @@ def stable_layout(df: DataFrame, partitions: int) -> DataFrame:
 
 
 def concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    work: Callable[[Item], Result],
+    items: Iterable[Item],
+    tasks_each: int | None = None,
 ) -> list[Result]:
-    """Apply ``work`` to every item, letting the Spark jobs it starts share the cluster."""
-    with ThreadPoolExecutor(int(spark.conf.get(*CONCURRENT_JOBS))) as pool:
+    """Apply ``work`` to every item, letting the Spark jobs it starts share the cluster.
+
+    With many ``tasks_each``, fewer items keep the cores busy, and more would only hold memory.
+    """
+    jobs = int(spark.conf.get(*CONCURRENT_JOBS))
+    if tasks_each:
+        cores = spark.sparkContext.defaultParallelism
+        jobs = min(jobs, math.ceil(_TASKS_PER_CORE * cores / tasks_each))
+    with ThreadPoolExecutor(jobs) as pool:
         # Wrapping once per item gives each thread its own copy of the caller's job properties.
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         try:

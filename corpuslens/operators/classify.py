@@ -208,8 +208,10 @@ def _validation_scores(examples: TrainingSet, grid: Sequence[Setting], folds: in
                 model = fit_classifier(rest, grid[candidate])
             models[candidate][fold] = model
 
+    # Each running fit caches its own copy of the rows.
+    partitions = training_partitions(spark, sum(examples.counts.values()))
     with cached(examples.rows):
-        concurrently(spark, fit_ladder, product(range(folds), ladders.values()))
+        concurrently(spark, fit_ladder, product(range(folds), ladders.values()), partitions)
         scored = materialize(examples.rows.select("fold", "label", _fold_margins(spark, models)))
     margins = F.explode(F.map_from_arrays(F.lit(list(models)), "margins"))
     return _decide(scored.select("fold", "label", margins.alias("candidate", "margin")))

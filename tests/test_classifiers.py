@@ -3,6 +3,7 @@
 import logging
 import math
 import random
+import threading
 from collections import Counter, defaultdict
 from statistics import mean
 
@@ -64,6 +65,20 @@ def test_a_hundred_times_the_rows_shuffle_ten_times_the_gradients(spark, example
     assert in_ten.coefficients.toArray() == pytest.approx(in_one.coefficients.toArray())
 
 
+def test_fits_that_fill_the_cores_alone_run_one_at_a_time(spark, tiny_tasks, monkeypatch):
+    large, fit, threads = TrainingSet.of(noisy_examples(spark)), classify.fit_classifier, []
+
+    def watched(rows, setting):
+        threads.append(threading.get_ident())
+        return fit(rows, setting)
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(classify, "fit_classifier", watched)
+    scores = classify.cross_validate(large, [Setting(max_iter=1)], folds=3).collect()
+    assert [row.n_valid for row in scores] == [100] * 3
+    assert threads == threads[:1] * 3
+
+
 def test_predictions_match_the_models_own(examples):
     model = classify.fit_classifier(examples)
     theirs = model.transform(examples.rows).select(
