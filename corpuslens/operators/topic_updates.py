@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from corpuslens.execution import materialize
 from corpuslens.functions.columns import ColumnOrName
 from corpuslens.functions.vectors import vector_indices, vector_values
-from corpuslens.operators.batches import bounded_slices
 from corpuslens.operators.splits import SEED
 
 MAX_MODEL_CELLS = 1 << 25
@@ -151,9 +150,10 @@ def topic_mix(topics: np.ndarray, features: str = "features") -> Column:
     def mix(indices: pa.Array, values: pa.Array, is_weighted: pa.Array) -> pa.Array:
         weighted = pa.record_batch({"indices": indices, "values": values}).filter(is_weighted)
         shares = np.zeros((len(indices), k))
-        if weighted.num_rows:
-            mixes = np.hstack([_infer(block, likelihoods)[1] for block in _blocks([weighted])])
-            shares[is_weighted.to_numpy(zero_copy_only=False)] = (mixes / sum(mixes)).T
+        places = np.flatnonzero(is_weighted.to_numpy(zero_copy_only=False))
+        for block in _blocks([weighted]):
+            _, mixes = _infer(block, likelihoods)
+            shares[places[block.rows]] = (mixes / sum(mixes)).T
         return pa.ListArray.from_arrays(np.arange(0, shares.size + 1, k), shares.ravel())
 
     return mix(vector_indices(features), vector_values(features), has_weight(features))
@@ -168,10 +168,9 @@ def held_out_perplexity(documents: DataFrame, topics: np.ndarray) -> float | Non
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _blocks(batches):
-                positions = np.arange(len(block.features)) - block.starts.repeat(block.lengths)
-                hidden = block.weights * (positions % 2)
+                hidden = block.weights * (np.arange(len(block.weights)) % 2)[:, None]
                 _, mixes = _infer(block._replace(weights=block.weights - hidden), shared.value)
-                mixes = (mixes / mixes.sum(axis=0)).repeat(block.lengths, axis=1)
+                mixes = (mixes / mixes.sum(axis=0))[:, None]
                 predicted = (mixes * shared.value[:, block.features]).sum(axis=0)
                 surprise = -(hidden * np.log(predicted)).sum()
                 yield pa.record_batch({"surprise": [surprise], "weight": [hidden.sum()]})
@@ -211,7 +210,7 @@ def _assigned_counts(batches: Iterable[pa.RecordBatch], likelihoods: np.ndarray)
     for block in _blocks(batches):
         assigned = np.rint(_infer(block, likelihoods)[0] * _FIXED_POINT)
         for topic in range(k):
-            totals[topic] += np.bincount(block.features, assigned[topic], width)
+            np.add.at(totals[topic], block.features.ravel(), assigned[topic].ravel())
     used = np.flatnonzero(totals.any(axis=0))
     columns = [used, *totals[:, used].astype(np.int64)]
     return pa.record_batch(columns, ["feature", *_count_columns(k)])
@@ -225,10 +224,9 @@ def _count_matrix(sums: pa.Table, k: int, width: int) -> np.ndarray:
 
 
 class _Block(NamedTuple):
-    """Documents laid end to end."""
+    """Documents of one length as the columns of matrices, and their ``rows`` in their batch."""
 
-    starts: np.ndarray
-    lengths: np.ndarray
+    rows: np.ndarray
     features: np.ndarray
     weights: np.ndarray
 
@@ -236,22 +234,33 @@ class _Block(NamedTuple):
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[_Block]:
     for batch in batches:
         lengths = batch["indices"].value_lengths().to_numpy()
-        for rows in bounded_slices(lengths, _ENTRIES_PER_SLICE):
-            features, weights = (column[rows].flatten().to_numpy() for column in batch.columns)
-            yield _Block(np.cumsum(lengths[rows]) - lengths[rows], lengths[rows], features, weights)
+        starts = np.cumsum(lengths) - lengths
+        features, weights = (column.flatten().to_numpy() for column in batch.columns)
+        for length in np.unique(lengths):
+            alike = np.flatnonzero(lengths == length)
+            parts = math.ceil(len(alike) / math.ceil(_ENTRIES_PER_SLICE / length))
+            for rows in np.array_split(alike, parts):
+                entries = starts[rows] + np.arange(length)[:, None]
+                yield _Block(rows, features[entries], weights[entries])
 
 
 def _infer(block: _Block, likelihoods: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each entry's weight divided among the topics, and each document's unscaled topic mix."""
+    if len(block.rows) == 1:
+        # NumPy adds up a single column in another order, which would change its last digits.
+        twice = _Block(*(part.repeat(2, axis=-1) for part in block))
+        return tuple(result[..., :1] for result in _infer(twice, likelihoods))
+
     k = len(likelihoods)
     by_entry = likelihoods.take(block.features, axis=1)
-    mixes = np.ones((k, len(block.lengths)))
+    mixes = np.ones((k, len(block.rows)))
     for _ in range(_INFERENCE_STEPS):
-        assigned = _exp_digamma(mixes).repeat(block.lengths, axis=1)
-        assigned *= by_entry
-        assigned *= block.weights / assigned.sum(axis=0)
-        mixes = 1 / k + np.add.reduceat(assigned, block.starts, axis=1)
-    return assigned, mixes
+        shares = _exp_digamma(mixes)
+        scales = block.weights / np.einsum("ted,td->ed", by_entry, shares)
+        mixes = 1 / k + shares * np.einsum("ted,ed->td", by_entry, scales)
+    by_entry *= shares[:, None]
+    by_entry *= scales
+    return by_entry, mixes
 
 
 def _likelihoods(topics: np.ndarray) -> np.ndarray:
