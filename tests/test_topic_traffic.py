@@ -60,3 +60,28 @@ def test_exploring_collects_the_model_once_for_words_and_sizes(wordy, collected)
     model = wordy.fit(2)
     assert len(wordy.explore(model, explorer.relevant_words).collect()) == 20
     assert sum(collected) < 1.01 * model.topics.nbytes
+
+
+def test_a_search_collects_word_lists_and_no_model(wordy, collected):
+    models = {k: topics.fit_topics(wordy.vectors, k, iterations=1) for k in (2, 3)}
+    scored = score_topic_counts(wordy, models).collect()
+    assert [len(row.words) for row in scored] == [20] * 5
+    assert sum(collected) < 2_000
+
+
+@pytest.mark.parametrize("n", [20, None])
+def test_executors_rank_features_exactly_and_ties_go_to_the_lowest(
+    spark, many_partitions, collected, n
+):
+    matrix = topic_updates.random_topics(3, 10_000).round(1)
+    shards = [(shard, part.tobytes()) for shard, part in enumerate(np.hsplit(matrix, [4096, 8192]))]
+    stored = spark.createDataFrame(shards[::-1], "shard bigint, topics binary")
+    model = topics.TopicModel(topic_updates.StoredTopics(stored, *matrix.shape))
+
+    expected = [
+        (topic, rank, feature, row[feature])
+        for topic, row in enumerate((matrix / matrix.sum(axis=1, keepdims=True)).tolist())
+        for rank, feature in enumerate(sorted(range(10_000), key=lambda f: (-row[f], f))[:n], 1)
+    ]
+    assert sorted(topics.describe_topics(model, n).collect()) == expected
+    assert not collected
