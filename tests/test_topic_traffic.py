@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpuslens.catalog import JOBS
 from corpuslens.operators import explorer, features, topic_updates, topics
 from corpuslens.plans.word_topics import WordCorpus, fit_topic_counts, score_topic_counts
+from tests import builders
 
 
 @pytest.fixture
@@ -85,3 +87,20 @@ def test_executors_rank_features_exactly_and_ties_go_to_the_lowest(
     ]
     assert sorted(topics.describe_topics(model, n).collect()) == expected
     assert not collected
+
+
+def test_exploring_the_best_model_collects_none_of_the_others(
+    spark, tmp_path, monkeypatch, collected
+):
+    monkeypatch.setattr(
+        WordCorpus, "fit", lambda corpus, k: topics.fit_topics(corpus.vectors, k, iterations=1)
+    )
+    # The posts are made up for the test: one stop word and 10,000 others.
+    words = ["".join(letters) for letters in product("abcdefghij", repeat=4)]
+    posts = [builders.post(first, " ".join(["the", *words[first::500]])) for first in range(500)]
+    explored = JOBS["best_topic_explorer"](spark, builders.write(tmp_path, tweets=posts)).collect()
+
+    k, topic_bytes = explored[0].k, 8 * 10_001
+    assert len(explored) == 10 * k
+    # The dictionary takes less room than the smallest model, which has two topics.
+    assert sum(collected) < (k + 2) * topic_bytes
