@@ -10,7 +10,7 @@ rate of 1, and can neither follow a stream nor pause to check its progress.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import chain
@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from corpuslens.execution import materialize
 from corpuslens.functions.columns import ColumnOrName
@@ -39,6 +40,8 @@ _FIXED_POINT = 1 << 20
 # Topics start out near 1 everywhere, with enough noise to move apart within a few iterations.
 _START_SHAPE = 10.0
 
+_Batches = Iterator[pa.RecordBatch]
+
 
 def random_topics(k: int, width: int, seed: int = SEED) -> np.ndarray:
     """A starting point: the ``k`` by ``width`` matrix of each topic's pseudo-counts."""
@@ -59,7 +62,7 @@ def sparse_documents(df: DataFrame, features: str = "features") -> DataFrame:
 
 
 def packed_documents(documents: DataFrame) -> DataFrame:
-    """``sparse_documents`` as rows of a few megabytes each, to be joined with a whole model."""
+    """Documents gathered into rows of a few megabytes each, to be joined with a whole model."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in batches:
@@ -99,22 +102,16 @@ class StoredTopics:
         """The topics moved by ``step`` towards their expected counts in ``packed_documents``."""
         k, names = self.k, _count_columns(self.k)
 
-        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if (first := next(batches, None)) is not None:
-                likelihoods = _likelihoods(_matrix(first["topics"][0].values, k))
-                yield _assigned_counts(_unpacked(chain([first], batches)), likelihoods)
+        def assign(batches: _Batches, likelihoods: np.ndarray) -> _Batches:
+            yield _assigned_counts(batches, likelihoods)
 
         def move(shard: pa.Table, sums: pa.Table) -> pa.Table:
             topics = _matrix(shard["topics"], k)
             moved = (1 - step) * topics + step * (1 / k + _count_matrix(sums, *topics.shape))
             return pa.table({"shard": shard["shard"], "topics": [moved.tobytes()]})
 
-        # With this hint each task reads the shards itself, where a broadcast would collect them.
-        in_order = F.sort_array(F.collect_list(F.struct("shard", "topics")))["topics"]
-        whole = self.shards.coalesce(1).agg(in_order.alias("topics")).hint("shuffle_replicate_nl")
         sums = (
-            packs.crossJoin(whole)
-            .mapInArrow(assign, _counts_schema(k))
+            self._map_packs(packs, assign, _counts_schema(k))
             .withColumn("shard", F.floor(F.col("feature") / _FEATURES_PER_SHARD))
             .withColumn("feature", F.col("feature") % _FEATURES_PER_SHARD)
             .repartition("shard")
@@ -124,6 +121,23 @@ class StoredTopics:
         pairs = self.shards.groupBy("shard").cogroup(sums.groupBy("shard"))
         return replace(self, shards=materialize(pairs.applyInArrow(move, _SHARD_SCHEMA)))
 
+    def with_mixes(self, df: DataFrame, features: str = "features") -> DataFrame:
+        """Add each row's ``topic_mix`` as ``mix``, without collecting the matrix."""
+
+        def infer(batches: _Batches, likelihoods: np.ndarray) -> _Batches:
+            for batch in batches:
+                mixes = _mixes(batch["indices"], batch["values"], batch["is_weighted"], likelihoods)
+                yield pa.record_batch({"row": batch["row"], "mix": mixes})
+
+        documents = df.drop("mix").select(
+            F.struct("*").alias("row"),
+            vector_indices(features).alias("indices"),
+            vector_values(features).alias("values"),
+            has_weight(features).alias("is_weighted"),
+        )
+        schema = StructType([documents.schema["row"]]).add("mix", ArrayType(DoubleType()))
+        return self._map_packs(packed_documents(documents), infer, schema).select("row.*", "mix")
+
     def heaviest(self, n: int | None) -> DataFrame:
         """Each topic's ``n`` most probable features, or all, ranked a topic at a time in tasks."""
 
@@ -154,6 +168,25 @@ class StoredTopics:
         """Collect the matrix."""
         return _matrix(self.shards.toArrow().sort_by("shard")["topics"], self.k)
 
+    def _map_packs(
+        self,
+        packs: DataFrame,
+        work: Callable[[_Batches, np.ndarray], _Batches],
+        schema: StructType | str,
+    ) -> DataFrame:
+        """Call ``work`` once in each task, with its documents and the topics' likelihoods."""
+        k = self.k
+
+        def run(batches: _Batches) -> _Batches:
+            if (first := next(batches, None)) is not None:
+                likelihoods = _likelihoods(_matrix(first["topics"][0].values, k))
+                yield from work(_unpacked(chain([first], batches)), likelihoods)
+
+        # With this hint each task reads the shards itself, where a broadcast would collect them.
+        in_order = F.sort_array(F.collect_list(F.struct("shard", "topics")))["topics"]
+        whole = self.shards.coalesce(1).agg(in_order.alias("topics")).hint("shuffle_replicate_nl")
+        return packs.crossJoin(whole).mapInArrow(run, schema)
+
 
 def expected_counts(documents: DataFrame, topics: np.ndarray) -> np.ndarray:
     """How much of each feature's weight in ``documents`` the current topics each account for."""
@@ -170,17 +203,11 @@ def expected_counts(documents: DataFrame, topics: np.ndarray) -> np.ndarray:
 
 def topic_mix(topics: np.ndarray, features: str = "features") -> Column:
     """An array of a vector's topic shares that sums to 1, or of zeros if it has no weight."""
-    k, likelihoods = len(topics), _likelihoods(topics)
+    likelihoods = _likelihoods(topics)
 
     @F.arrow_udf("array<double>")
     def mix(indices: pa.Array, values: pa.Array, is_weighted: pa.Array) -> pa.Array:
-        weighted = pa.record_batch({"indices": indices, "values": values}).filter(is_weighted)
-        shares = np.zeros((len(indices), k))
-        places = np.flatnonzero(is_weighted.to_numpy(zero_copy_only=False))
-        for block in _blocks([weighted]):
-            _, mixes = _infer(block, likelihoods)
-            shares[places[block.rows]] = (mixes / sum(mixes)).T
-        return pa.ListArray.from_arrays(np.arange(0, shares.size + 1, k), shares.ravel())
+        return _mixes(indices, values, is_weighted, likelihoods)
 
     return mix(vector_indices(features), vector_values(features), has_weight(features))
 
@@ -242,6 +269,19 @@ def _assigned_counts(batches: Iterable[pa.RecordBatch], likelihoods: np.ndarray)
     return pa.record_batch(columns, ["feature", *_count_columns(k)])
 
 
+def _mixes(
+    indices: pa.Array, values: pa.Array, is_weighted: pa.Array, likelihoods: np.ndarray
+) -> pa.Array:
+    k = len(likelihoods)
+    weighted = pa.record_batch({"indices": indices, "values": values}).filter(is_weighted)
+    shares = np.zeros((len(indices), k))
+    places = np.flatnonzero(is_weighted.to_numpy(zero_copy_only=False))
+    for block in _blocks([weighted]):
+        _, mixes = _infer(block, likelihoods)
+        shares[places[block.rows]] = (mixes / sum(mixes)).T
+    return pa.ListArray.from_arrays(np.arange(0, shares.size + 1, k), shares.ravel())
+
+
 def _count_matrix(sums: pa.Table, k: int, width: int) -> np.ndarray:
     """From rows of a ``feature`` that end in its ``k`` fixed-point sums."""
     counts = np.zeros((k, width))

@@ -31,6 +31,9 @@ DOCUMENTS_PER_TOPIC = 5
 LEARNING_OFFSET = 1.0
 LEARNING_DECAY = 0.51
 
+# A model of up to 4 MB is collected and sent with the tasks; a larger one is read by them.
+MAX_INLINE_CELLS = 1 << 19
+
 # A task with fewer documents spends more on handing in its counts than on making them.
 _FEWEST_DOCUMENTS_PER_TASK = 6_000
 
@@ -98,6 +101,8 @@ def describe_topics(model: TopicModel, n: int | None = FEATURES_PER_TOPIC) -> Da
 
 def topic_distribution(model: TopicModel, df: DataFrame, features: str = "features") -> DataFrame:
     """Add ``mix``: an array of topic shares that sums to 1, or is all zeros for an empty vector."""
+    if model.k * model.stored.width > MAX_INLINE_CELLS:
+        return model.stored.with_mixes(df, features)
     return evaluate_once(df, "mix", topic_mix(model.topics, features))
 
 

@@ -4,9 +4,11 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from corpuslens.catalog import JOBS
+from corpuslens.functions.vectors import sized
 from corpuslens.operators import explorer, features, topic_updates, topics
 from corpuslens.plans.word_topics import WordCorpus, fit_topic_counts, score_topic_counts
 from tests import builders
@@ -104,3 +106,44 @@ def test_exploring_the_best_model_collects_none_of_the_others(
     assert len(explored) == 10 * k
     # The dictionary takes less room than the smallest model, which has two topics.
     assert sum(collected) < (k + 2) * topic_bytes
+
+
+def test_exploring_a_large_model_collects_no_part_of_it(spark, collected):
+    # The posts hold 100,000 different words, all made up for the test.
+    words = ["".join(letters) for letters in product("abcdefghij", repeat=5)]
+    posts = [(" ".join(words[first::500]),) for first in range(500)]
+    corpus = WordCorpus.of(spark.createDataFrame(posts, "tweet string"))
+    collected.clear()
+
+    model = topics.fit_topics(corpus.vectors, k=6, iterations=1)
+    explored = corpus.explore(model, explorer.relevant_words).collect()
+    assert not collected
+    assert len(explored) == 60
+
+    # All posts have the same length, so their mixes weigh the same.
+    mixes = corpus.vectors.rows.select(topic_updates.topic_mix(model.topics)).collect()
+    sizes = np.mean([mix for (mix,) in mixes], axis=0)
+    for row in explored:
+        assert row.topic_size == pytest.approx(sizes[row.topic], abs=1e-12)
+
+
+def test_a_large_model_gives_every_row_the_same_mix_without_being_collected(
+    spark, monkeypatch, collected
+):
+    monkeypatch.setattr(topic_updates, "_BYTES_PER_PACK", 1)
+    width = 200_000
+    vectors = [Vectors.sparse(width, {n: 1.0, 5_000 * n + 50: 2.0 + n}) for n in range(40)]
+    vectors += [None, Vectors.sparse(width, {}), Vectors.sparse(width, {7: 0.0})]
+    rows = [*enumerate(vectors), (0, vectors[0]), (None, vectors[1])]
+    df = spark.createDataFrame(rows, ["id", "tf"]).coalesce(2)
+    df = df.select("id", F.timestamp_micros("id").alias("seen.at"), sized("tf", "tf", width))
+    model = topics.TopicModel(topic_updates.StoredTopics.random(spark, 3, width))
+
+    mixed = topics.topic_distribution(model, df, "tf")
+    found = mixed.collect()
+    assert topics.topic_distribution(model, df.where("id < 0"), "tf").collect() == []
+    assert not collected
+
+    expected = df.withColumn("mix", topic_updates.topic_mix(model.topics, "tf"))
+    assert mixed.schema == expected.schema
+    assert sorted(found, key=repr) == sorted(expected.collect(), key=repr)
