document_keywords: shuffle only terms that can be keywords

Symptom: document_keywords shuffled close to three times its input and ran over its disk limit on 0.51 GB.
Evidence: 45.8 million document-term rows (632 MB) were shuffled to get their document frequency, and over 647 MB again to rank them, for 2.5 million result rows.
Fix: Drop terms that provably miss their document's top ten before any shuffle, using at most 8 MB of broadcast frequencies; only the rarer terms left are joined by shuffle. The rows are unchanged.
Effect: at 1 GB of input CPU 1166 -> 904 s, shuffle 4.26 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 776 -> 201 MB; at 6 GB of input CPU 4871 -> 3984 s, shuffle 20.19 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 5.89 -> 5.89 GB, longest task 43 -> 44 s, peak JVM execution memory of a task 738 -> 487 MB; with hot keys, at 1 GB of input CPU 282 -> 368 s, shuffle 0.89 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 271 -> 111 MB.

@@ -19,6 +19,11 @@ WORD_CLOUD_TERMS = 500
 KEYWORDS = 10
 # Two terms are a phrase above this log-likelihood ratio; chance gets there once in 20 million.
 PHRASE_THRESHOLD = 30.0
+# The sizes of the commonest terms that are looked up inside each document, and that are broadcast.
+MAX_LISTED_BYTES = 384 << 10
+MAX_BROADCAST_BYTES = 8 << 20
+# What a term and its count take besides the letters.
+_BYTES_PER_TERM = 32
 
 
 def remove_stopwords(
@@ -129,19 +134,71 @@ def inverse_document_frequency(df: ColumnOrName, n_docs: ColumnOrName) -> Column
 def keywords(
     df: DataFrame, key: str, terms: ColumnOrName = "terms", n: int = KEYWORDS
 ) -> DataFrame:
-    """Each document's ``n`` heaviest terms by TF-IDF: ``(key, rank, term, tf, df, weight)``."""
+    """Each document's ``n`` heaviest terms by TF-IDF: ``(key, rank, term, tf, df, weight)``.
+
+    Terms that cannot be keywords are dropped where their document lies. Of the others, the common
+    ones get their ``df`` from a broadcast of bounded size, and only the rare ones move for it.
+    """
     documents = materialize(df.select(key, count_terms(terms).alias("counts")))
     uses = documents.select(key, F.inline("counts"))
     frequencies = materialize(uses.groupBy("term").agg(F.count("*").alias("df")))
-    n_docs = documents.agg(F.count("*")).scalar()
+    n_docs = F.lit(documents.count())
+
+    def reaches_bar(frequency: ColumnOrName) -> Column:
+        return F.col("tf") * inverse_document_frequency(frequency, n_docs) >= F.col("_bar")
+
+    listed = frequencies.where(_is_commonest(frequencies, MAX_LISTED_BYTES))
+    is_common = _is_commonest(frequencies, MAX_BROADCAST_BYTES)
+    contenders = materialize(
+        _with_bar(documents, listed, n_docs, n)
+        .select(key, "_bar", F.inline("counts"))
+        # A term weighs most if no other document has it.
+        .where(reaches_bar(F.lit(1)))
+        .join(F.broadcast(frequencies.where(is_common)), "term", "left")
+        .where(F.col("df").isNull() | reaches_bar("df"))
+        .drop("_bar")
+    )
+    rare = contenders.where("df IS NULL").drop("df")
     return (
-        join_by_frequency(uses, frequencies, "term", "df")
+        join_by_frequency(rare, frequencies.where(~is_common), "term", "df")
+        .unionByName(contenders.where("df IS NOT NULL"))
         .withColumn("weight", F.col("tf") * inverse_document_frequency("df", n_docs))
         .transform(top_rows, [F.desc("weight"), "term"], n, by=[key])
         .select(key, "rank", "term", "tf", "df", "weight")
     )
 
 
+def _with_bar(documents: DataFrame, listed: DataFrame, n_docs: Column, n: int) -> DataFrame:
+    """Add ``_bar``: the weight of the ``n``-th heaviest listed term, or 0 if there are fewer.
+
+    Whichever terms are listed, every keyword of the document weighs at least that much.
+    """
+
+    def bar(terms: Column, find: Finder) -> Column:
+        def weight(term: Column, tf: Column) -> Column:
+            return tf * inverse_document_frequency(find(term)[0], n_docs)
+
+        weights = F.sort_array(F.zip_with(terms, "counts.tf", weight), asc=False)
+        return F.coalesce(F.get(weights, n - 1), F.lit(0.0))
+
+    return with_lookup(documents, "_bar", F.col("counts.term"), [listed], bar)
+
+
+def _is_commonest(frequencies: DataFrame, max_bytes: int) -> Column:
+    """True for the non-null terms of highest ``df`` that fit ``max_bytes``, found by histogram."""
+    is_term = F.col("term").isNotNull()
+    bands = (
+        frequencies.where(is_term)
+        .groupBy(F.floor(8 * F.log2("df")))
+        .agg(F.max("df"), F.sum(F.octet_length("term") + _BYTES_PER_TERM))
+    )
+    for _, highest, n_bytes in sorted(bands.collect(), reverse=True):
+        max_bytes -= n_bytes
+        if max_bytes < 0:
+            return is_term & (F.col("df") > highest)
+    return is_term
+
+
 def _cut_off(counts: DataFrame, size: int) -> int:
     """A count that the ``size`` commonest terms all reach, so the long tail need not be sorted."""
     bands = counts.groupBy(F.floor(8 * F.log2("n"))).agg(F.min("n"), F.count("*"))
