@@ -4,6 +4,7 @@ The built-in grammar knows a little English. ``fit_grammar`` learns two things f
 insults and epithets, in any language that separates its words, and the grammar's weights.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
@@ -25,10 +26,13 @@ from corpuslens.llm.toxicity_grammar import (
     Reading,
     folded,
 )
+from corpuslens.operators.joins import broadcast_if_few
 from corpuslens.reporting import report
 
 THRESHOLD = 0.5
 MAX_TRAINING_ROWS = 50_000
+MAX_BROADCAST_CANDIDATES = 50_000
+_TEXT_BYTES_PER_TASK, _WORDS_PER_TASK = 16 << 20, 40_000
 _SHORTEST_STEM, _LONGEST_STEM, _LONGEST_WORD = 4, 10, 64
 # The share of its uses that must be in toxic documents for a word to be an epithet, or an insult.
 _EPITHET_PRECISION, _INSULT_PRECISION = 0.7, 0.97
@@ -89,11 +93,12 @@ def fit_grammar(
     known = labels.select(named(key).alias("id"), named(label).cast("int").alias("toxic")).dropna()
     chosen = bounded_sample(known.distinct(), known.count(), max_rows)
     texts = docs.select(named(key).alias("id"), text_or_empty(text).alias("text"))
-    examples = materialize(texts.join(F.broadcast(chosen), "id"))
+    labelled = texts.join(F.broadcast(chosen), "id")
+    examples = materialize(labelled.withColumn("row", F.monotonically_increasing_id()))
     if examples.select("toxic").distinct().count() < 2:
         return Grammar()
 
-    distinct = examples.select("toxic", "text").distinct()
+    distinct = _distinct_texts(examples).coalesce(_counting_tasks(examples))
     words = _needed_words(distinct, _candidates(distinct))
     reading = sliced_udf(partial(_readings, Grammar(words)), _READING)
     cases = (
@@ -125,6 +130,24 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
     return pa.array(words, pa.list_(pa.string()))
 
 
+def _distinct_texts(examples: DataFrame) -> DataFrame:
+    """Each ``(toxic, text)`` once. Copies are found by SHA-256, so that no text is shuffled."""
+    copies = examples.groupBy("toxic", F.unhex(F.sha2("text", 256)))
+    firsts = materialize(copies.agg(F.min("row").alias("row")).select("row"))
+    return examples.join(broadcast_if_few(firsts), "row", "left_semi").select("toxic", "text")
+
+
+def _counting_tasks(examples: DataFrame) -> int:
+    """How many tasks to merge the examples into, going by their fullest partition.
+
+    The larger the corpus, the more thinly its sample lies over the splits, and the less each task
+    could combine its word counts before the shuffle.
+    """
+    sizes = examples.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("text")).alias("n"))
+    fullest = sizes.agg(F.max("n")).first()[0] or 1
+    return math.ceil(examples.rdd.getNumPartitions() / max(_TEXT_BYTES_PER_TASK // fullest, 1))
+
+
 def _each_word() -> Column:
     """A row for each distinct ``word`` of ``text``."""
     return F.explode(sliced_udf(_distinct_words, "array<string>")("text")).alias("word")
@@ -156,9 +179,7 @@ def _candidates(examples: DataFrame) -> DataFrame:
     )
     symbol = F.when(share >= _INSULT_PRECISION, "insult").otherwise("epithet")
     return (
-        words.select(_each_term(), toxic, "uses")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses"))
+        _term_counts(words)
         .withColumn("evidence", evidence)
         .where((share >= _EPITHET_PRECISION) & (share > expected))
         .where(F.col("evidence") >= _MIN_LOG_LIKELIHOOD_RATIO)
@@ -166,6 +187,31 @@ def _candidates(examples: DataFrame) -> DataFrame:
     )
 
 
+def _term_counts(words: DataFrame) -> DataFrame:
+    """Each ``term`` with the sums of ``toxic`` and ``uses`` over the words that it matches.
+
+    Those words all have the same prefix, so words are shuffled by it instead of their many terms.
+    Only under a crowded prefix, which alone would fill half a task, are the terms shuffled.
+    """
+    prefix = F.substring("word", 1, _SHORTEST_STEM)
+
+    def counted(some: DataFrame) -> DataFrame:
+        return (
+            some.select("*", _each_term())
+            .groupBy(prefix.alias("prefix"), "term")
+            .agg(F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses"))
+            .drop("prefix")
+        )
+
+    n_words = words.count()
+    partitions = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, math.ceil(n_words / _WORDS_PER_TASK))
+    crowded = words.groupBy(prefix).count().where(F.col("count") > n_words / tasks / 2)
+    is_crowded = prefix.isin([row[0] for row in crowded.collect()])
+    by_prefix = words.where(~is_crowded).repartition(tasks, prefix)
+    return counted(by_prefix).unionByName(counted(words.where(is_crowded)))
+
+
 def _needed_words(examples: DataFrame, candidates: DataFrame) -> dict[str, str]:
     """Keep, surest first, the candidates found in toxic documents that are not yet explained.
 
@@ -173,8 +219,12 @@ def _needed_words(examples: DataFrame, candidates: DataFrame) -> dict[str, str]:
     occur in other documents too, so they come before those words and explain the copies.
     A built-in epithet needs no more than the evidence that made it a candidate.
 
-    There can be any number of candidates, so they are fetched one partition at a time.
+    There can be any number of candidates, so they are broadcast only if they are few, and fetched
+    one partition at a time.
     """
+    candidates = materialize(candidates)
+    if candidates.count() <= MAX_BROADCAST_CANDIDATES:
+        candidates = F.broadcast(candidates)
     ranked = (
         examples.where("toxic = 1")
         .withColumn("document", F.xxhash64("text"))
